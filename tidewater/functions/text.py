@@ -30,7 +30,7 @@ def java_split(c, sep: str = " ") -> Column:
     """
     c = _col(c)
     escaped = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{escaped})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{escaped})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, escaped, -1)))

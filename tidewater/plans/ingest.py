@@ -42,3 +42,50 @@ def prefix_filter(spark: SparkSession, data_dir: str, prefix: str = "sensor_1")
     """Raw lines that start with ``prefix`` (case-sensitive)."""
     lines = read_table(spark, data_dir, "sensor_lines")
     return lines.filter(F.col("line").startswith(prefix)).select("file_name", "line_no", "line")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of what the jobs above return, over views named after
+# the landed tables. Tests run them in DuckDB and compare with the Spark jobs.
+
+_SENSOR_LINE_FIELDS_CTE = """
+WITH s AS (
+  SELECT *, regexp_replace(line, '\\r$', '') AS body FROM sensor_lines),
+f AS (
+  SELECT *, CASE WHEN body = '' THEN [''] WHEN regexp_replace(body, ',+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(body, ',+$', ''), ',') END AS fields FROM s),
+c AS (
+  SELECT *, CASE
+      WHEN len(fields) < 3 THEN 'too_few_fields'
+      WHEN NOT regexp_full_match(fields[2], '-?[0-9]+') OR TRY_CAST(fields[2] AS BIGINT) IS NULL
+        THEN 'bad_timestamp'
+      WHEN NOT regexp_full_match(trim(fields[3], ' '),
+             '[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)')
+        THEN 'bad_temperature' END AS reason
+  FROM f)
+"""
+
+GOOD_SENSOR_LINES_SQL = _SENSOR_LINE_FIELDS_CTE + """
+SELECT file_name, line_no, fields[1] AS id, CAST(fields[2] AS BIGINT) AS timestamp,
+       CAST(regexp_replace(trim(fields[3], ' '), '^\\+', '') AS DOUBLE) AS temperature
+FROM c WHERE reason IS NULL
+"""
+
+REJECTED_SENSOR_LINES_PER_DAY_SQL = _SENSOR_LINE_FIELDS_CTE + """
+SELECT regexp_extract(file_name, 'readings/([^/]*)/', 1) AS day, reason, count(*) AS lines
+FROM c WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+SENSOR_LINE_FIELDS_SQL = """
+WITH f AS (
+  SELECT file_name, line_no,
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS fields
+  FROM sensor_lines)
+SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS pos, fields[i] AS field
+FROM f, range(1, len(fields) + 1) AS r(i)
+"""
+
+SENSOR1_PREFIX_LINES_SQL = """
+SELECT file_name, line_no, line FROM sensor_lines WHERE starts_with(line, 'sensor_1')
+"""

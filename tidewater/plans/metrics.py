@@ -278,3 +278,182 @@ def metric_sql_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METRIC_PROJECTION_SQL = "SELECT seq, host_id, endpoint_id, metric_id FROM Metric"
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of what the jobs above return, over views named after
+# the landed tables. Tests run them in DuckDB and compare with the Spark jobs.
+
+HOST_SECOND_SUMMARY_SQL = """
+SELECT host_id, upload_time - upload_time % 1000 + 1000 AS window_end,
+       count(*) AS cnt, sum(metric_value) AS sum_value
+FROM host_metrics GROUP BY ALL
+"""
+
+HOST_TEN_SECOND_COUNTS_SQL = """
+SELECT host_id, upload_time - upload_time % 10000 AS window_start,
+       upload_time - upload_time % 10000 + 10000 AS window_end, count(*) AS cnt
+FROM host_metrics GROUP BY ALL
+"""
+
+HOST_FIFTEEN_SECOND_COUNTS_SQL = """
+SELECT count(*) AS cnt, host_id, upload_time - upload_time % 15000 AS window_start
+FROM host_metrics GROUP BY host_id, window_start
+"""
+
+HOST_WINDOW_SUM_WITH_FIRST_ROW_SQL = """
+WITH r AS (
+  SELECT *, upload_time - upload_time % 15000 AS window_start,
+         row_number() OVER (PARTITION BY host_id, upload_time - upload_time % 15000 ORDER BY seq) AS rk,
+         sum(metric_value) OVER (PARTITION BY host_id, upload_time - upload_time % 15000) AS total
+  FROM host_metrics)
+SELECT host_id, window_start, total AS metric_value, endpoint_id, metric_id, collect_time, agent,
+       aggregate, upload_time, metric_value_str
+FROM r WHERE rk = 1
+"""
+
+HOST_LONG_VALUE_WINDOW_STATS_SQL = """
+WITH v AS (
+  SELECT CAST(host_id AS VARCHAR) AS key, CAST(trunc(metric_value) AS BIGINT) AS value,
+         upload_time - upload_time % 10000 + 10000 AS window_end
+  FROM host_metrics WHERE metric_value IS NOT NULL AND CAST(metric_value AS VARCHAR) <> 'nan')
+SELECT key, CAST(sum(value) AS BIGINT) AS sum, min(value) AS min, max(value) AS max,
+       CAST(trunc(sum(value) / count(*)) AS BIGINT) AS avg, window_end
+FROM v GROUP BY key, window_end
+"""
+
+HOST_WINDOW_LAST_THREE_SQL = """
+WITH r AS (
+  SELECT host_id, upload_time - upload_time % 15000 AS window_start, metric_value,
+         row_number() OVER (PARTITION BY host_id, upload_time - upload_time % 15000
+                            ORDER BY seq DESC) AS rk
+  FROM host_metrics)
+SELECT host_id, window_start, count(*) AS cnt, sum(metric_value) AS sum_value
+FROM r WHERE rk <= 3 GROUP BY ALL
+"""
+
+HOST_TEN_SECOND_MEANS_SQL = """
+SELECT host_id, upload_time - upload_time % 10000 AS window_start,
+       upload_time - upload_time % 10000 + 10000 AS window_end, avg(metric_value) AS avg_value
+FROM host_metrics GROUP BY ALL
+"""
+
+HOST_ROW_NUMBERS_SQL = """
+SELECT seq, host_id, row_number() OVER (PARTITION BY host_id ORDER BY seq) AS n FROM host_metrics
+"""
+
+HOST_LAST_THREE_ROWS_SQL = """
+SELECT seq, host_id, upload_time,
+       count(*) OVER w AS cnt, sum(metric_value) OVER w AS sum_value
+FROM host_metrics
+WINDOW w AS (PARTITION BY host_id ORDER BY upload_time, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+HOST_SLIDING_COUNT_WINDOW_MEANS_SQL = """
+WITH r AS (
+  SELECT seq, host_id, metric_value,
+         row_number() OVER (PARTITION BY host_id ORDER BY seq) AS n,
+         avg(metric_value) OVER (PARTITION BY host_id ORDER BY seq
+                                 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS avg_value
+  FROM host_metrics WHERE metric_value IS NOT NULL)
+SELECT seq, host_id, CAST(least(n, 20) AS INTEGER) AS n_rows, avg_value FROM r WHERE n % 3 = 0
+"""
+
+HOST_VALUE_JUMPS_SQL = """
+WITH r AS (
+  SELECT seq, host_id, metric_value AS current,
+         lag(metric_value) OVER (PARTITION BY host_id ORDER BY seq) AS previous
+  FROM host_metrics WHERE metric_value IS NOT NULL)
+SELECT seq, CAST(host_id AS VARCHAR) AS host, previous, current FROM r
+WHERE previous IS NOT NULL AND CAST(current - previous AS VARCHAR) <> 'nan' AND abs(current - previous) >= 10.0
+"""
+
+HOST_SILENCE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT host_id, upload_time FROM host_metrics),
+g AS (SELECT host_id, lag(upload_time) OVER (PARTITION BY host_id ORDER BY upload_time) AS gap_start,
+             upload_time AS gap_end FROM t)
+SELECT host_id, gap_start, gap_end, gap_end - gap_start AS gap_ms FROM g
+WHERE gap_end - gap_start > 300000
+"""
+
+_PRIOR_MAX_CTE = """
+WITH p AS (
+  SELECT *, max(upload_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max,
+            max(upload_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto_max
+  FROM host_metrics)
+"""
+
+ARRIVAL_WATERMARK_TRACE_SQL = _PRIOR_MAX_CTE + """
+SELECT seq, make_timestamp(upload_time * 1000) AS event_time, upto_max - 50 AS watermark,
+       coalesce(upload_time <= prior_max - 50, false) AS is_late
+FROM p
+"""
+
+HOST_HOURLY_LATENESS_SQL = _PRIOR_MAX_CTE + """
+SELECT host_id, upload_time - upload_time % 3600000 AS hour_start, count(*) AS n_rows,
+       count(*) FILTER (WHERE upload_time <= prior_max - 50) AS late_rows,
+       max(prior_max - upload_time) FILTER (WHERE upload_time <= prior_max - 50) AS max_lateness
+FROM p GROUP BY ALL
+"""
+
+_LATE_WINDOW_CTE = _PRIOR_MAX_CTE + """
+, l AS (
+  SELECT *, upload_time - upload_time % 15000 AS window_start,
+         coalesce(upload_time - upload_time % 15000 + 15000 + 60000 <= prior_max - 50, false) AS is_late
+  FROM p)
+"""
+
+HOST_WINDOW_SUMS_WITH_LATENESS_SQL = _LATE_WINDOW_CTE + """
+SELECT host_id, window_start, count(*) AS cnt, sum(metric_value) AS sum_value
+FROM l WHERE NOT is_late GROUP BY ALL
+"""
+
+HOST_LATE_ROWS_SQL = _LATE_WINDOW_CTE + """
+SELECT seq, host_id, upload_time, window_start FROM l WHERE is_late
+"""
+
+HOST_MAX_VALUE_SQL = "SELECT host_id, max(metric_value) AS max_value FROM host_metrics GROUP BY host_id"
+
+HOST_METRIC_MINUTE_ROLLUP_SQL = """
+WITH v AS (SELECT *, CASE WHEN CAST(metric_value AS VARCHAR) <> 'nan' THEN metric_value END AS v FROM host_metrics)
+SELECT host_id, metric_id, upload_time - upload_time % 60000 AS minute_start,
+       count(*) AS n_rows, count(v) AS n_values, min(v) AS min_value, max(v) AS max_value,
+       avg(v) AS avg_value
+FROM v GROUP BY ALL
+"""
+
+HOST_HOURLY_THRESHOLD_BREACHES_SQL = """
+SELECT m.host_id, m.metric_id, m.upload_time - m.upload_time % 3600000 AS hour_start,
+       count(*) AS breaches, max(m.metric_value) AS max_value
+FROM host_metrics m JOIN metric_defs d ON m.metric_id = d.metric_id
+WHERE d.high_threshold IS NOT NULL AND m.metric_value IS NOT NULL AND CAST(m.metric_value AS VARCHAR) <> 'nan'
+  AND m.metric_value > d.high_threshold
+GROUP BY ALL
+"""
+
+_LATEST_CATALOG_CTE = """
+WITH c AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY host_id ORDER BY updated_at DESC,
+             host_name ASC NULLS LAST, site ASC NULLS LAST, os ASC NULLS LAST,
+             owner_team ASC NULLS LAST) AS v
+    FROM host_catalog) WHERE v = 1)
+"""
+
+METRICS_WITH_HOST_INVENTORY_SQL = _LATEST_CATALOG_CTE + """
+SELECT m.seq, m.host_id, c.host_name, c.site, c.owner_team
+FROM host_metrics m LEFT JOIN c ON m.host_id = c.host_id
+"""
+
+METRICS_WITH_DICTIONARY_SQL = """
+SELECT m.seq, m.metric_id, d.metric_name, d.unit, d.high_threshold
+FROM host_metrics m LEFT JOIN metric_defs d ON m.metric_id = d.metric_id
+"""
+
+SITE_HOURLY_HOSTS_SQL = _LATEST_CATALOG_CTE + """
+SELECT c.site, m.upload_time - m.upload_time % 3600000 AS hour_start, count(*) AS n_rows,
+       count(DISTINCT m.host_id) AS hosts
+FROM host_metrics m LEFT JOIN c ON m.host_id = c.host_id GROUP BY ALL
+"""
+
+METRIC_ID_PROJECTION_SQL = "SELECT seq, host_id, endpoint_id, metric_id FROM host_metrics"

@@ -183,3 +183,95 @@ def task_tagged_readings(spark: SparkSession, data_dir: str, n_tasks: int = 10)
 def table_aggregate(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Per sensor, its ``n`` highest temperatures, one row each with its rank."""
     return udfs.top_n_per_group(_readings(spark, data_dir), "id", "temperature", n)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of what the jobs above return, over views named after
+# the landed tables. Tests run them in DuckDB and compare with the Spark jobs.
+
+HIGH_LOW_ROUTES_SQL = """
+SELECT seq, id, temperature,
+       CASE WHEN temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan' THEN 'high' ELSE 'low' END AS route
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+LOW_TEMP_OUTPUTS_SQL = """
+SELECT seq, id, temperature,
+       CASE WHEN temperature < 30 AND CAST(temperature AS VARCHAR) <> 'nan' THEN 'low-temp' ELSE 'main' END AS output
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+TEMPERATURE_WARNINGS_SQL = """
+SELECT seq, id,
+       CASE WHEN temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan' THEN temperature END AS temp,
+       CASE WHEN temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan' THEN 'high temp warning' ELSE 'normal' END AS status
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+SENSOR_ROUTES_SQL = "SELECT seq, id, id AS route FROM sensor_readings"
+
+SENSOR6_TEMPERATURES_SQL = "SELECT id, temperature AS temp FROM sensor_readings WHERE id = 'sensor_6'"
+
+SENSOR_COUNT_AND_MEAN_SQL = """
+SELECT id, count(*) AS cnt, avg(temperature) AS avg_temp FROM sensor_readings GROUP BY id
+"""
+
+SENSOR_MEAN_SQL = "SELECT id, avg(temperature) AS avgtemp FROM sensor_readings GROUP BY id"
+
+SENSOR_DAILY_SUMMARY_SQL = """
+WITH r AS (
+  SELECT id, CAST(to_timestamp(timestamp) AS DATE) AS day, temperature,
+         CASE WHEN CAST(temperature AS VARCHAR) <> 'nan' THEN temperature END AS v
+  FROM sensor_readings WHERE timestamp IS NOT NULL)
+SELECT id, day, count(*) AS readings, count(v) AS n_temps, min(v) AS min_temp,
+       max(v) AS max_temp, avg(v) AS avg_temp,
+       count(*) FILTER (WHERE temperature > 30 AND CAST(temperature AS VARCHAR) <> 'nan') AS high
+FROM r GROUP BY ALL
+"""
+
+SENSOR_RUNNING_MAXIMA_SQL = """
+SELECT seq, id,
+       max(timestamp) OVER w AS timestamp, max(temperature) OVER w AS temperature
+FROM sensor_readings WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SENSOR_RUNNING_MAX_FIRST_TIMESTAMP_SQL = """
+SELECT seq, id,
+       first_value(timestamp) OVER w AS timestamp, max(temperature) OVER w AS temperature
+FROM sensor_readings WHERE temperature IS NOT NULL
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SENSOR_RETRACT_CHANGELOG_SQL = """
+WITH r AS (
+  SELECT id, row_number() OVER w AS k, count(temperature) OVER w AS n, sum(temperature) OVER w AS s
+  FROM sensor_readings
+  WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+p AS (SELECT *, lag(n) OVER (PARTITION BY id ORDER BY k) AS n_prev,
+             lag(s) OVER (PARTITION BY id ORDER BY k) AS s_prev FROM r)
+SELECT id, k AS step, true AS is_add, k AS cnt, CASE WHEN n > 0 THEN s / n END AS avg_temp FROM p
+UNION ALL
+SELECT id, k AS step, false AS is_add, k - 1 AS cnt,
+       CASE WHEN n_prev > 0 THEN s_prev / n_prev END AS avg_temp FROM p WHERE k > 1
+"""
+
+SENSOR_ID_UTF16_LENGTHS_SQL = """
+SELECT seq, CAST(length(id) + length(regexp_replace(id, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER)
+       AS id_length
+FROM sensor_readings
+"""
+
+SENSOR_LATEST_TEMPERATURE_SQL = """
+SELECT id, arg_max(temperature, seq) AS temp FROM sensor_readings
+WHERE temperature IS NOT NULL GROUP BY id
+"""
+
+SENSOR_ID_SPLIT_SQL = """
+WITH p AS (
+  SELECT seq, id, timestamp AS ts,
+         string_split(regexp_replace(id, '_+$', ''), '_') AS pieces FROM sensor_readings)
+SELECT seq, id, ts, pieces[1] AS word, TRY_CAST(pieces[2] AS INTEGER) AS length FROM p
+WHERE id <> '' AND regexp_replace(id, '_+$', '') <> '' AND len(pieces) >= 2
+  AND regexp_full_match(pieces[2], '[+-]?[0-9]+') AND TRY_CAST(pieces[2] AS INTEGER) IS NOT NULL
+"""

@@ -46,3 +46,30 @@ def custom_partition(spark: SparkSession, data_dir: str, marker: str = "hello",
     tagged = toks.withColumn("part", marker_partition(F.col("word"), marker, n,
                                                       [F.col("line_id"), F.col("pos")]))
     return partition_by_rule(tagged, "part", n).select("line_id", "pos", "word", "part")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of what the jobs above return, over views named after
+# the landed tables. Tests run them in DuckDB and compare with the Spark jobs.
+
+_LINE_TOKENS_CTE = """
+WITH f AS (
+  SELECT line_id,
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS words
+  FROM text_lines),
+t AS (SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, words[i] AS word
+      FROM f, range(1, len(words) + 1) AS r(i))
+"""
+
+WORD_COUNTS_SQL = _LINE_TOKENS_CTE + "SELECT word, count(*) AS cnt FROM t GROUP BY word"
+
+RUNNING_WORD_COUNTS_SQL = _LINE_TOKENS_CTE + """
+SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt FROM t
+"""
+
+LINE_UTF16_LENGTHS_SQL = """
+SELECT line_id, CAST(length(line) + length(regexp_replace(line, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))
+       AS INTEGER) AS length
+FROM text_lines
+"""

@@ -101,3 +101,78 @@ def map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = _records(spark, data_dir).select("partition_no", "msg_offset", "payload")
     return map_batches_with_setup(recs, json.JSONDecoder, process,
                                   "partition_no int, msg_offset bigint, n_fields int")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Independent statements of what the jobs above return, over views named after
+# the landed tables. Tests run them in DuckDB and compare with the Spark jobs.
+
+TOPIC_RECORDS_SQL = """
+SELECT partition_no, msg_offset, broker_time, msg_key, payload FROM metric_messages
+"""
+
+PARTITION_RUNNING_COUNTS_SQL = """
+SELECT partition_no, msg_offset,
+       row_number() OVER (PARTITION BY partition_no ORDER BY msg_offset) AS n
+FROM metric_messages
+"""
+
+_OBJECT_RECORDS_CTE = """
+WITH g AS (
+  SELECT * FROM metric_messages
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+t AS (
+  SELECT partition_no, msg_offset, payload,
+         json_extract_string(payload, '$.host_id') AS host_id,
+         json_extract_string(payload, '$.endpoint_id') AS endpoint_id,
+         json_extract_string(payload, '$.metric_id') AS metric_id,
+         json_extract_string(payload, '$.metric_value') AS metric_value,
+         json_extract_string(payload, '$.collect_time') AS collect_time,
+         json_extract_string(payload, '$.agent') AS agent,
+         json_extract_string(payload, '$.aggregate') AS aggregate,
+         json_extract_string(payload, '$.upload_time') AS upload_time,
+         json_extract_string(payload, '$.metric_value_str') AS metric_value_str
+  FROM g),
+typed AS (
+  SELECT partition_no, msg_offset, payload,
+    CASE WHEN regexp_full_match(host_id, '-?[0-9]+') THEN TRY_CAST(host_id AS BIGINT) END AS host_id,
+    CASE WHEN regexp_full_match(endpoint_id, '-?[0-9]+') THEN TRY_CAST(endpoint_id AS BIGINT) END AS endpoint_id,
+    CASE WHEN regexp_full_match(metric_id, '-?[0-9]+') THEN TRY_CAST(metric_id AS BIGINT) END AS metric_id,
+    CASE WHEN regexp_full_match(metric_value, '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(metric_value AS DOUBLE) END AS metric_value,
+    CASE WHEN regexp_full_match(collect_time, '-?[0-9]+') THEN TRY_CAST(collect_time AS BIGINT) END AS collect_time,
+    agent, aggregate,
+    CASE WHEN regexp_full_match(upload_time, '-?[0-9]+') THEN TRY_CAST(upload_time AS BIGINT) END AS upload_time,
+    metric_value_str
+  FROM t)
+"""
+
+PARSED_METRIC_RECORDS_SQL = _OBJECT_RECORDS_CTE + """
+SELECT partition_no, msg_offset, host_id, endpoint_id, metric_id, metric_value, collect_time,
+       agent, aggregate, upload_time, metric_value_str
+FROM typed
+"""
+
+TYPED_METRIC_TABLE_ROWS_SQL = _OBJECT_RECORDS_CTE + """
+SELECT host_id, endpoint_id, metric_id, metric_value, collect_time, agent,
+       CASE lower(aggregate) WHEN 'true' THEN true WHEN 'false' THEN false END AS aggregate
+FROM typed
+"""
+
+FIRST_COPY_PER_PAYLOAD_SQL = """
+WITH g AS (
+  SELECT *, row_number() OVER (PARTITION BY payload ORDER BY broker_time, partition_no, msg_offset) AS rk,
+         count(*) OVER (PARTITION BY payload) AS copies
+  FROM metric_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+SELECT partition_no, msg_offset, payload, copies FROM g WHERE rk = 1
+"""
+
+DISTINCT_PAYLOAD_MINUTE_ROLLUP_SQL = _OBJECT_RECORDS_CTE + """
+, d AS (SELECT DISTINCT payload, host_id, metric_id, metric_value, upload_time FROM typed)
+SELECT host_id, metric_id, upload_time - upload_time % 60000 AS minute_start, count(*) AS cnt,
+       avg(metric_value) AS avg_value, max(metric_value) AS max_value
+FROM d
+WHERE host_id IS NOT NULL AND metric_id IS NOT NULL AND upload_time IS NOT NULL
+  AND metric_value IS NOT NULL AND CAST(metric_value AS VARCHAR) <> 'nan'
+GROUP BY ALL
+"""
