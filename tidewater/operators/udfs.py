@@ -9,7 +9,6 @@ task, so only one partial state per group and task is shuffled.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -104,97 +103,101 @@ def register_avg_temp(spark: SparkSession, name: str = "avgTemp") -> None:
 # --- user accumulators: create, add, merge, result ----------------------------------------
 
 class Accumulator:
-    """A mergeable aggregate written by the user.
-
-    ``add`` receives an Arrow table holding a batch of the group's rows, so it
-    can use vectorised compute functions. Partial states are merged in any order.
+    """A mergeable aggregate written by the user, over Arrow tables.
+
+    States are rows of a table: the group keys plus the state columns.
+    ``create`` gives the state of an empty group; ``add`` folds a batch of rows
+    into one state row per group; ``merge`` combines several state rows of the
+    same groups into one each; ``result`` turns state rows into result values.
+    All of them are vectorised over many groups at once, and merging is
+    order-independent.
     """
 
-    def create(self) -> Any:
+    def create(self) -> dict[str, Any]:
         raise NotImplementedError
 
-    def add(self, state: Any, rows: pa.Table) -> Any:
+    def add(self, rows: pa.Table, keys: list[str]) -> pa.Table:
         raise NotImplementedError
 
-    def merge(self, a: Any, b: Any) -> Any:
+    def merge(self, states: pa.Table, keys: list[str]) -> pa.Table:
         raise NotImplementedError
 
-    def result(self, state: Any) -> Any:
+    def result(self, states: pa.Table) -> pa.Array:
         raise NotImplementedError
 
 
 class MeanAccumulator(Accumulator):
-    """Mean of one column: nulls skipped, NaN propagates, null when no values."""
+    """Mean of one column from a (sum, count) state: nulls skipped, NaN
+    propagates, null when a group has no values."""
 
     def __init__(self, column: str):
         self.column = column
 
     def create(self):
-        return (0.0, 0)
-
-    def add(self, state, rows):
-        values = rows.column(self.column)
-        n = pc.count(values, mode="only_valid").as_py()
-        s = pc.sum(values, skip_nulls=True).as_py() if n else 0.0
-        return (state[0] + s, state[1] + n)
-
-    def merge(self, a, b):
-        return (a[0] + b[0], a[1] + b[1])
-
-    def result(self, state):
-        return None if state[1] == 0 else state[0] / state[1]
-
-
-def _partials(keys: Sequence[str], acc: Accumulator):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states: dict[tuple, Any] = {}
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if table.num_rows == 0:
-                continue
-            table = table.append_column("_row", pa.array(range(table.num_rows), pa.int64()))
-            groups = table.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
-            key_cols = [groups.column(k).to_pylist() for k in keys]
-            for i, rows in enumerate(groups.column("_row_list").to_pylist()):
-                key = tuple(col[i] for col in key_cols)
-                part = acc.add(states.get(key, acc.create()), table.take(rows))
-                states[key] = part
-        if states:
-            cols = list(zip(*states.keys()))
-            arrays = [pa.array(list(c)) for c in cols]
-            arrays.append(pa.array([pickle.dumps(s) for s in states.values()], pa.binary()))
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "_state"])
-    return run
+        return {"s": 0.0, "c": 0}
+
+    def add(self, rows, keys):
+        out = rows.group_by(keys, use_threads=False).aggregate(
+            [(self.column, "sum"), (self.column, "count")])
+        names = {f"{self.column}_sum": "s", f"{self.column}_count": "c"}
+        return out.rename_columns([names.get(n, n) for n in out.column_names])
+
+    def merge(self, states, keys):
+        out = states.group_by(keys, use_threads=False).aggregate([("s", "sum"), ("c", "sum")])
+        return out.rename_columns([{"s_sum": "s", "c_sum": "c"}.get(n, n) for n in out.column_names])
+
+    def result(self, states):
+        s = pc.fill_null(states.column("s"), 0.0)
+        c = states.column("c")
+        return pc.if_else(pc.greater(c, 0), pc.divide(s, pc.cast(c, pa.float64())),
+                          pa.scalar(None, pa.float64()))
 
 
 def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: str,
                result_name: str = "result") -> DataFrame:
     """Aggregate ``df`` per ``keys`` with a user accumulator.
 
-    Each task folds its rows into one state per group (``create``/``add``); only
-    those partial states are shuffled, then merged per group (``merge``) and
-    finished (``result``).
+    Each task folds its rows into one state row per group (``add``, then
+    ``merge`` across its batches). Only those partial states are shuffled, by
+    key, and each task then merges the states of its groups and finishes them
+    (``result``), all in vectorised passes.
     """
-    key_fields = [df.schema[k] for k in keys]
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    partial = df.mapInArrow(_partials(keys, acc), f"{key_ddl}, _state binary")
-
-    def finish(table: pa.Table) -> pa.Table:
-        states = [pickle.loads(s) for s in table.column("_state").to_pylist()]
-        total = states[0]
-        for s in states[1:]:
-            total = acc.merge(total, s)
-        out = {k: [table.column(k)[0].as_py()] for k in keys}
-        out[result_name] = [acc.result(total)]
-        return pa.table(out, schema=pa.schema([*[table.schema.field(k) for k in keys],
-                                                pa.field(result_name, _arrow_type(result_type))]))
-
-    return partial.groupBy(*keys).applyInArrow(finish, f"{key_ddl}, `{result_name}` {result_type}")
-
-
-def _arrow_type(ddl: str) -> pa.DataType:
-    return {"double": pa.float64(), "bigint": pa.int64(), "long": pa.int64(),
-            "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}[ddl]
+    keys = list(keys)
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in
+                        [df.schema[k] for k in keys])
+
+    sample_state = acc.create()
+    state_names = list(sample_state)
+
+    def fold(batches):
+        parts = [acc.add(pa.Table.from_batches([b]), keys) for b in batches if b.num_rows]
+        if parts:
+            merged = acc.merge(pa.concat_tables(parts), keys)
+            yield from merged.select([*keys, *state_names]).to_batches()
+
+    state_ddl = ", ".join(f"`{n}` {_ddl_of(v)}" for n, v in sample_state.items())
+    partial = df.select(*keys, *[c for c in df.columns if c not in keys]).mapInArrow(
+        fold, f"{key_ddl}, {state_ddl}")
+
+    def finish(batches):
+        parts = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
+        if parts:
+            merged = acc.merge(pa.concat_tables(parts), keys)
+            result = acc.result(merged)
+            yield from pa.table([*[merged.column(k) for k in keys], result],
+                                names=[*keys, result_name]).to_batches()
+
+    return partial.repartition(*keys).mapInArrow(finish, f"{key_ddl}, `{result_name}` {result_type}")
+
+
+def _ddl_of(value: Any) -> str:
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "bigint"
+    if isinstance(value, float):
+        return "double"
+    return "string"
 
 
 # --- table aggregate: several rows per group ---------------------------------------------

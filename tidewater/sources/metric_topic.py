@@ -68,11 +68,12 @@ def _fields_as_text(payload: Column) -> Column:
 
 def with_parsed(records: DataFrame, fields=METRIC_FIELDS, payload_col: str = "payload") -> DataFrame:
     """Add ``good`` and the typed fields (null for records that are not JSON objects)."""
-    good = is_json_object(F.col(payload_col))
-    raw = _fields_as_text(F.col(payload_col))
-    return records.select(
-        "*", good.alias("good"),
-        *[F.when(good, _convert(raw.getField(name), kind)).cast(kind).alias(name)
+    # Parse once; the typed fields are then read from the parsed struct.
+    staged = records.select("*", is_json_object(F.col(payload_col)).alias("good"),
+                            _fields_as_text(F.col(payload_col)).alias("_text"))
+    return staged.select(
+        *records.columns, "good",
+        *[F.when(F.col("good"), _convert(F.col("_text").getField(name), kind)).cast(kind).alias(name)
           for name, kind in fields])
 
 

@@ -42,7 +42,9 @@ def _parse_double(text: Column) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``id``, ``timestamp``, ``temperature`` and ``reason`` (null for good lines)."""
-    fields = java_split(strip_one_cr(F.col(line_col)), ",")
+    # Split once; the checks and values then read the materialised fields.
+    staged = lines.select("*", java_split(strip_one_cr(F.col(line_col)), ",").alias("_fields"))
+    fields = F.col("_fields")
     ts_text = fields.getItem(1)
     temp_text = F.trim(fields.getItem(2))
     ts_value = ts_text.try_cast("bigint")
@@ -50,8 +52,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .when(~ts_text.rlike(TIMESTAMP_PATTERN) | ts_value.isNull(), F.lit("bad_timestamp"))
               .when(~temp_text.rlike(TEMPERATURE_PATTERN), F.lit("bad_temperature")))
     good = reason.isNull()
-    return lines.select(
-        "*",
+    return staged.select(
+        *lines.columns,
         F.when(good, fields.getItem(0)).alias("id"),
         F.when(good, ts_value).alias("timestamp"),
         F.when(good, _parse_double(temp_text)).alias("temperature"),
