@@ -51,9 +51,9 @@ def split_id(id_col: Column, sep: str = "_") -> tuple[Column, Column]:
     """``(word, length)`` of an id: the first piece and the second piece as a 32-bit
     int. ``length`` is null when there is no such second piece."""
     pieces = java_split(id_col, sep)
-    second = pieces.getItem(1)
+    second = F.get(pieces, 1)
     number = F.when((F.size(pieces) >= 2) & second.rlike(INT_PATTERN), second.try_cast("int"))
-    return pieces.getItem(0), number
+    return F.get(pieces, 0), number
 
 
 def split_id_lateral(df: DataFrame, id_col: str = "id", sep: str = "_") -> DataFrame:
@@ -71,9 +71,9 @@ def register_split_id(spark: SparkSession, name: str = "split_id", sep: str = "_
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(id STRING)
         RETURNS TABLE (word STRING, length INT)
-        RETURN SELECT {pieces}[0] AS word, try_cast({pieces}[1] AS INT) AS length
-        WHERE id <> '' AND size({pieces}) >= 2 AND {pieces}[1] RLIKE '{INT_PATTERN}'
-          AND try_cast({pieces}[1] AS INT) IS NOT NULL""")
+        RETURN SELECT get({pieces}, 0) AS word, try_cast(get({pieces}, 1) AS INT) AS length
+        WHERE id <> '' AND size({pieces}) >= 2 AND get({pieces}, 1) RLIKE '{INT_PATTERN}'
+          AND try_cast(get({pieces}, 1) AS INT) IS NOT NULL""")
 
 
 # --- aggregate: mean from a (sum, count) accumulator -----------------------------------

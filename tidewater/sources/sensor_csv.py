@@ -45,8 +45,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # Split once; the checks and values then read the materialised fields.
     staged = lines.select("*", java_split(strip_one_cr(F.col(line_col)), ",").alias("_fields"))
     fields = F.col("_fields")
-    ts_text = fields.getItem(1)
-    temp_text = F.trim(fields.getItem(2))
+    ts_text = F.get(fields, 1)
+    temp_text = F.trim(F.get(fields, 2))
     ts_value = ts_text.try_cast("bigint")
     reason = (F.when(F.size(fields) < 3, F.lit("too_few_fields"))
               .when(~ts_text.rlike(TIMESTAMP_PATTERN) | ts_value.isNull(), F.lit("bad_timestamp"))
@@ -54,7 +54,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     good = reason.isNull()
     return staged.select(
         *lines.columns,
-        F.when(good, fields.getItem(0)).alias("id"),
+        F.when(good, F.get(fields, 0)).alias("id"),
         F.when(good, ts_value).alias("timestamp"),
         F.when(good, _parse_double(temp_text)).alias("temperature"),
         reason.alias("reason"))
