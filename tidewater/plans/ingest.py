@@ -89,3 +89,7 @@ FROM f, range(1, len(fields) + 1) AS r(i)
 SENSOR1_PREFIX_LINES_SQL = """
 SELECT file_name, line_no, line FROM sensor_lines WHERE starts_with(line, 'sensor_1')
 """
+
+REJECTED_SENSOR_LINES_SQL = _SENSOR_LINE_FIELDS_CTE + """
+SELECT file_name, line_no, line, reason FROM c WHERE reason IS NOT NULL
+"""

@@ -120,7 +120,7 @@ FROM metric_messages
 _OBJECT_RECORDS_CTE = """
 WITH g AS (
   SELECT * FROM metric_messages
-  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
 t AS (
   SELECT partition_no, msg_offset, payload,
          json_extract_string(payload, '$.host_id') AS host_id,
@@ -163,7 +163,7 @@ FIRST_COPY_PER_PAYLOAD_SQL = """
 WITH g AS (
   SELECT *, row_number() OVER (PARTITION BY payload ORDER BY broker_time, partition_no, msg_offset) AS rk,
          count(*) OVER (PARTITION BY payload) AS copies
-  FROM metric_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+  FROM metric_messages WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
 SELECT partition_no, msg_offset, payload, copies FROM g WHERE rk = 1
 """
 
@@ -176,3 +176,8 @@ WHERE host_id IS NOT NULL AND metric_id IS NOT NULL AND upload_time IS NOT NULL
   AND metric_value IS NOT NULL AND CAST(metric_value AS VARCHAR) <> 'nan'
 GROUP BY ALL
 """
+
+NON_OBJECT_RECORDS_SQL = """
+SELECT partition_no, msg_offset, payload FROM metric_messages
+WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+"""
