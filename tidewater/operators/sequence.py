@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 CHUNK = "_chunk"
 
@@ -62,7 +63,10 @@ def add_chunk(df: DataFrame, order_col: str,
         return df.withColumn(CHUNK, F.lit(0)), 1
     n_chunks = max(1, min(chunking.max_chunks, math.ceil(n / chunking.rows_per_chunk)))
     width = (int(hi) - int(lo)) // n_chunks + 1
-    chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
+    if isinstance(df.schema[order_col].dataType, IntegralType):
+        chunk = F.expr(f"(`{order_col}` - {int(lo)}) div {width}").cast("int")
+    else:
+        chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
     return df.withColumn(CHUNK, F.coalesce(chunk, F.lit(-1))), n_chunks
 
 
@@ -183,6 +187,12 @@ def lookback(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
              chunking: Chunking = DEFAULT_CHUNKING, n_chunks: int | None = None) -> DataFrame:
     """Add the columns ``build(w)`` returns, where every expression looks at most
     ``k`` rows back along ``w`` (a window ordered by ``order`` within the key).
+
+    The last ``k`` rows of every chunk are copied into the chunks that follow
+    (as far as they are among the ``k`` rows before a chunk's first row), so
+    each chunk's window sees the rows its first rows look back to. Those copies
+    are found with a rank filter that Spark applies per task before shuffling,
+    and the one full shuffle is the window's own.
     """
     order_c = _order_cols(order)
     keys = list(keys)
@@ -191,17 +201,15 @@ def lookback(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     if count == 1:
         w = Window.partitionBy(*keys).orderBy(*order_c)
         return df.select(*cols, *[c.alias(n) for n, c in build(w).items()])
-    w_local = Window.partitionBy(*keys, CHUNK).orderBy(*order_c)
-    local_cols = build(w_local)
-    main = df.select(
-        "*",
-        F.row_number().over(w_local).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK)).alias("_cnt"),
-        *[c.alias(n) for n, c in local_cols.items()])
-    body = main.filter(F.col("_rn") > k).select(*cols, *local_cols)
-    edges = main.filter((F.col("_rn") <= k) | (F.col("_rn") > F.col("_cnt") - k)).select(
-        *df.columns, "_rn")
-    w_edge = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order_c)
-    fixed = (edges.select("*", *[c.alias(n) for n, c in build(w_edge).items()])
-             .filter(F.col("_rn") <= k).select(*cols, *local_cols))
-    return body.unionByName(fixed)
+    last_first = Window.partitionBy(*keys, CHUNK).orderBy(*[o.desc_nulls_last() for o in order_c])
+    tails = df.withColumn("_rd", F.row_number().over(last_first)).filter(F.col("_rd") <= k).drop("_rd")
+    along = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order_c)
+    ahead = F.array(*[F.lead(CHUNK, j).over(along) for j in range(1, k + 1)])
+    targets = F.array_distinct(F.filter(ahead, lambda c: c.isNotNull() & (c != F.col(CHUNK))))
+    carried = tails.withColumn("_targets", targets).select(
+        *[c for c in df.columns if c != CHUNK], F.explode("_targets").alias(CHUNK))
+    combined = (df.withColumn("_carried", F.lit(False))
+                .unionByName(carried.withColumn("_carried", F.lit(True))))
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order_c)
+    out = combined.select("*", *[c.alias(n) for n, c in build(w).items()])
+    return out.filter(~F.col("_carried")).select(*cols, *build(w).keys())
