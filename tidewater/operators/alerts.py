@@ -3,8 +3,8 @@
 Both are defined over a key's rows in order. The jump alert only needs the
 previous value, so it is a one-row look-back (chunked, so hot keys are split).
 The rising alert keeps a deadline that re-arms, which is sequential; its rows
-are cut at every fall and at every quiet gap longer than the interval, because
-the deadline state is empty at both, and each piece is folded on its own.
+are cut after every fall and at every quiet gap longer than the interval,
+because the deadline state is empty there, and each piece is folded on its own.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_dir
 from tidewater.operators.sequence import (
     CHUNK, DEFAULT_CHUNKING, Chunking, Measure, add_chunk, lookback, running,
 )
@@ -92,37 +93,43 @@ def rising_alerts(df: DataFrame, key_col: str, time_col: str, value_col: str,
     after the last row is emitted. Rows with null time or null/NaN value are
     dropped. Output: ``key``, ``alert_time``.
 
-    Equal values never change the state, so only rises and falls are kept. A
-    fall clears the deadline and a gap longer than ``interval`` after a rise
-    lets any deadline expire, so the rows are folded independently in pieces
-    cut at falls and at such gaps.
+    Pieces of a key's rows that start with an empty deadline state (after a
+    fall, or after a quiet gap longer than ``interval``) are folded
+    independently, so a key's rows are spread over many tasks.
     """
     rows = (df.filter(F.col(time_col).isNotNull() & F.col(value_col).isNotNull()
                       & ~F.isnan(F.col(value_col)))
             .select(F.col(key_col).alias("key"), F.col(time_col).alias("t"),
                     F.col(order_col).alias("seq"), F.col(value_col).alias("v")))
     rows, n_chunks = add_chunk(rows, "t", chunking)
-    with_prev = lookback(rows, ["key"], ["t", "seq"], 1,
-                         lambda w: {"prev_v": F.lag("v").over(w)}, n_chunks=n_chunks)
-    moves = (with_prev.withColumn(
-        "dir", F.when(F.col("prev_v").isNull() | (F.col("v") > F.col("prev_v")), F.lit(1))
-        .when(F.col("v") < F.col("prev_v"), F.lit(-1)).otherwise(F.lit(0)))
-        .filter(F.col("dir") != 0).select("key", "t", "seq", "dir", CHUNK))
-    # A piece starts after each fall (the fall closes the piece it ends, since it
-    # must still cancel that piece's deadline) and at each row more than
-    # `interval` after the previous kept row (any earlier deadline has expired).
-    with_gap = lookback(moves, ["key"], ["t", "seq"], 1,
-                        lambda w: {"prev_t": F.lag("t").over(w), "prev_dir": F.lag("dir").over(w)},
-                        n_chunks=n_chunks)
-    cut = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > interval)
+    shared_dir(df.sparkSession)
+
+    def neighbours(w):
+        return {"v1": F.lag("v", 1).over(w), "v2": F.lag("v", 2).over(w), "t1": F.lag("t", 1).over(w)}
+
+    # The deadline state is empty before a row when the row before it was a
+    # fall (falls clear it) or came more than `interval` earlier (any deadline
+    # set by then has expired and is emitted before this row). Such rows start
+    # a new piece; pieces are folded independently.
+    near = lookback(rows, ["key"], ["t", "seq"], 2, neighbours, n_chunks=n_chunks)
+    direction = F.when(F.col("v1").isNull() | (F.col("v") > F.col("v1")), F.lit(1)) \
+        .when(F.col("v") < F.col("v1"), F.lit(-1)).otherwise(F.lit(0))
+    prev_fell = F.col("v2").isNotNull() & (F.col("v1") < F.col("v2"))
+    cut = F.col("t1").isNull() | (F.col("t") - F.col("t1") > interval)
     if cancel_on_fall:
-        cut = cut | (F.col("prev_dir") < 0)
-    starts = with_gap.withColumn("_start", F.when(cut, F.lit(1)).otherwise(F.lit(0)))
-    pieces = running(starts, ["key"], ["t", "seq"], {"piece": Measure("sum", F.col("_start"))},
+        cut = cut | prev_fell
+    flagged = near.select("key", "t", "seq", CHUNK, direction.alias("dir"),
+                          F.when(cut, F.lit(1)).otherwise(F.lit(0)).alias("_start"))
+    if n_chunks > 1:
+        # Written once to the shared checkpoint folder, so both branches of the
+        # running sum below read it instead of recomputing the look-back.
+        flagged = flagged.checkpoint(eager=True)
+    pieces = running(flagged, ["key"], ["t", "seq"], {"piece": Measure("sum", F.col("_start"))},
                      n_chunks=n_chunks)
-    # Pieces are spread over tasks by hash; each task folds its pieces in one
-    # sorted pass, so there is no per-piece call overhead.
-    return (pieces.select("key", "piece", "t", "seq", "dir")
+    # Equal values change nothing, so only rises and falls are folded. Pieces
+    # are spread over tasks by hash; each task folds its pieces in one sorted
+    # pass, with no per-piece call overhead.
+    return (pieces.filter(F.col("dir") != 0).select("key", "piece", "t", "seq", "dir")
             .repartition("key", "piece")
             .sortWithinPartitions("key", "piece", "t", "seq")
             .mapInArrow(_fold_rising(interval, cancel_on_fall), _ALERT_SCHEMA))

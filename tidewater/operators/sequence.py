@@ -8,14 +8,15 @@ third of all rows would put a third of the data into one task.
 Both helpers here cut the order range into chunks of bounded size and treat
 ``(key, chunk)`` as the window partition:
 
-* ``running`` computes each measure inside the chunk, aggregates whole chunks,
-  prefix-combines the chunk totals per key (a table of at most ``max_chunks``
-  rows per key) and joins that offset back on ``(key, chunk)``. The join reuses
-  the window's partitioning, so only the small offset table is shuffled.
-* ``lookback`` evaluates frames inside each chunk; only the first ``k`` rows of
-  a chunk can see past its start, so those rows are recomputed over the chunk
-  edges (the first and last ``k`` rows of every chunk, a small table), and the
-  two parts are put back together with a union instead of a join.
+* ``running`` aggregates whole chunks (a partial aggregate, so nothing large is
+  shuffled), prefix-combines the chunk totals per key (a table of at most
+  ``max_chunks`` rows per key) and adds each combined total as one extra row at
+  the head of its chunk; a single window pass then gives every row its value.
+* ``lookback`` copies the last ``k`` rows of each chunk (a per-task top-k before
+  the shuffle) into the chunks that follow, so one window pass sees every row
+  a chunk's first rows look back to.
+
+Either way the input rows go through one shuffle, on ``(key, chunk)``.
 
 When all rows fit in one chunk both reduce to the plain window.
 """
@@ -108,12 +109,6 @@ def _window_agg(kind: str, expr: Column, order: Sequence[Column]) -> Column:
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
-def _chunk_total(kind: str, expr: Column, order: Sequence[Column]) -> Column:
-    if kind == "first":
-        return F.min_by(F.struct(expr.alias("v")), F.struct(*order))
-    return _window_agg(kind, expr, order)
-
-
 def _offset(kind: str, total: Column, w: WindowSpec) -> Column:
     if kind in ("count", "sum"):
         return F.sum(total).over(w)
@@ -124,19 +119,6 @@ def _offset(kind: str, total: Column, w: WindowSpec) -> Column:
     return F.first(total, ignorenulls=True).over(w)
 
 
-def _merge(kind: str, offset: Column, local: Column) -> Column:
-    if kind == "count":
-        return F.coalesce(offset, F.lit(0)) + F.coalesce(local, F.lit(0))
-    if kind == "sum":
-        return (F.when(offset.isNull(), local).when(local.isNull(), offset)
-                .otherwise(offset + local))
-    if kind == "max":
-        return F.greatest(offset, local)
-    if kind == "min":
-        return F.least(offset, local)
-    return F.when(offset.isNull(), local).otherwise(offset["v"])
-
-
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
@@ -149,6 +131,12 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     ``order`` must be unique within a key (for example a sequence number); the
     first order column must be numeric, and chunks are cut on it. A frame that
     already has ``_chunk`` (from ``add_chunk``) is used as cut, with ``n_chunks``.
+
+    Each chunk after a key's first gets one extra row, sorted before its real
+    rows, that carries the measures over all earlier chunks (from a partial
+    aggregate per chunk and a window over that small table). One window pass
+    over ``(key, chunk)`` then yields the running values; the input rows are
+    shuffled once and nothing is joined.
     """
     order_c = _order_cols(order)
     keys = list(keys)
@@ -160,20 +148,38 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             _window_agg(m.kind, m.expr, order_c).over(_frame(w, m.inclusive)).alias(name)
             for name, m in measures.items()])
     part = keys + [CHUNK]
-    w = Window.partitionBy(*part).orderBy(*order_c)
-    local = df.select("*", *[
-        _window_agg(m.kind, m.expr, order_c).over(_frame(w, m.inclusive)).alias(f"_l_{name}")
-        for name, m in measures.items()])
-    totals = df.groupBy(*part).agg(*[
-        _chunk_total(m.kind, m.expr, order_c).alias(f"_t_{name}") for name, m in measures.items()])
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, *[
-        _offset(m.kind, F.col(f"_t_{name}"), wc).alias(f"_o_{name}") for name, m in measures.items()])
-    cond = [local[c].eqNullSafe(offsets[c]) for c in part]
-    return local.join(offsets, on=cond, how="left").select(
-        *[local[c] for c in cols],
-        *[_merge(m.kind, offsets[f"_o_{name}"], local[f"_l_{name}"]).alias(name)
-          for name, m in measures.items()])
+    # Counts are carried as sums of 0/1, and first values as one-field structs.
+    folded = {name: ("sum", F.when(m.expr.isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+              if m.kind == "count" else
+              ("first", F.struct(m.expr.alias("v"))) if m.kind == "first" else (m.kind, m.expr)
+              for name, m in measures.items()}
+    values = df.select(*df.columns, *[e.alias(f"_v_{n}") for n, (_, e) in folded.items()],
+                       F.lit(1).alias("_real"))
+    totals = values.groupBy(*part).agg(*[
+        (F.min_by(F.col(f"_v_{n}"), F.struct(*order_c)) if kind == "first"
+         else _window_agg(kind, F.col(f"_v_{n}"), order_c)).alias(f"_t_{n}")
+        for n, (kind, _) in folded.items()])
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *part, F.count(F.lit(1)).over(earlier).alias("_earlier"),
+        *[_offset(kind, F.col(f"_t_{n}"), earlier).alias(f"_v_{n}") for n, (kind, _) in folded.items()])
+    fill = [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in df.columns if c not in part]
+    carried = carried.filter(F.col("_earlier") > 0).select(
+        *part, *fill, *[f"_v_{n}" for n in folded], F.lit(0).alias("_real"))
+    combined = values.unionByName(carried)
+    w = Window.partitionBy(*part).orderBy(F.col("_real"), *order_c)
+    out = combined.select("*", *[
+        _window_agg(kind, F.col(f"_v_{n}"), order_c).over(_frame(w, measures[n].inclusive)).alias(f"_r_{n}")
+        for n, (kind, _) in folded.items()]).filter(F.col("_real") == 1)
+    return out.select(*cols, *[_finish(measures[n].kind, F.col(f"_r_{n}")).alias(n) for n in folded])
+
+
+def _finish(kind: str, value: Column) -> Column:
+    if kind == "count":
+        return F.coalesce(value, F.lit(0)).cast("long")
+    if kind == "first":
+        return value["v"]
+    return value
 
 
 def _frame(w: WindowSpec, inclusive: bool) -> WindowSpec:
