@@ -27,16 +27,24 @@ TABLE_FIELDS = (
     ("aggregate", "boolean"),
 )
 
-_TEXT_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n, _ in METRIC_FIELDS) + ">"
+# Every field read as text; malformed payloads land in the corrupt-record field.
+_CORRUPT = "_corrupt_payload"
+_TEXT_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n, _ in METRIC_FIELDS) + f",`{_CORRUPT}`:string>"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+def _is_object(payload: Column, parsed: Column) -> Column:
+    text = F.trim(payload)
+    return (parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+            & text.startswith("{") & text.endswith("}"))
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the payload parses as exactly one JSON object."""
-    return F.json_object_keys(payload).isNotNull() & F.trim(payload).startswith("{") \
-        & F.trim(payload).endswith("}")
+    return _is_object(payload, _fields_as_text(payload))
 
 
 def _to_bigint(text: Column) -> Column:
@@ -63,18 +71,22 @@ def _convert(text: Column, kind: str) -> Column:
 
 
 def _fields_as_text(payload: Column) -> Column:
-    return F.from_json(payload, _TEXT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(payload, _TEXT_SCHEMA, _PARSE_OPTIONS)
 
 
 def with_parsed(records: DataFrame, fields=METRIC_FIELDS, payload_col: str = "payload") -> DataFrame:
-    """Add ``good`` and the typed fields (null for records that are not JSON objects)."""
-    # Parse once; the typed fields are then read from the parsed struct.
-    staged = records.select("*", is_json_object(F.col(payload_col)).alias("good"),
-                            _fields_as_text(F.col(payload_col)).alias("_text"))
-    return staged.select(
-        *records.columns, "good",
-        *[F.when(F.col("good"), _convert(F.col("_text").getField(name), kind)).cast(kind).alias(name)
-          for name, kind in fields])
+    """Add ``good`` and the typed fields (null for records that are not JSON objects).
+
+    The payload is parsed once; the result comes out of a one-row generator, so
+    a later filter on ``good`` cannot be pushed beneath it and re-run the parse.
+    """
+    parsed_once = records.select("*", _fields_as_text(F.col(payload_col)).alias("_text"))
+    staged = parsed_once.select("*", _is_object(F.col(payload_col), F.col("_text")).alias("_good"))
+    good = F.col("_good")
+    parsed = F.struct(good.alias("good"), *[
+        F.when(good, _convert(F.col("_text").getField(name), kind)).cast(kind).alias(name)
+        for name, kind in fields])
+    return staged.select(*records.columns, F.inline(F.array(parsed)))
 
 
 def parse_metrics(records: DataFrame, keep=("partition_no", "msg_offset")) -> tuple[DataFrame, DataFrame]:

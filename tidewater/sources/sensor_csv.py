@@ -41,8 +41,11 @@ def _parse_double(text: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``id``, ``timestamp``, ``temperature`` and ``reason`` (null for good lines)."""
-    # Split once; the checks and values then read the materialised fields.
+    """Add ``id``, ``timestamp``, ``temperature`` and ``reason`` (null for good lines).
+
+    The parse is produced by a one-row generator, so a later filter on
+    ``reason`` cannot be pushed beneath it and each line is parsed once.
+    """
     staged = lines.select("*", java_split(strip_one_cr(F.col(line_col)), ",").alias("_fields"))
     fields = F.col("_fields")
     ts_text = F.get(fields, 1)
@@ -51,13 +54,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     reason = (F.when(F.size(fields) < 3, F.lit("too_few_fields"))
               .when(~ts_text.rlike(TIMESTAMP_PATTERN) | ts_value.isNull(), F.lit("bad_timestamp"))
               .when(~temp_text.rlike(TEMPERATURE_PATTERN), F.lit("bad_temperature")))
-    good = reason.isNull()
-    return staged.select(
-        *lines.columns,
-        F.when(good, F.get(fields, 0)).alias("id"),
-        F.when(good, ts_value).alias("timestamp"),
-        F.when(good, _parse_double(temp_text)).alias("temperature"),
-        reason.alias("reason"))
+    parsed = F.struct(F.get(fields, 0).alias("id"), ts_value.alias("timestamp"),
+                      _parse_double(temp_text).alias("temperature"), reason.alias("reason"))
+    return staged.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def good_readings(parsed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
