@@ -126,3 +126,53 @@ def test_side_output_writes_both_sinks_from_one_read(spark, sf001):
     cols = ["seq", "id", "temperature"]
     _same(spark.read.parquet(f"{out}/main").select(*cols), batch.filter("output = 'main'"))
     _same(spark.read.parquet(f"{out}/low-temp").select(*cols), batch.filter("output = 'low-temp'"))
+
+
+def _run_update(spark, stream, keys):
+    from tidewater.streaming.runner import batch_folder_sink, foreach_batch, read_latest
+    tmp = tempfile.mkdtemp(prefix="tidewater-upd-")
+    foreach_batch(stream, batch_folder_sink(f"{tmp}/out"), f"{tmp}/ckpt", output_mode="update")
+    return read_latest(spark, f"{tmp}/out", keys)
+
+
+def test_updated_sensor_table_ends_equal_to_batch(spark, sf001):
+    root = split_table(sf001, "sensor_readings", "seq", 3)
+    got = _run_update(spark, jobs.sensor_count_avg(read_table_stream(spark, root, "sensor_readings", 1)), ["id"])
+    _same(got.select("id", "cnt", "avg_temp"), sensors.sensor_count_avg(spark, sf001))
+
+
+def test_dedup_stream_ends_equal_to_whole_input_dedup(spark, sf001):
+    root = split_table(sf001, "metric_messages", "broker_time", 3)
+    got = _run_update(spark, jobs.metric_dedup(read_table_stream(spark, root, "metric_messages", 1)),
+                      ["payload"])
+    _same(got.select("partition_no", "msg_offset", "payload", "copies"), topic.metric_dedup_stream(spark, sf001))
+
+
+def test_sql_projection_on_a_stream(spark, sf001):
+    root = split_table(sf001, "host_metrics", "seq", 2)
+    got, _ = _run(spark, jobs.metric_sql_projection(spark, read_table_stream(spark, root, "host_metrics", 1)))
+    _same(got, metrics.metric_sql_projection(spark, sf001))
+
+
+def test_keyed_timers_emit_every_reading(spark, sf001):
+    root = split_table(sf001, "sensor_readings", "seq", 3)
+    got, _ = _run(spark, jobs.keyed_timer_lengths(read_table_stream(spark, root, "sensor_readings", 1)))
+    _same(got, sensors.keyed_timer_lengths(spark, sf001))
+
+
+def test_keyed_collections_final_state_equals_batch(spark, sf001):
+    from tidewater.plans import analytics
+    from tidewater.streaming.runner import batch_folder_sink, foreach_batch, read_latest
+    root = split_table(sf001, "host_metrics", "seq", 3)
+    tmp = tempfile.mkdtemp(prefix="tidewater-coll-")
+    foreach_batch(jobs.keyed_collections(read_table_stream(spark, root, "host_metrics", 1)),
+                  batch_folder_sink(f"{tmp}/out"), f"{tmp}/ckpt")
+    got = read_latest(spark, f"{tmp}/out", ["host_id"])
+    want = {r["host_id"]: r for r in analytics.keyed_collections(spark, sf001).collect()}
+    rows = got.collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        w = want[r["host_id"]]
+        assert r["n_rows"] == w["n_rows"] and r["metric_ids"] == w["metric_ids"]
+        assert dict(r["metric_counts"]) == dict(w["metric_counts"])
+        assert (r["value_sum"] is None and w["value_sum"] is None) or abs(r["value_sum"] - w["value_sum"]) <= 1e-6 * max(1.0, abs(w["value_sum"]))

@@ -77,6 +77,46 @@ def sensor_retract_changelog(readings: DataFrame) -> DataFrame:
                          "id string, step long, is_add boolean, cnt long, avg_temp double")
 
 
+def keyed_timer_lengths(readings: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Each reading's id length; registers an event-time timer one second after
+    the reading's time (epoch seconds converted to ms). Timers emit nothing."""
+    from tidewater.functions.text import utf16_length
+    _stateful(readings)
+    timed = (readings.withColumn("event_time", F.timestamp_seconds("timestamp"))
+             .withWatermark("event_time", delay)
+             .select("id", "seq", utf16_length("id").alias("id_length"),
+                     (F.col("timestamp") * 1000 + 1000).alias("timer_ms"), "event_time"))
+    return timed.groupBy("id").transformWithState(
+        p.TimerPerRow(["seq", "id_length"]), "seq long, id_length int", "Append", "EventTime")
+
+
+def keyed_collections(metrics: DataFrame) -> DataFrame:
+    """Per host and micro-batch: running count, value sum, kinds seen and rows per kind."""
+    _stateful(metrics)
+    return metrics.select("host_id", "metric_id", "metric_value").groupBy("host_id").transformWithState(
+        p.KeyedCollections(),
+        "host_id long, n_rows long, value_sum double, metric_ids array<long>, metric_counts map<long,long>",
+        "Append", "None")
+
+
+# --- continuously updated tables (update mode) -------------------------------------------
+
+def sensor_count_avg(readings: DataFrame) -> DataFrame:
+    """Per sensor: readings and mean temperature, re-emitted for the sensors a
+    micro-batch changed (run in update mode; ``runner.read_latest`` gives the table)."""
+    return readings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
+
+
+def metric_dedup(records: DataFrame) -> DataFrame:
+    """Per distinct payload: its earliest copy and the number of copies so far (run
+    in update mode; ``runner.read_latest`` keyed on payload gives the final rows)."""
+    recs = records.filter(metric_topic.is_json_object(F.col("payload")))
+    first = F.min_by(F.struct("partition_no", "msg_offset"),
+                     F.struct("broker_time", "partition_no", "msg_offset"))
+    return (recs.groupBy("payload").agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
+            .select("f.partition_no", "f.msg_offset", "payload", "copies"))
+
+
 # --- windows and SQL on streams ------------------------------------------------------
 
 def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "300 milliseconds"

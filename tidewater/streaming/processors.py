@@ -142,3 +142,61 @@ def retract_step() -> Step:
         emitted.append({"id": key[0], "step": k, "is_add": True, "cnt": new[0], "avg_temp": new[1]})
         return (k, n, s), emitted
     return step
+
+
+class TimerPerRow(StatefulProcessor):
+    """Pass each row through and register an event-time timer at ``timer_ms``
+    (when it is not null). Expired timers emit nothing."""
+
+    def __init__(self, out_cols: Sequence[str], timer_col: str = "timer_ms"):
+        self.out_cols = list(out_cols)
+        self.timer_col = timer_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        for row in rows:
+            if row[self.timer_col] is not None:
+                self.handle.registerTimer(int(row[self.timer_col]))
+            yield Row(**{c: row[c] for c in self.out_cols})
+
+    def handleExpiredTimer(self, key: Any, timerValues: TimerValues, expiredTimerInfo) -> Iterator[Row]:
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+class KeyedCollections(StatefulProcessor):
+    """Per key: a running row count and value sum (value state), the metric kinds
+    in order of first appearance (list state) and rows per kind (map state).
+    Emits the key's summary once per micro-batch in which it received rows."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "n_rows long, value_sum double")
+        self.kinds = handle.getListState("kinds", "metric_id long")
+        self.counts = handle.getMapState("counts", "metric_id long", "n long")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        n_rows, value_sum = tuple(self.totals.get()) if self.totals.exists() else (0, None)
+        batch_counts: dict[int, int] = {}
+        for row in rows:
+            n_rows += 1
+            v = row["metric_value"]
+            if v is not None and not math.isnan(v):
+                value_sum = v if value_sum is None else value_sum + v
+            batch_counts[row["metric_id"]] = batch_counts.get(row["metric_id"], 0) + 1
+        for kind, n in batch_counts.items():
+            if self.counts.containsKey((kind,)):
+                self.counts.updateValue((kind,), (self.counts.getValue((kind,))[0] + n,))
+            else:
+                self.counts.updateValue((kind,), (n,))
+                self.kinds.appendValue((kind,))
+        self.totals.update((n_rows, value_sum))
+        counts = {k[0]: v[0] for k, v in self.counts.iterator()}
+        yield Row(host_id=key[0], n_rows=n_rows, value_sum=value_sum,
+                  metric_ids=sorted(r[0] for r in self.kinds.get()), metric_counts=counts)
+
+    def close(self) -> None:
+        pass

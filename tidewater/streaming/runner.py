@@ -57,3 +57,14 @@ def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
     query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).foreachBatch(fn).start())
     run_until_caught_up(query, timeout_s)
+
+
+def read_latest(spark, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+    """The last version of each key in a folder written by ``batch_folder_sink``
+    from an update-mode query: the row from the highest batch id."""
+    from pyspark.sql import functions as F
+
+    rows = spark.read.format(fmt).load(path)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
+    return rows.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
