@@ -176,3 +176,30 @@ def test_keyed_collections_final_state_equals_batch(spark, sf001):
         assert r["n_rows"] == w["n_rows"] and r["metric_ids"] == w["metric_ids"]
         assert dict(r["metric_counts"]) == dict(w["metric_counts"])
         assert (r["value_sum"] is None and w["value_sum"] is None) or abs(r["value_sum"] - w["value_sum"]) <= 1e-6 * max(1.0, abs(w["value_sum"]))
+
+
+def _with_closing_row(spark, root, name, row):
+    """Add a last file with one far-future row on a reserved key, which moves the
+    watermark past every real row so all of them are released."""
+    import os
+    import time
+
+    from tidewater.sources.tables import TABLE_SCHEMAS
+    path = f"{root}/{name}.parquet/zz-closing.parquet"
+    spark.createDataFrame([row], TABLE_SCHEMAS[name]).toPandas().to_parquet(path, index=False)
+    stamp = time.time()
+    os.utime(path, (stamp, stamp))
+
+
+def test_over_rows_stream_equals_batch_when_nothing_is_late(spark, sf001):
+    root = split_table(sf001, "host_metrics", "upload_time, seq", 3)
+    _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
+    got, _ = _run(spark, jobs.over_rows_summary(read_table_stream(spark, root, "host_metrics", 1)))
+    _same(got.filter("host_id <> -1"), metrics.over_rows_summary(spark, sf001))
+
+
+def test_rising_alert_stream_equals_batch_when_nothing_is_late(spark, sf001):
+    root = split_table(sf001, "sensor_readings", "timestamp, seq", 3)
+    _with_closing_row(spark, root, "sensor_readings", (-1, "~closing", 9_000_000_000, 0.0))
+    got, _ = _run(spark, jobs.rising_temp_alert(read_table_stream(spark, root, "sensor_readings", 1)))
+    _same(got.filter("id <> '~closing'"), sensors.rising_temp_alert(spark, sf001))

@@ -99,6 +99,37 @@ def keyed_collections(metrics: DataFrame) -> DataFrame:
         "Append", "None")
 
 
+def over_rows_summary(metrics: DataFrame, delay: str = "50 milliseconds") -> DataFrame:
+    """Per host, count and sum over each row and the two before it, emitted in
+    event-time order once the watermark passes the row."""
+    _stateful(metrics)
+    timed = with_watermark(metrics, "upload_time", delay).select(
+        "host_id", "seq", "upload_time", "metric_value", "event_time")
+    return timed.groupBy("host_id").transformWithState(
+        p.EventTimeFold("upload_time long, seq long, metric_value double", "upload_time",
+                        ["upload_time", "seq"], "recent array<double>", ([],), p.over_rows_step()),
+        "seq long, host_id long, upload_time long, cnt long, sum_value double", "Append", "EventTime")
+
+
+def rising_temp_alert(readings: DataFrame, interval_s: int = 10, delay: str = "0 seconds",
+                      cancel_on_fall: bool = True) -> DataFrame:
+    """Rising alerts from event-time timers: rows are applied in (time, seq) order
+    once the watermark passes them, and a deadline fires when the watermark
+    passes it."""
+    _stateful(readings)
+    rows = (readings.filter(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()
+                            & ~F.isnan("temperature"))
+            .withColumn("event_time", F.timestamp_seconds("timestamp"))
+            .withWatermark("event_time", delay)
+            .select("id", "seq", "timestamp", "temperature", (F.col("timestamp") * 1000).alias("t_ms"),
+                    "event_time"))
+    return rows.groupBy("id").transformWithState(
+        p.EventTimeFold("t_ms long, timestamp long, seq long, temperature double", "t_ms",
+                        ["timestamp", "seq"], "last double, deadline long", (None, None),
+                        p.rising_step(interval_s, cancel_on_fall), p.rising_settle),
+        "id string, alert_time long", "Append", "EventTime")
+
+
 # --- continuously updated tables (update mode) -------------------------------------------
 
 def sensor_count_avg(readings: DataFrame) -> DataFrame:
