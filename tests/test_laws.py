@@ -120,3 +120,14 @@ def test_custom_partition_rule(spark, sf001):
         assert 0 <= r["part"] < 8
     again = {(r["line_id"], r["pos"]): r["part"] for r in text.custom_partition(spark, sf001).collect()}
     assert all(again[(r["line_id"], r["pos"])] == r["part"] for r in placed)
+
+
+def test_broadcast_only_under_the_size_bound(spark):
+    from tidewater.operators.enrich import is_small, lookup_join
+    small = spark.range(100).withColumnRenamed("id", "k")
+    assert is_small(small, max_bytes=100 * 8) and not is_small(small, max_bytes=99 * 8)
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    planned = lookup_join(big, small, "k", max_broadcast_bytes=100 * 8)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in planned.lower()
+    not_planned = lookup_join(big, small, "k", max_broadcast_bytes=8)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in not_planned.lower()

@@ -2,9 +2,11 @@
 
 A reference table (host inventory, metric dictionary) is joined to every metric
 row. When the reference side is proven small, it is broadcast, so the large side
-is never shuffled; the proof is a row count of the (deduplicated) reference
-side against ``max_broadcast_rows``. Otherwise the join is a regular shuffle
-join, which adaptive execution may still turn into a broadcast at run time.
+is never shuffled. The proof is a bounded count of the (deduplicated) reference
+rows: at most ``max_broadcast_bytes`` divided by the estimated size of one row
+(8 bytes per number, Spark's default estimate of 20 bytes per string). Otherwise
+the join is a regular shuffle join, which adaptive execution may still turn into
+a broadcast at run time from measured sizes.
 """
 
 from __future__ import annotations
@@ -13,19 +15,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+def _type_size(t: T.DataType) -> int:
+    """Spark's default size estimate of one value of a type."""
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(t, T.StructType):
+        return sum(_type_size(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return _type_size(t.elementType)
+    if isinstance(t, T.MapType):
+        return _type_size(t.keyType) + _type_size(t.valueType)
+    if isinstance(t, T.DecimalType):
+        return 8 if t.precision <= 18 else 16
+    if isinstance(t, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(t, T.ShortType):
+        return 2
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    return 8
+
+
+def row_size_estimate(df: DataFrame) -> int:
+    """Estimated bytes per row from the schema's default sizes."""
+    return max(1, sum(_type_size(f.dataType) for f in df.schema.fields))
+
+
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_bytes`` by the row-size estimate.
+
+    Counts at most one row past the limit, so a large input is not scanned whole.
+    """
+    max_rows = max_bytes // row_size_estimate(df)
     return df.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Join ``big`` with a reference table, broadcasting it when proven small."""
-    side = F.broadcast(small) if is_small(small, max_broadcast_rows) else small
+    side = F.broadcast(small) if is_small(small, max_broadcast_bytes) else small
     return big.join(side, on=on, how=how)
 
 
