@@ -64,7 +64,7 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, limit_report: int = 5):
     ref_cols, ref = duckdb_rows(data_dir, sql)
     assert [c.lower() for c in ref_cols] == [c.lower() for c in cols], (ref_cols, cols)
     ref = [tuple(_norm(v) for v in r) for r in ref]
-    assert len(got) == len(ref), f"row counts differ: spark {len(got)} vs reference {len(ref)}"
+    assert len(got) == len(ref), f"row counts differ: spark {len(got)} vs DuckDB {len(ref)}"
     got.sort(key=_sort_key)
     ref.sort(key=_sort_key)
     bad = [(g, r) for g, r in zip(got, ref) if not all(_close(x, y) for x, y in zip(g, r))]

@@ -26,7 +26,7 @@ def metric_rows(values, host_id=7, start_time=1_000_000, step_ms=1, **overrides)
             for i, v in enumerate(values)]
 
 
-# The reference's six sample readings (id, epoch seconds, temperature), seq = line number.
+# Six sample readings (id, epoch seconds, temperature); seq is the line number.
 SIX_READINGS = [
     (1, "sensor_1", 1547718199, 35.8),
     (2, "sensor_6", 1547718201, 15.7),

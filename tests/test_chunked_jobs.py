@@ -36,7 +36,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_chunked_job_matches_reference(spark, sf001, job, sql):
+def test_chunked_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001, chunking=SMALL), sf001, sql)
 
 

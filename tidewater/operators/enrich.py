@@ -1,8 +1,8 @@
-"""Enrichment joins against reference tables, broadcast only under a checked size.
+"""Enrichment joins against lookup tables, broadcast only under a checked size.
 
-A reference table (host inventory, metric dictionary) is joined to every metric
-row. When the reference side is proven small, it is broadcast, so the large side
-is never shuffled. The proof is a bounded count of the (deduplicated) reference
+A lookup table (host inventory, metric dictionary) is joined to every metric
+row. When the lookup side is proven small, it is broadcast, so the large side
+is never shuffled. The proof is a bounded count of the (deduplicated) lookup
 rows: at most ``max_broadcast_bytes`` divided by the estimated size of one row
 (8 bytes per number, Spark's default estimate of 20 bytes per string). Otherwise
 the join is a regular shuffle join, which adaptive execution may still turn into
@@ -57,7 +57,7 @@ def is_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> boo
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "left",
                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Join ``big`` with a reference table, broadcasting it when proven small."""
+    """Join ``big`` with a lookup table, broadcasting it when proven small."""
     side = F.broadcast(small) if is_small(small, max_broadcast_bytes) else small
     return big.join(side, on=on, how=how)
 
