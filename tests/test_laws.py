@@ -131,3 +131,12 @@ def test_broadcast_only_under_the_size_bound(spark):
     assert "broadcast" in planned.lower()
     not_planned = lookup_join(big, small, "k", max_broadcast_bytes=8)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in not_planned.lower()
+
+
+def test_forecast_is_the_same_when_split_into_chunks(spark, sf001):
+    from tidewater.operators.sequence import Chunking
+    whole = {r["seq"]: r["prediction"] for r in analytics.metric_value_forecast(spark, sf001).collect()}
+    split = {r["seq"]: r["prediction"] for r in analytics.metric_value_forecast(
+        spark, sf001, chunking=Chunking(rows_per_chunk=2000)).collect()}
+    assert whole.keys() == split.keys()
+    assert all(math.isclose(whole[k], split[k], rel_tol=1e-9, abs_tol=1e-9) for k in whole)

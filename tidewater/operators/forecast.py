@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.enrich import lookup_join
-from tidewater.operators.sequence import DEFAULT_CHUNKING, Chunking, lookback
+from tidewater.operators.sequence import (
+    CHUNK, DEFAULT_CHUNKING, Chunking, add_chunk, lookback, materialize,
+)
 
 CANDIDATES = ("last", "mean2", "mean3", "trend")
 
@@ -45,10 +47,13 @@ def forecast(rows: DataFrame, series: Sequence[str], kind_col: str, order: Seque
     ``rows`` must hold only usable values; ``series`` are the key columns of one
     series (e.g. host and metric) and ``kind_col`` the column models are fitted per.
     """
-    hist = lookback(rows, list(series), list(order), 3, _candidates(value), chunking=chunking)
+    rows, n_chunks = add_chunk(rows, order[0], chunking)
+    hist = lookback(rows, list(series), list(order), 3, _candidates(value), n_chunks=n_chunks)
+    # The history feeds the fit, the fallbacks and the scoring; on large inputs it
+    # is written once rather than recomputed for each of them.
     cands = _candidate_exprs()
-    hist = hist.select("*", *[c.alias(f"c_{n}") for n, c in cands.items()],
-                       is_train.alias("is_train"))
+    hist = materialize(hist.select("*", *[c.alias(f"c_{n}") for n, c in cands.items()],
+                                   is_train.alias("is_train")).drop(CHUNK), n_chunks)
     train = hist.filter(F.col("is_train") & F.col("p1").isNotNull())
     errors = train.groupBy(kind_col).agg(
         *[F.avg(F.abs(F.col(f"c_{n}") - F.col(value))).alias(f"e_{n}") for n in CANDIDATES])

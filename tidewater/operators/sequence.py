@@ -71,6 +71,18 @@ def add_chunk(df: DataFrame, order_col: str,
     return df.withColumn(CHUNK, F.coalesce(chunk, F.lit(-1))), n_chunks
 
 
+def materialize(df: DataFrame, n_chunks: int) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder when the
+    input spans several chunks, so the branches of a following scan read it
+    instead of recomputing it (a single chunk is cheap to recompute)."""
+    if n_chunks <= 1:
+        return df
+    from tidewater.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _prepare(df: DataFrame, order: Sequence[str | Column], chunking: Chunking,
              n_chunks: int | None) -> tuple[DataFrame, int, bool]:
     """Returns (chunked frame, chunk count, whether this call added the column)."""

@@ -12,6 +12,7 @@ from tidewater.operators.clustering import kmeans
 from tidewater.operators.enrich import lookup_join
 from tidewater.operators.forecast import forecast
 from tidewater.operators.iterate import iterate
+from tidewater.operators.sequence import DEFAULT_CHUNKING, Chunking
 from tidewater.operators.udfs import MeanAccumulator, accumulate
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
@@ -109,15 +110,15 @@ def host_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
 FORECAST_CUTOFF_MS = 1772539200000  # 2026-03-03 12:00 UTC: end of the training period
 
 
-def metric_value_forecast(spark: SparkSession, data_dir: str,
-                          cutoff_ms: int = FORECAST_CUTOFF_MS) -> DataFrame:
+def metric_value_forecast(spark: SparkSession, data_dir: str, cutoff_ms: int = FORECAST_CUTOFF_MS,
+                          chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
     """Forecast every sample after ``cutoff_ms`` from earlier samples of its host and
     metric, with models fitted on the samples before it."""
     usable = (_metrics(spark, data_dir)
               .filter(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
               .select("seq", "host_id", "metric_id", "upload_time", "metric_value"))
     scored = forecast(usable, ["host_id", "metric_id"], "metric_id", ["upload_time", "seq"],
-                      "metric_value", F.col("upload_time") < cutoff_ms)
+                      "metric_value", F.col("upload_time") < cutoff_ms, chunking=chunking)
     return scored.filter(~F.col("is_train")).select("seq", "prediction")
 
 

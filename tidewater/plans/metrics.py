@@ -17,7 +17,9 @@ from tidewater.operators.enrich import latest_version, lookup_join
 from tidewater.operators.lateness import label_late_rows, watermark_trace, with_prior_max
 from tidewater.operators.alerts import jump_alerts
 from tidewater.operators.partitioning import key_by
-from tidewater.operators.sequence import Chunking, DEFAULT_CHUNKING, Measure, add_chunk, lookback, running
+from tidewater.operators.sequence import (
+    DEFAULT_CHUNKING, Chunking, Measure, add_chunk, lookback, materialize, running,
+)
 from tidewater.sources.tables import read_table
 
 
@@ -124,8 +126,8 @@ def count_window_avg(spark: SparkSession, data_dir: str, size: int = 20, slide:
     m = (_metrics(spark, data_dir).filter(F.col("metric_value").isNotNull())
          .select("seq", "host_id", "metric_value"))
     chunked, n_chunks = add_chunk(m, "seq", chunking)
-    numbered = running(chunked, ["host_id"], ["seq"], {"n": Measure("count", F.lit(1))},
-                       n_chunks=n_chunks)
+    numbered = materialize(running(chunked, ["host_id"], ["seq"], {"n": Measure("count", F.lit(1))},
+                                   n_chunks=n_chunks), n_chunks)
     framed = lookback(numbered, ["host_id"], ["seq"], size - 1,
                       lambda w: {"avg_value": F.avg("metric_value").over(w.rowsBetween(-(size - 1), 0))},
                       n_chunks=n_chunks)
@@ -145,9 +147,14 @@ def temp_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
 
 def host_silence_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 300_000,
                       chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
-    """Per host, quiet periods longer than ``min_gap_ms`` between consecutive samples."""
-    times = _metrics(spark, data_dir).select("host_id", "upload_time").distinct()
-    with_prev = lookback(times, ["host_id"], ["upload_time"], 1,
+    """Per host, quiet periods longer than ``min_gap_ms`` between consecutive samples.
+
+    Rows are taken in (time, seq) order; repeated times give gaps of zero, so
+    the gaps that pass the threshold are those between consecutive distinct
+    times, each found once.
+    """
+    times = _metrics(spark, data_dir).select("host_id", "upload_time", "seq")
+    with_prev = lookback(times, ["host_id"], ["upload_time", "seq"], 1,
                          lambda w: {"gap_start": F.lag("upload_time").over(w)}, chunking=chunking)
     return (with_prev.select("host_id", "gap_start", F.col("upload_time").alias("gap_end"),
                              (F.col("upload_time") - F.col("gap_start")).alias("gap_ms"))
