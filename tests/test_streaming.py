@@ -203,3 +203,11 @@ def test_rising_alert_stream_equals_batch_when_nothing_is_late(spark, sf001):
     _with_closing_row(spark, root, "sensor_readings", (-1, "~closing", 9_000_000_000, 0.0))
     got, _ = _run(spark, jobs.rising_temp_alert(read_table_stream(spark, root, "sensor_readings", 1)))
     _same(got.filter("id <> '~closing'"), sensors.rising_temp_alert(spark, sf001))
+
+
+def test_topic_rollup_stream_ends_equal_to_batch(spark, sf001):
+    root = split_table(sf001, "metric_messages", "broker_time", 3)
+    got = _run_update(spark, jobs.metric_topic_to_rollup(read_table_stream(spark, root, "metric_messages", 1)),
+                      ["host_id", "metric_id", "minute_start"])
+    _same(got.select("host_id", "metric_id", "minute_start", "cnt", "avg_value", "max_value"),
+          topic.metric_topic_to_rollup(spark, sf001))

@@ -49,20 +49,22 @@ class Chunking:
 DEFAULT_CHUNKING = Chunking()
 
 
-def add_chunk(df: DataFrame, order_col: str,
-              chunking: Chunking = DEFAULT_CHUNKING) -> tuple[DataFrame, int]:
+def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKING,
+              min_chunks: int = 1) -> tuple[DataFrame, int]:
     """Add ``_chunk``: equal-width ranges of ``order_col`` sized from the row count.
 
     Returns the frame and the number of chunks. One small aggregate (min, max and
     count of a single column) sizes the ranges. Rows with a null order value go
-    to chunk -1, which sorts first.
+    to chunk -1, which sorts first. ``min_chunks`` spreads even small inputs over
+    that many chunks (used when there is no key to spread the work).
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None or n <= chunking.rows_per_chunk:
+    n_chunks = max(min_chunks, math.ceil(n / chunking.rows_per_chunk)) if lo is not None else 1
+    n_chunks = max(1, min(chunking.max_chunks, n_chunks, n))
+    if n_chunks == 1:
         return df.withColumn(CHUNK, F.lit(0)), 1
-    n_chunks = max(1, min(chunking.max_chunks, math.ceil(n / chunking.rows_per_chunk)))
     width = (int(hi) - int(lo)) // n_chunks + 1
     if isinstance(df.schema[order_col].dataType, IntegralType):
         chunk = F.expr(f"(`{order_col}` - {int(lo)}) div {width}").cast("int")
@@ -84,13 +86,15 @@ def materialize(df: DataFrame, n_chunks: int) -> DataFrame:
 
 
 def _prepare(df: DataFrame, order: Sequence[str | Column], chunking: Chunking,
-             n_chunks: int | None) -> tuple[DataFrame, int, bool]:
+             n_chunks: int | None, keys: Sequence[str] = ()) -> tuple[DataFrame, int, bool]:
     """Returns (chunked frame, chunk count, whether this call added the column)."""
     if CHUNK in df.columns:
         return df, (n_chunks or 2), False
     if not isinstance(order[0], str):
         raise ValueError("the first order column must be given by name")
-    out, count = add_chunk(df, order[0], chunking)
+    # Without a key, the chunks are the only unit of parallelism.
+    min_chunks = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
+    out, count = add_chunk(df, order[0], chunking, min_chunks)
     return out, count, True
 
 
@@ -152,7 +156,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     order_c = _order_cols(order)
     keys = list(keys)
-    df, count, added = _prepare(df, order, chunking, n_chunks)
+    df, count, added = _prepare(df, order, chunking, n_chunks, keys)
     cols = [c for c in df.columns if not (added and c == CHUNK)]
     if count == 1:
         w = Window.partitionBy(*keys).orderBy(*order_c)
@@ -214,7 +218,7 @@ def lookback(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     order_c = _order_cols(order)
     keys = list(keys)
-    df, count, added = _prepare(df, order, chunking, n_chunks)
+    df, count, added = _prepare(df, order, chunking, n_chunks, keys)
     cols = [c for c in df.columns if not (added and c == CHUNK)]
     if count == 1:
         w = Window.partitionBy(*keys).orderBy(*order_c)

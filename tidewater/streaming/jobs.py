@@ -148,6 +148,22 @@ def metric_dedup(records: DataFrame) -> DataFrame:
             .select("f.partition_no", "f.msg_offset", "payload", "copies"))
 
 
+def metric_topic_to_rollup(records: DataFrame) -> DataFrame:
+    """Minute rollup per host and metric from the topic: object payloads only,
+    re-sent copies dropped (streaming dedup on the payload text keeps every
+    payload seen in state), invalid rows left out. Run in update mode;
+    ``runner.read_latest`` on (host_id, metric_id, minute_start) gives the table."""
+    from tidewater.functions.time import MINUTE_MS, floor_to
+    objects = records.select("payload").filter(metric_topic.is_json_object(F.col("payload")))
+    parsed = metric_topic.with_parsed(objects.dropDuplicates(["payload"]), metric_topic.METRIC_FIELDS)
+    valid = parsed.filter(F.col("host_id").isNotNull() & F.col("metric_id").isNotNull()
+                          & F.col("upload_time").isNotNull() & F.col("metric_value").isNotNull()
+                          & ~F.isnan("metric_value"))
+    return valid.groupBy("host_id", "metric_id", floor_to("upload_time", MINUTE_MS).alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.avg("metric_value").alias("avg_value"),
+        F.max("metric_value").alias("max_value"))
+
+
 # --- windows and SQL on streams ------------------------------------------------------
 
 def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "300 milliseconds"
