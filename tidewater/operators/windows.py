@@ -70,11 +70,6 @@ def keep_last_rows(df: DataFrame, keys: Sequence[str], epoch_ms_col: str, size_m
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
 
 
-def sum_nan_aware(c) -> Column:
-    """SQL sum: nulls skipped, null when all are null, NaN when any value is NaN."""
-    return F.sum(_col(c))
-
-
 def valid_value(c) -> Column:
     """The value where it is neither null nor NaN, else null."""
     c = _col(c)
