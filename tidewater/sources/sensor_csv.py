@@ -72,22 +72,24 @@ def quarantined(parsed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_n
     return parsed.filter(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
 
 
-def read_sensor_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read gateway CSV files as text, one row per line, with the file name and
-    1-based line number.
+def read_sensor_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read gateway CSV files under ``root`` as text, one row per line, with the
+    file's path relative to ``root`` and the 1-based line number.
 
     Each file is read whole by one task (``wholetext``) so that line numbers are
-    exact; gateway files are small (about a thousand lines).
+    exact; gateway files are small (about a thousand lines), and there are many.
     """
-    raw = (spark.read.option("wholetext", "true").text(path)
-           .select(F.input_file_name().alias("file_name"), F.col("value")))
-    return _number_lines(raw)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+           .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    return number_lines(raw, root)
 
 
-def _number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Split whole-file text rows (``path``, ``value``) into numbered lines."""
+    prefix = root.rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("path"), "^.*?" + "\\Q" + prefix.split("://")[-1] + "\\E", "")
     lines = F.split(F.col("value"), "\n", -1)
     # A file ending in a newline has no line after it.
-    lines = F.when(F.col("value").endswith("\n"),
-                   F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return raw.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
+    lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    return raw.select(relative.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

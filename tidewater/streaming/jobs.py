@@ -15,7 +15,7 @@ from tidewater.operators import routing
 from tidewater.operators.windows import tumbling, with_watermark
 from tidewater.session import enable_stateful_streaming
 from tidewater.sources import metric_topic
-from tidewater.sources.sensor_csv import good_readings, parse_lines, quarantined
+from tidewater.sources.sensor_csv import good_readings, number_lines, parse_lines, quarantined
 from tidewater.streaming import processors as p
 from tidewater.streaming.runner import batch_folder_sink, foreach_batch
 
@@ -208,16 +208,7 @@ def read_gateway_files_stream(spark: SparkSession, root: str, max_files_per_trig
            .option("maxFilesPerTrigger", max_files_per_trigger)
            .option("recursiveFileLookup", "true").load(root)
            .select(F.col("_metadata.file_path").alias("path"), "value"))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _literal(prefix.split("://")[-1]), "")
-    lines = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return raw.select(rel.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def _literal(text: str) -> str:
-    return "\\Q" + text + "\\E"
+    return number_lines(raw, root)
 
 
 def ingest_sensor_files(spark: SparkSession, root: str, out: str, checkpoint: str,
