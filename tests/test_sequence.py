@@ -85,3 +85,12 @@ def test_prechunked_running_then_lookback(spark):
     exp = df.select("*", F.row_number().over(w).alias("n"))
     exp = exp.select("*", F.lag("n", 2).over(w).alias("p"))
     assert _collect(got, ["n", "p"]) == _collect(exp, ["n", "p"])
+
+
+def test_chunks_split_a_burst_evenly(spark):
+    # Nine in ten rows fall in a narrow range of the order column.
+    rows = [(i,) for i in range(9000)] + [(10_000_000 + i * 100_000,) for i in range(1000)]
+    df = spark.createDataFrame(rows, "seq long")
+    chunked, n = add_chunk(df, "seq", Chunking(rows_per_chunk=500, max_chunks=64))
+    sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
+    assert n == 20 and sum(sizes) == 10_000 and max(sizes) <= 2 * 500

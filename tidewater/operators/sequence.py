@@ -27,9 +27,9 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 CHUNK = "_chunk"
 
@@ -38,9 +38,9 @@ CHUNK = "_chunk"
 class Chunking:
     """How finely the order range is cut.
 
-    ``rows_per_chunk`` bounds the rows a single window task sees when keys are
-    evenly spread over the order range; ``max_chunks`` bounds the per-key table
-    of chunk totals.
+    ``rows_per_chunk`` bounds the rows of one chunk (all keys together), so no
+    window task sees more of a hot key than that; ``max_chunks`` bounds the
+    per-key table of chunk totals.
     """
     rows_per_chunk: int = 1 << 20
     max_chunks: int = 1 << 17
@@ -51,26 +51,31 @@ DEFAULT_CHUNKING = Chunking()
 
 def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKING,
               min_chunks: int = 1) -> tuple[DataFrame, int]:
-    """Add ``_chunk``: equal-width ranges of ``order_col`` sized from the row count.
-
-    Returns the frame and the number of chunks. One small aggregate (min, max and
-    count of a single column) sizes the ranges. Rows with a null order value go
-    to chunk -1, which sorts first. ``min_chunks`` spreads even small inputs over
-    that many chunks (used when there is no key to spread the work).
+    """Add ``_chunk``: ranges of ``order_col`` holding about equally many rows.
+
+    Returns the frame and the number of chunks. A row count sizes the number of
+    chunks; approximate quantiles of the order column (a mergeable sketch, one
+    pass) give the boundaries, so a burst of rows in a narrow range is split as
+    finely as any other; each row's chunk is found by binary search. Rows with a
+    null order value go to chunk -1, which sorts first. ``min_chunks`` spreads
+    even small inputs over that many chunks (used when there is no key to spread
+    the work).
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    n_chunks = max(min_chunks, math.ceil(n / chunking.rows_per_chunk)) if lo is not None else 1
-    n_chunks = max(1, min(chunking.max_chunks, n_chunks, n))
+    n = df.count()
+    n_chunks = max(1, min(chunking.max_chunks, max(min_chunks, math.ceil(n / chunking.rows_per_chunk)), n))
     if n_chunks == 1:
         return df.withColumn(CHUNK, F.lit(0)), 1
-    width = (int(hi) - int(lo)) // n_chunks + 1
-    if isinstance(df.schema[order_col].dataType, IntegralType):
-        chunk = F.expr(f"(`{order_col}` - {int(lo)}) div {width}").cast("int")
-    else:
-        chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
-    return df.withColumn(CHUNK, F.coalesce(chunk, F.lit(-1))), n_chunks
+    probs = [i / n_chunks for i in range(1, n_chunks)]
+    bounds = df.agg(F.percentile_approx(F.col(order_col), probs, max(1_000, 20 * n_chunks))).first()[0]
+    splits = sorted({float(b) for b in (bounds or [])})
+    if not splits:
+        return df.withColumn(CHUNK, F.lit(0)), 1
+    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value",
+                            outputCol="_bucket", handleInvalid="keep")
+    staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    chunked = bucketizer.transform(staged).withColumn(
+        CHUNK, F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int")))
+    return chunked.drop("_order_value", "_bucket"), len(splits) + 1
 
 
 def materialize(df: DataFrame, n_chunks: int) -> DataFrame:
