@@ -211,3 +211,19 @@ def test_topic_rollup_stream_ends_equal_to_batch(spark, sf001):
                       ["host_id", "metric_id", "minute_start"])
     _same(got.select("host_id", "metric_id", "minute_start", "cnt", "avg_value", "max_value"),
           topic.metric_topic_to_rollup(spark, sf001))
+
+
+def test_traced_stream_gives_batch_lateness_whatever_the_cuts(spark, sf001):
+    from pyspark.sql import functions as F
+    for n_files in (2, 5):
+        root = split_table(sf001, "host_metrics", "seq", n_files)
+        out, ckpt = tempfile.mkdtemp(prefix="tidewater-trace-"), tempfile.mkdtemp(prefix="tidewater-ck-")
+        jobs.trace_arrivals(read_table_stream(spark, root, "host_metrics", 1), out, ckpt)
+        traced = spark.read.parquet(f"{out}/rows").drop("batch_id")
+        _same(metrics.allowed_lateness_from_trace(traced), metrics.allowed_lateness(spark, sf001))
+        late = metrics.late_rows_from_trace(traced).filter("is_late").select(
+            "seq", "host_id", "upload_time", "window_start")
+        _same(late, metrics.late_rows_side(spark, sf001))
+        trace = traced.select("seq", F.timestamp_millis("upload_time").alias("event_time"),
+                              F.coalesce(F.col("upload_time") <= F.col("prior_max") - 50, F.lit(False)).alias("is_late"))
+        _same(trace, metrics.metric_watermark_trace(spark, sf001).drop("watermark"))

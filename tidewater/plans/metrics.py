@@ -182,6 +182,23 @@ def late_arrival_report(spark: SparkSession, data_dir: str, delay_ms: int = 50,
                  F.max(F.when(late, F.col("prior_max") - F.col("upload_time"))).alias("max_lateness")))
 
 
+def late_rows_from_trace(traced: DataFrame, size_ms: int = 15_000, lateness_ms: int = 60_000,
+                         delay_ms: int = 50) -> DataFrame:
+    """Label rows that carry ``prior_max`` (see ``streaming.jobs.trace_arrivals``)."""
+    start = F.col("upload_time") - F.pmod(F.col("upload_time"), F.lit(size_ms))
+    return (traced.withColumn("window_start", start)
+            .withColumn("is_late", F.coalesce(
+                F.col("window_start") + size_ms + lateness_ms <= F.col("prior_max") - delay_ms,
+                F.lit(False))))
+
+
+def allowed_lateness_from_trace(traced: DataFrame) -> DataFrame:
+    """Final fifteen-second sums per host from traced rows, late rows left out."""
+    kept = late_rows_from_trace(traced).filter(~F.col("is_late"))
+    return kept.groupBy("host_id", "window_start").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("metric_value").alias("sum_value"))
+
+
 def _labelled(spark, data_dir, chunking):
     m = _metrics(spark, data_dir).select("seq", "host_id", "upload_time", "metric_value")
     return label_late_rows(m, size_ms=15_000, lateness_ms=60_000, delay_ms=50, chunking=chunking)

@@ -17,7 +17,7 @@ from tidewater.session import enable_stateful_streaming
 from tidewater.sources import metric_topic
 from tidewater.sources.sensor_csv import good_readings, number_lines, parse_lines, quarantined
 from tidewater.streaming import processors as p
-from tidewater.streaming.runner import batch_folder_sink, foreach_batch
+from tidewater.streaming.runner import batch_folder_sink, foreach_batch, path_exists
 
 
 def _stateful(df: DataFrame) -> None:
@@ -230,6 +230,42 @@ def ingest_sensor_files(spark: SparkSession, root: str, out: str, checkpoint: st
     foreach_batch(lines, commit, checkpoint)
 
 
+def trace_arrivals(metrics: DataFrame, out: str, checkpoint: str, time_col: str = "upload_time",
+                   order_col: str = "seq") -> None:
+    """Attach to every arriving row ``prior_max``, the largest ``time_col`` among
+    all rows before it in ``order_col`` order, and append the rows to
+    ``out/rows``.
+
+    Earlier micro-batches are summarised by their maxima (``out/maxima``, one
+    row per batch); rows earlier in the same batch by a prefix maximum. With
+    batches arriving in order, the result equals the batch computation whatever
+    the cuts. Late-row labels, allowed-lateness sums and watermark traces are
+    then plain queries over ``out/rows`` (see ``plans.metrics``).
+    """
+    from tidewater.operators.lateness import with_prior_max
+
+    spark = metrics.sparkSession
+    rows_sink = batch_folder_sink(f"{out}/rows")
+    maxima_sink = batch_folder_sink(f"{out}/maxima")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if path_exists(spark, f"{out}/maxima"):
+            earlier = (spark.read.parquet(f"{out}/maxima").filter(F.col("batch_id") < batch_id)
+                       .agg(F.max("batch_max")).first()[0])
+        batch = batch.persist()
+        try:
+            traced = with_prior_max(batch, time_col, order_col)
+            traced = traced.withColumn("prior_max", F.greatest(F.col("prior_max"),
+                                                               F.lit(earlier).cast("long")))
+            rows_sink(traced, batch_id)
+            maxima_sink(batch.agg(F.max(time_col).alias("batch_max")), batch_id)
+        finally:
+            batch.unpersist()
+
+    foreach_batch(metrics, commit, checkpoint)
+
+
 def ingest_metric_topic(records: DataFrame, out: str, checkpoint: str) -> None:
     """Topic records to ``out/raw`` (unchanged), ``out/metrics`` (typed) and
     ``out/quarantine`` (not JSON objects), each micro-batch committed once."""

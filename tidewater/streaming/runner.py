@@ -44,6 +44,13 @@ def write_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
     run_until_caught_up(writer.start(path), timeout_s)
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
