@@ -136,3 +136,24 @@ def test_relayed_messages_have_the_seven_fields(spark, sf001):
         assert set(msg) == keys
         r = rows[line]
         assert all(msg[k] == r[k] or (isinstance(r[k], float) and abs(msg[k] - r[k]) < 1e-9) for k in keys)
+
+
+def test_jdbc_stream_append_survives_restart_and_replay(spark, sf001):
+    from tests.streams import split_table
+    from tidewater.sources.metric_topic import parse_table_rows
+    from tidewater.sources.tables import read_table_stream
+    from tidewater.streaming.runner import foreach_batch
+    url, props = _derby()
+    ddl = ("CREATE TABLE t_metric (host_id BIGINT, endpoint_id BIGINT, metric_id BIGINT, "
+           "metric_value DOUBLE, collect_time BIGINT, agent CLOB, aggregate BOOLEAN)")
+    sink = jdbc.append_batches(url, "t_metric", props, create_ddl=ddl)
+    root = split_table(sf001, "metric_messages", "msg_offset", 4, last=2)
+    ckpt = tempfile.mkdtemp(prefix="tidewater-ck-")
+    rows = lambda: parse_table_rows(read_table_stream(spark, root, "metric_messages", 1), keep=())
+    foreach_batch(rows(), sink, ckpt)
+    split_table(sf001, "metric_messages", "msg_offset", 4, root=root, first=2)
+    foreach_batch(rows(), sink, ckpt)
+    # A replay of an already committed batch id changes nothing.
+    sink(topic.metric_db_append(spark, sf001).limit(5), 0)
+    got = spark.read.jdbc(url, "t_metric", properties=props)
+    _same(got.toDF(*topic.metric_db_append(spark, sf001).columns), topic.metric_db_append(spark, sf001))

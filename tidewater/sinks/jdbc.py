@@ -53,14 +53,81 @@ def upsert_batches(url: str, table: str, keys: Sequence[str], values: Sequence[s
     return write
 
 
-def execute(spark: SparkSession, url: str, properties: dict[str, str], statement: str,
-            ignore_exists: bool = False) -> None:
-    """Run one SQL statement on the database from the Spark driver."""
+def append_batches(url: str, table: str, properties: dict[str, str] | None = None,
+                   create_ddl: str | None = None):
+    """A ``foreachBatch`` function appending every micro-batch exactly once.
+
+    The batch is written to a staging table by the executors; then one database
+    transaction copies it into ``table`` and records the batch id in
+    ``<table>_batches``. A batch id already recorded (a replay after a restart)
+    is skipped, so rows are neither lost nor doubled.
+    """
+    props = properties or {}
+    staging, marker = f"{table}_stage", f"{table}_batches"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if create_ddl:
+            execute(spark, url, props, create_ddl, ignore_exists=True)
+        execute(spark, url, props, f"CREATE TABLE {marker} (batch_id BIGINT PRIMARY KEY)",
+                ignore_exists=True)
+        if query_scalar(spark, url, props, f"SELECT COUNT(*) FROM {marker} WHERE batch_id = {batch_id}"):
+            return
+        batch.write.mode("overwrite").jdbc(url, staging, properties=props)
+        cols = batch.columns
+        execute_all(spark, url, props, [
+            f"INSERT INTO {table} ({', '.join(cols)}) "
+            f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM {staging}",
+            f"INSERT INTO {marker} (batch_id) VALUES ({batch_id})"])
+
+    return write
+
+
+def _connect(spark: SparkSession, url: str, properties: dict[str, str]):
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in properties.items():
         props.setProperty(key, value)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
+def execute_all(spark: SparkSession, url: str, properties: dict[str, str], statements: Sequence[str]) -> None:
+    """Run several statements in one transaction, from the Spark driver."""
+    conn = _connect(spark, url, properties)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        try:
+            for statement in statements:
+                stmt.execute(statement)
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            stmt.close()
+    finally:
+        conn.close()
+
+
+def query_scalar(spark: SparkSession, url: str, properties: dict[str, str], sql: str):
+    """The first column of the first row of a query, from the Spark driver."""
+    conn = _connect(spark, url, properties)
+    try:
+        stmt = conn.createStatement()
+        try:
+            rs = stmt.executeQuery(sql)
+            return rs.getObject(1) if rs.next() else None
+        finally:
+            stmt.close()
+    finally:
+        conn.close()
+
+
+def execute(spark: SparkSession, url: str, properties: dict[str, str], statement: str,
+            ignore_exists: bool = False) -> None:
+    """Run one SQL statement on the database from the Spark driver."""
+    conn = _connect(spark, url, properties)
     try:
         stmt = conn.createStatement()
         try:
