@@ -75,3 +75,26 @@ def test_order_csv_with_bad_timestamp_fails(spark):
     rows = read_order_csv(spark, folder).orderBy("order1").collect()
     assert [(r["name"], str(r["date1"]), r["order1"]) for r in rows] == [
         ("1-URGENT", "1995-01-02 00:00:00", 7), ("2-HIGH PRIORITY", "1996-03-04 00:00:00", 8)]
+
+
+def test_partial_merges_across_many_small_batches(spark):
+    from tidewater.operators.text import approx_top_words, word_count
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        rnd = random.Random(5)
+        lines = [(" ".join(rnd.choice(["hello", "a", "b", "c", "d", "é", ""]) for _ in range(rnd.randint(0, 9))),)
+                 for _ in range(4000)]
+        df = spark.createDataFrame(lines, "line string").repartition(3)
+        exact = {r["word"]: r["cnt"] for r in word_count(df).collect()}
+        approx = {r["word"]: r["est_count"] for r in approx_top_words(df, k=5).collect()}
+        top = sorted(exact.items(), key=lambda kv: -kv[1])[:5]
+        assert approx == dict(top)
+        nums = spark.createDataFrame([(i % 13, float(i)) for i in range(5000)], "k long, v double").repartition(3)
+        got = {r["k"]: r["m"] for r in accumulate(nums, ["k"], MeanAccumulator("v"), "double", "m").collect()}
+        for k in range(13):
+            vals = [float(i) for i in range(5000) if i % 13 == k]
+            assert math.isclose(got[k], sum(vals) / len(vals), rel_tol=1e-12)
+    finally:
+        spark.conf.set(key, before)

@@ -46,18 +46,33 @@ def line_lengths(lines: DataFrame, line_col: str = "line", id_col: str = "line_i
 # --- approximate top words -----------------------------------------------------
 
 def _partition_summary(capacity: int):
-    """Exact counts within one partition, truncated to the ``capacity`` largest."""
+    """Exact counts within one partition, truncated to the ``capacity`` largest.
+
+    Counts are merged batch by batch, so memory holds the partition's distinct
+    words, not its tokens.
+    """
+
+    def merge(tables: list[pa.Table]) -> pa.Table:
+        out = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("cnt", "sum")])
+        return out.rename_columns(["word" if n == "word" else "cnt" for n in out.column_names])
 
     def summarise(batches):
-        parts = [b.column(0) for b in batches]
-        if not parts:
+        counted = None
+        pending: list[pa.Table] = []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            vc = pc.value_counts(batch.column(0))
+            pending.append(pa.table({"word": vc.field("values"), "cnt": vc.field("counts").cast(pa.int64())}))
+            if len(pending) >= 16:
+                counted = merge(([counted] if counted is not None else []) + pending)
+                pending = []
+        if pending:
+            counted = merge(([counted] if counted is not None else []) + pending)
+        if counted is None:
             return
-        counts = pc.value_counts(pa.chunked_array(parts, type=pa.string()))
-        freq = counts.field("counts")
-        keep = pc.array_sort_indices(freq, order="descending")[:capacity]
-        yield pa.RecordBatch.from_arrays(
-            [pc.take(counts.field("values"), keep), pc.take(freq, keep).cast(pa.int64())],
-            names=["word", "cnt"])
+        keep = pc.array_sort_indices(counted.column("cnt"), order="descending")[:capacity]
+        yield from counted.take(keep).select(["word", "cnt"]).to_batches()
 
     return summarise
 

@@ -170,9 +170,17 @@ def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type
     state_names = list(sample_state)
 
     def fold(batches):
-        parts = [acc.add(pa.Table.from_batches([b]), keys) for b in batches if b.num_rows]
+        merged = None
+        parts: list[pa.Table] = []
+        for b in batches:
+            if b.num_rows:
+                parts.append(acc.add(pa.Table.from_batches([b]), keys))
+            if len(parts) >= 16:
+                merged = acc.merge(pa.concat_tables(([merged] if merged is not None else []) + parts), keys)
+                parts = []
         if parts:
-            merged = acc.merge(pa.concat_tables(parts), keys)
+            merged = acc.merge(pa.concat_tables(([merged] if merged is not None else []) + parts), keys)
+        if merged is not None:
             yield from merged.select([*keys, *state_names]).to_batches()
 
     state_ddl = ", ".join(f"`{n}` {_ddl_of(v)}" for n, v in sample_state.items())
