@@ -184,9 +184,15 @@ def _with_closing_row(spark, root, name, row):
     import os
     import time
 
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
     from tidewater.sources.tables import TABLE_SCHEMAS
+    types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+    fields = [f.strip().split(" ") for f in TABLE_SCHEMAS[name].split(",")]
+    table = pa.table({n: pa.array([v], types[t]) for (n, t), v in zip(fields, row)})
     path = f"{root}/{name}.parquet/zz-closing.parquet"
-    spark.createDataFrame([row], TABLE_SCHEMAS[name]).toPandas().to_parquet(path, index=False)
+    pq.write_table(table, path)
     stamp = time.time()
     os.utime(path, (stamp, stamp))
 
@@ -227,3 +233,25 @@ def test_traced_stream_gives_batch_lateness_whatever_the_cuts(spark, sf001):
         trace = traced.select("seq", F.timestamp_millis("upload_time").alias("event_time"),
                               F.coalesce(F.col("upload_time") <= F.col("prior_max") - 50, F.lit(False)).alias("is_late"))
         _same(trace, metrics.metric_watermark_trace(spark, sf001).drop("watermark"))
+
+
+def test_window_aggregates_stream_equal_batch_when_nothing_is_late(spark, sf001):
+    from pyspark.sql import functions as F
+    from tidewater.operators.windows import first_row_fields
+    root = split_table(sf001, "host_metrics", "upload_time, seq", 3)
+    _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
+    stream = lambda: read_table_stream(spark, root, "host_metrics", 1)
+    got, _ = _run(spark, jobs.windowed(stream(), 10_000, {"cnt": F.count(F.lit(1))}))
+    _same(got.filter("host_id <> -1"), metrics.tumble_count(spark, sf001))
+    rest = ["endpoint_id", "metric_id", "collect_time", "agent", "aggregate", "upload_time", "metric_value_str"]
+    got, _ = _run(spark, jobs.windowed(stream(), 15_000, {"metric_value": F.sum("metric_value"),
+                                                           "first": first_row_fields(rest)}))
+    got = got.filter("host_id <> -1").select("host_id", "window_start", "metric_value",
+                                             *[F.col(f"first.{c}").alias(c) for c in rest])
+    _same(got, metrics.tumble_sum_first(spark, sf001))
+
+
+def test_running_max_stream_equals_batch(spark, sf001):
+    root = split_table(sf001, "sensor_readings", "seq", 3)
+    got, _ = _run(spark, jobs.sensor_running_max(read_table_stream(spark, root, "sensor_readings", 1)))
+    _same(got, sensors.sensor_running_max(spark, sf001))

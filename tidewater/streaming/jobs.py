@@ -62,6 +62,15 @@ def sensor_running_reduce(readings: DataFrame) -> DataFrame:
                          "seq long, id string, timestamp long, temperature double")
 
 
+def sensor_running_max(readings: DataFrame) -> DataFrame:
+    _stateful(readings)
+    rows = readings.filter(F.col("temperature").isNotNull())
+    return p.fold_stream(rows.select("seq", "id", "timestamp", "temperature"), ["id"], ["seq"],
+                         "first_ts long, seen boolean, temp double", (None, None, None),
+                         p.running_max_first_step(),
+                         "seq long, id string, timestamp long, temperature double")
+
+
 def count_window_avg(metrics: DataFrame, size: int = 20, slide: int = 3) -> DataFrame:
     _stateful(metrics)
     rows = metrics.filter(F.col("metric_value").isNotNull()).select("seq", "host_id", "metric_value")
@@ -175,6 +184,15 @@ def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "
     return out.select("host_id", "window_start", "window_end", "cnt", "sum_value")
 
 
+def windowed(metrics: DataFrame, size_ms: int, aggs: dict, keys=("host_id",),
+             delay: str = "300 milliseconds") -> DataFrame:
+    """Any tumbling-window aggregate per key, appended once the watermark closes
+    the window (for example counts, sums with the first row's fields, or
+    sum/min/max/count for integer statistics)."""
+    timed = with_watermark(metrics, "upload_time", delay)
+    return tumbling(timed, list(keys), "upload_time", size_ms, aggs)
+
+
 def window_early_results(metrics: DataFrame, size_ms: int = 15_000, delay: str = "50 milliseconds"
                          ) -> DataFrame:
     """Window sums for update-mode output: each trigger re-emits the windows that

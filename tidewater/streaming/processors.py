@@ -113,6 +113,16 @@ def running_max_step() -> Step:
     return step
 
 
+def running_max_first_step() -> Step:
+    """Running max temperature; the timestamp stays that of the key's first row."""
+    def step(acc, key, row):
+        first_ts = row["timestamp"] if acc[1] is None else acc[0]
+        temp = _nan_max(acc[2], row["temperature"])
+        return (first_ts, True, temp), [{"seq": row["seq"], "id": key[0], "timestamp": first_ts,
+                                         "temperature": temp}]
+    return step
+
+
 def count_window_step(size: int, slide: int) -> Step:
     """Every ``slide``-th row, the mean of the last up to ``size`` values."""
     def step(acc, key, row):
