@@ -35,3 +35,7 @@ SIX_READINGS = [
     (5, "sensor_1", 1547718234, 36.8),
     (6, "sensor_10", 1547718534, 40.1),
 ]
+
+
+# Six sample text lines, each "hello" and a second word.
+HELLO_LINES = ["hello world", "hello flink", "hello spark", "hello scala", "hello redis", "hello kafka"]

@@ -95,3 +95,42 @@ def test_rising_alert_cases(spark):
     assert _alerts(spark, rows) == [19, 35]
     assert _alerts(spark, [(0, 5.0), (10, 4.0)]) == []
     assert _alerts(spark, [(100, 1.0)]) == [110]
+
+
+def test_word_counts_of_the_sample_lines(spark):
+    from tests.tables import HELLO_LINES
+    from tidewater.plans import text
+    d = write_tables(spark, {"text_lines": [(i + 1, "hello.txt", line) for i, line in enumerate(HELLO_LINES)]})
+    counts = {r["word"]: r["cnt"] for r in text.batch_word_count(spark, d).collect()}
+    assert counts == {"hello": 6, "world": 1, "flink": 1, "spark": 1, "scala": 1, "redis": 1, "kafka": 1}
+    running = text.streaming_word_count(spark, d).orderBy("line_id", "pos").collect()
+    assert len(running) == 12
+    assert [r["cnt"] for r in running if r["word"] == "hello"] == [1, 2, 3, 4, 5, 6]
+
+
+def test_sample_lines_as_csv(spark, six):
+    from tidewater.plans import ingest
+    lines = [(f"readings/2019-01-17/batch-0.csv", i + 1, f"{sid},{ts},{t}")
+             for i, (_, sid, ts, t) in enumerate(SIX_READINGS)]
+    d = write_tables(spark, {"sensor_lines": lines})
+    assert [len(r["line"]) for r in sorted(ingest.prefix_filter(spark, d, "").collect(), key=lambda r: r["line_no"])] == [
+        24, 24, 23, 25, 24, 25]
+    assert ingest.comma_field_split(spark, d).count() == 18
+    assert sorted(r["line_no"] for r in ingest.prefix_filter(spark, d).collect()) == [1, 4, 5, 6]
+    readings = ingest.sensor_csv_ingest(spark, d).orderBy("line_no").collect()
+    assert [(r["id"], r["timestamp"], r["temperature"]) for r in readings] == [(s, ts, t) for _, s, ts, t in SIX_READINGS]
+
+
+def test_sensor6_selection(spark, six):
+    assert [(r["id"], r["temp"]) for r in sensors.sensor6_csv_sink(spark, six).collect()] == [("sensor_6", 15.7)]
+
+
+def test_routing_boundaries(spark):
+    rows = [(1, "s", 1, 30.0), (2, "s", 2, float("nan")), (3, "s", 3, None), (4, "s", 4, 30.01), (5, "s", 5, 29.99)]
+    d = write_tables(spark, {"sensor_readings": rows})
+    assert _by_seq(sensors.high_low_split(spark, d), "seq", "route") == [
+        (1, "low"), (2, "low"), (4, "high"), (5, "low")]
+    assert _by_seq(sensors.low_temp_side_output(spark, d), "seq", "output") == [
+        (1, "main"), (2, "main"), (4, "main"), (5, "low-temp")]
+    assert _by_seq(sensors.warning_connect(spark, d), "seq", "status") == [
+        (1, "normal"), (2, "normal"), (4, "high temp warning"), (5, "normal")]
