@@ -255,3 +255,69 @@ def test_running_max_stream_equals_batch(spark, sf001):
     root = split_table(sf001, "sensor_readings", "seq", 3)
     got, _ = _run(spark, jobs.sensor_running_max(read_table_stream(spark, root, "sensor_readings", 1)))
     _same(got, sensors.sensor_running_max(spark, sf001))
+
+
+def _two_runs(spark, sf001, name, order, make_stream_job, closing=None):
+    """Run a stream over the first half of the files, stop, add the rest, resume."""
+    root = split_table(sf001, name, order, 4, last=2)
+    tmp = tempfile.mkdtemp(prefix="tidewater-restart-")
+    _run(spark, make_stream_job(read_table_stream(spark, root, name, 1)), tmp)
+    split_table(sf001, name, order, 4, root=root, first=2)
+    if closing is not None:
+        _with_closing_row(spark, root, name, closing)
+    got, _ = _run(spark, make_stream_job(read_table_stream(spark, root, name, 1)), tmp)
+    return got
+
+
+def test_keyed_state_survives_restart(spark, sf001):
+    _same(_two_runs(spark, sf001, "host_metrics", "seq", jobs.host_running_count),
+          metrics.host_running_count(spark, sf001))
+    _same(_two_runs(spark, sf001, "host_metrics", "seq", jobs.temp_jump_alert),
+          metrics.temp_jump_alert(spark, sf001))
+
+
+def test_rising_alert_timers_and_buffer_survive_restart(spark, sf001):
+    got = _two_runs(spark, sf001, "sensor_readings", "timestamp, seq", jobs.rising_temp_alert,
+                    closing=(-1, "~closing", 9_000_000_000, 0.0))
+    _same(got.filter("id <> '~closing'"), sensors.rising_temp_alert(spark, sf001))
+
+
+def test_topic_ingest_resumes_without_loss_or_doubles(spark, sf001):
+    root = split_table(sf001, "metric_messages", "broker_time", 4, last=2)
+    out, ckpt = tempfile.mkdtemp(prefix="tidewater-topic-"), tempfile.mkdtemp(prefix="tidewater-ck-")
+    jobs.ingest_metric_topic(read_table_stream(spark, root, "metric_messages", 1), out, ckpt)
+    split_table(sf001, "metric_messages", "broker_time", 4, root=root, first=2)
+    jobs.ingest_metric_topic(read_table_stream(spark, root, "metric_messages", 1), out, ckpt)
+    _same(spark.read.parquet(f"{out}/raw").drop("batch_id"), topic.topic_raw_landing(spark, sf001))
+    _same(spark.read.parquet(f"{out}/metrics").drop("batch_id"), topic.metric_json_ingest(spark, sf001))
+
+
+def test_streaming_upsert_ends_with_the_latest_temperatures(spark, sf001):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from tidewater.sinks import jdbc
+    from tidewater.streaming.runner import foreach_batch
+    url = f"jdbc:derby:memory:tw{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.execute(spark, url, props, "CREATE TABLE sensor_temp (id VARCHAR(512) PRIMARY KEY, temp DOUBLE)")
+    root = split_table(sf001, "sensor_readings", "seq", 3)
+    # Derby cannot store NaN and pads trailing spaces, so those readings stay out of this check.
+    keep = lambda df: df.filter(F.col("temperature").isNotNull() & ~F.isnan("temperature")
+                                & ~F.col("id").endswith(" ")).select("seq", "id", F.col("temperature").alias("temp"))
+    sink = jdbc.upsert_batches(url, "sensor_temp", ["id"], ["temp"], "seq",
+                               {**props, "createTableColumnTypes": "id VARCHAR(512)"})
+    foreach_batch(keep(read_table_stream(spark, root, "sensor_readings", 1)), sink,
+                  tempfile.mkdtemp(prefix="tidewater-ck-"))
+    expected = keep(spark.read.parquet(f"{sf001}/sensor_readings.parquet")).groupBy("id").agg(
+        F.max_by("temp", "seq").alias("temp"))
+    _same(spark.read.jdbc(url, "sensor_temp", properties=props).toDF("id", "temp"), expected)
+
+
+def test_sensor6_csv_stream(spark, sf001):
+    from tidewater.sinks.files import read_csv_table
+    root = split_table(sf001, "sensor_readings", "seq", 2)
+    out, ckpt = tempfile.mkdtemp(prefix="tidewater-csv-") + "/t", tempfile.mkdtemp(prefix="tidewater-ck-")
+    jobs.sensor6_csv_stream(spark, read_table_stream(spark, root, "sensor_readings", 1), out, ckpt)
+    _same(read_csv_table(spark, out, sensors.SENSOR6_SINK_SCHEMA), sensors.sensor6_csv_sink(spark, sf001))

@@ -208,6 +208,19 @@ def metric_sql_projection(spark: SparkSession, metrics: DataFrame) -> DataFrame:
     return spark.sql("SELECT seq, host_id, endpoint_id, metric_id FROM Metric")
 
 
+def sensor6_csv_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> None:
+    """Select sensor_6 readings with SQL on the stream, check the declared sink
+    schema, and append them to a headerless CSV folder exactly once."""
+    from tidewater.plans.sensors import SENSOR6_SINK_SCHEMA, SENSOR6_SQL
+    from tidewater.sinks.files import check_schema
+    from tidewater.streaming.runner import write_files
+
+    readings.createOrReplaceTempView("sensor")
+    selected = spark.sql(SENSOR6_SQL)
+    check_schema(selected, SENSOR6_SINK_SCHEMA)
+    write_files(selected, out, checkpoint, fmt="csv", options={"header": "false"})
+
+
 def proctime_column(metrics: DataFrame) -> DataFrame:
     """Add the processing time (constant within a micro-batch)."""
     return metrics.withColumn("proctime", F.current_timestamp())
