@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 
 from tidewater.plans import analytics, metrics, sensors, text
 
@@ -15,7 +16,9 @@ def _q(sql):
     return duckdb.sql(sql).fetchall()
 
 
-def test_distinct_hosts_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_hosts_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     exact = dict(_q(f"""SELECT upload_time - upload_time % 3600000, count(DISTINCT host_id)
                         FROM read_parquet('{sf001}/host_metrics.parquet') GROUP BY 1"""))
     rows = analytics.approx_distinct_hosts(spark, sf001).collect()
@@ -24,7 +27,9 @@ def test_distinct_hosts_within_five_percent(spark, sf001):
         assert abs(r["hosts_est"] - exact[r["hour_start"]]) <= 0.05 * exact[r["hour_start"]]
 
 
-def test_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     values = {}
     for m, h, v in _q(f"""SELECT metric_id, upload_time - upload_time % 3600000, metric_value
                           FROM read_parquet('{sf001}/host_metrics.parquet')
@@ -44,7 +49,9 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert vs[0] <= v <= vs[-1]
 
 
-def test_top_words_error_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_words_error_bounds(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     counts = {r["word"]: r["cnt"] for r in text.batch_word_count(spark, sf001).collect()}
     total = sum(counts.values())
     c20 = sorted(counts.values(), reverse=True)[19]
@@ -55,7 +62,9 @@ def test_top_words_error_bounds(spark, sf001):
     assert all(w in got for w, c in counts.items() if c > c20 + 0.002 * total)
 
 
-def test_clusters_are_a_fixpoint(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clusters_are_a_fixpoint(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     profiles = {r["host_id"]: np.array(r["profile"]) for r in analytics.host_profiles(spark, sf001).collect()}
     rows = analytics.host_profile_clusters(spark, sf001).collect()
     assert sorted(r["host_id"] for r in rows) == sorted(profiles)
@@ -70,7 +79,9 @@ def test_clusters_are_a_fixpoint(spark, sf001):
         assert d[r["cluster"]] <= min(d.values()) + 1e-9
 
 
-def test_forecast_beats_latest_value(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_beats_latest_value(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     cutoff = analytics.FORECAST_CUTOFF_MS
     rows = _q(f"""SELECT seq, host_id, metric_id, upload_time, metric_value
                   FROM read_parquet('{sf001}/host_metrics.parquet')
