@@ -157,3 +157,12 @@ def test_jdbc_stream_append_survives_restart_and_replay(spark, sf001):
     sink(topic.metric_db_append(spark, sf001).limit(5), 0)
     got = spark.read.jdbc(url, "t_metric", properties=props)
     _same(got.toDF(*topic.metric_db_append(spark, sf001).columns), topic.metric_db_append(spark, sf001))
+
+
+def test_console_prints_labelled_record_text(spark, capsys):
+    from tests.tables import SIX_READINGS
+    from tidewater.functions.text import record_text
+    from tidewater.sinks.console import print_rows
+    df = spark.createDataFrame([r[1:] for r in SIX_READINGS[:1]], "id string, timestamp long, temperature double")
+    print_rows(df, record_text(), label="reduce")
+    assert "reduce> SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}" in capsys.readouterr().out
