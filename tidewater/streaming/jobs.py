@@ -28,21 +28,20 @@ def _stateful(df: DataFrame) -> None:
 
 def host_running_count(metrics: DataFrame) -> DataFrame:
     _stateful(metrics)
-    return p.fold_stream(metrics.select("seq", "host_id"), ["host_id"], ["seq"], "n long", (0,),
-                         p.running_count_step("host_id", ["seq"]),
-                         "seq long, host_id long, n long")
+    return p.count_stream(metrics.select("seq", "host_id"), ["host_id"], ["seq"],
+                          ["seq", "host_id", "n"], "seq long, host_id long, n long")
 
 
 def partition_running_count(records: DataFrame) -> DataFrame:
     _stateful(records)
-    return p.fold_stream(records.select("partition_no", "msg_offset"), ["partition_no"], ["msg_offset"],
-                         "n long", (0,), p.running_count_step("partition_no", ["msg_offset"]),
-                         "msg_offset long, partition_no int, n long")
+    return p.count_stream(records.select("partition_no", "msg_offset"), ["partition_no"], ["msg_offset"],
+                          ["partition_no", "msg_offset", "n"], "partition_no int, msg_offset long, n long")
 
 
 def streaming_word_count(lines: DataFrame) -> DataFrame:
     _stateful(lines)
     toks = lines.select("line_id", F.posexplode(java_split("line", " ")).alias("pos", "word"))
+    # Many small groups: the row-based fold has less per-group overhead here.
     return p.fold_stream(toks, ["word"], ["line_id", "pos"], "n long", (0,), p.word_count_step(),
                          "line_id long, pos int, word string, cnt long")
 

@@ -318,3 +318,42 @@ def rising_settle(acc, key, watermark_ms):
     if deadline is not None and deadline * 1000 <= watermark_ms:
         return (last, None), [{"id": key[0], "alert_time": deadline}], None
     return acc, [], (deadline * 1000 if deadline is not None else None)
+
+
+class RunningCountInPandas(StatefulProcessor):
+    """Number each key's rows 1, 2, 3 in ``order`` order, vectorised per micro-batch.
+
+    The key's rows of a batch arrive as pandas frames; they are sorted once and
+    numbered from the saved count, so no Python object is made per row.
+    """
+
+    def __init__(self, order: Sequence[str], out_cols: Sequence[str], count_col: str = "n"):
+        self.order = list(order)
+        self.out_cols = list(out_cols)
+        self.count_col = count_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key: Any, rows, timerValues: TimerValues):
+        import numpy as np
+        import pandas as pd
+
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(self.order, kind="mergesort")
+        start = int(self.count.get()[0]) if self.count.exists() else 0
+        pdf[self.count_col] = np.arange(start + 1, start + 1 + len(pdf), dtype="int64")
+        self.count.update((start + len(pdf),))
+        yield pdf[self.out_cols]
+
+    def close(self) -> None:
+        pass
+
+
+def count_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str], out_cols: Sequence[str],
+                 output_schema: str, count_col: str = "n") -> DataFrame:
+    """Running count per key on a stream, one output row per input row."""
+    return df.groupBy(*keys).transformWithStateInPandas(
+        RunningCountInPandas(order, out_cols, count_col), output_schema, "Append", "None")
