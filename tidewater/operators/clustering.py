@@ -48,8 +48,9 @@ def kmeans(points: DataFrame, id_col: str, vec: str, k: int, max_iter: int = 100
     Starts from farthest-first seeds, then alternates assignment (nearest
     centroid, ties to the smaller cluster) and centroid update (mean of members)
     until the centroids stop changing. An empty cluster is re-seeded with the
-    point farthest from its centroid. Returns ``id_col``, ``cluster`` and
-    ``distance`` to the cluster's centroid.
+    point farthest from its centroid. The loop ends when no centroid moves (up to
+    rounding of the means). Returns ``id_col``, ``cluster`` and ``distance`` to
+    the cluster's centroid.
     """
     dims = len(points.select(vec).first()[0])
     centroids = _farthest_first(points, id_col, vec, k)
@@ -61,7 +62,10 @@ def kmeans(points: DataFrame, id_col: str, vec: str, k: int, max_iter: int = 100
             far = assigned.agg(F.max_by(F.col(vec), F.struct("distance", -F.col(id_col)))).first()[0]
             means[j] = list(far)
         updated = [means[j] for j in range(k)]
-        if updated == centroids and not missing:
-            break
+        settled = not missing and all(
+            abs(a - b) <= 1e-12 * max(1.0, abs(b)) for new, old in zip(updated, centroids)
+            for a, b in zip(new, old))
         centroids = updated
+        if settled:
+            break
     return _assign(points, vec, centroids).select(id_col, "cluster", "distance")
