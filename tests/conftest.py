@@ -38,20 +38,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def rows_as_set(df, cols=None, digits=6):
-    """Rows as a multiset-friendly sorted list, doubles rounded for comparison."""
-    import math
-    out = []
-    for r in df.collect():
-        vals = []
-        for v in (r if cols is None else [r[c] for c in cols]):
-            if isinstance(v, float):
-                if math.isnan(v):
-                    v = "NaN"
-                else:
-                    v = round(v, digits)
-            vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=repr)
