@@ -5,8 +5,8 @@ For each row the candidates are built only from earlier rows of the same series
 mean of the last two and three values, and a damped linear trend. A model is
 fitted on the training period: per metric kind, the candidate with the lowest
 mean absolute error, where an alternative must beat the latest value by a
-margin. Rows with no history get the series' training mean, else the metric's,
-else the overall training mean.
+margin. Rows with no history are the first of their series, so the series has
+no training rows; they get the metric's training mean, else the overall one.
 """
 
 from __future__ import annotations
@@ -66,14 +66,12 @@ def forecast(rows: DataFrame, series: Sequence[str], kind_col: str, order: Seque
         best_err = F.when(better, F.col(f"e_{n}")).otherwise(best_err)
     choice = errors.select(kind_col, best.alias("model"))
     train_all = hist.filter(F.col("is_train"))
-    series_mean = train_all.groupBy(*series).agg(F.avg(value).alias("m_series"))
     kind_mean = train_all.groupBy(kind_col).agg(F.avg(value).alias("m_kind"))
     overall = train_all.agg(F.avg(value).alias("m_all"))
     out = lookup_join(hist, choice, kind_col, "left")
     out = lookup_join(out, kind_mean, kind_col, "left")
-    out = out.join(series_mean, list(series), "left")
     out = out.withColumn("m_all", F.lit(overall.first()["m_all"]).cast("double"))
     picked = F.coalesce(*[F.when(F.col("model") == n, F.col(f"c_{n}")) for n in CANDIDATES],
                         F.col("c_last"))
-    fallback = F.coalesce(F.col("m_series"), F.col("m_kind"), F.col("m_all"))
+    fallback = F.coalesce(F.col("m_kind"), F.col("m_all"))
     return out.withColumn("prediction", F.when(F.col("p1").isNotNull(), picked).otherwise(fallback))
