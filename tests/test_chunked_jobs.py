@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 from tidewater.operators.sequence import Chunking
 from tidewater.plans import metrics, sensors, text, topic
 
-SMALL = Chunking(rows_per_chunk=1500, max_chunks=512)
+SMALL = Chunking(rows_per_chunk=500, max_chunks=512)
 
 CASES = [
     (metrics.host_running_count, metrics.HOST_ROW_NUMBERS_SQL),
@@ -78,3 +78,11 @@ def test_rising_alert_long_interval(spark, sf001):
     got = sorted((r["id"], r["alert_time"]) for r in
                  sensors.rising_temp_alert(spark, sf001, interval_s=3600).collect())
     assert got == _brute_force_alerts(sf001, interval=3600)
+
+
+def test_small_chunks_cut_the_hot_keys(spark, sf001):
+    from tidewater.operators.sequence import add_chunk
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    chunked, n = add_chunk(readings, "seq", SMALL, keys=["id"])
+    cut = {r["id"] for r in chunked.filter("_chunk > 0").select("id").distinct().collect()}
+    assert n > 1 and "sensor_1" in cut

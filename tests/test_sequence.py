@@ -94,3 +94,24 @@ def test_chunks_split_a_burst_evenly(spark):
     chunked, n = add_chunk(df, "seq", Chunking(rows_per_chunk=500, max_chunks=64))
     sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
     assert n == 20 and sum(sizes) == 10_000 and max(sizes) <= 2 * 500
+
+
+def test_only_hot_keys_are_cut(spark):
+    rnd = random.Random(9)
+    rows = [(i, 0 if i % 2 == 0 else rnd.randint(1, 300), rnd.uniform(0, 9)) for i in range(2000)]
+    rows.append((5000, None, 1.0))  # a null key is a key like any other
+    df = spark.createDataFrame(rows, "seq long, k long, v double")
+    chunked, n = add_chunk(df, "seq", SMALL, keys=["k"])
+    per_key = {}
+    for r in chunked.select("k", "_chunk").distinct().collect():
+        per_key.setdefault(r["k"], set()).add(r["_chunk"])
+    assert n > 1 and len(per_key[0]) > 1
+    assert all(chunks == {0} for k, chunks in per_key.items() if k != 0)
+    got = running(df, ["k"], ["seq"], {"n": Measure("count", F.lit(1)), "s": Measure("sum", F.col("v"))},
+                  chunking=SMALL)
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    exp = df.select("*", F.count(F.lit(1)).over(w).alias("n"), F.sum("v").over(w).alias("s"))
+    assert _collect(got, ["n", "s"]) == _collect(exp, ["n", "s"])
+    framed = lookback(df, ["k"], ["seq"], 2, lambda w2: {"p": F.lag("v", 2).over(w2)}, chunking=SMALL)
+    exp2 = df.select("*", F.lag("v", 2).over(Window.partitionBy("k").orderBy("seq")).alias("p"))
+    assert _collect(framed, ["p"]) == _collect(exp2, ["p"])

@@ -101,7 +101,7 @@ def rising_alerts(df: DataFrame, key_col: str, time_col: str, value_col: str,
                       & ~F.isnan(F.col(value_col)))
             .select(F.col(key_col).alias("key"), F.col(time_col).alias("t"),
                     F.col(order_col).alias("seq"), F.col(value_col).alias("v")))
-    rows, n_chunks = add_chunk(rows, "t", chunking)
+    rows, n_chunks = add_chunk(rows, "t", chunking, keys=["key"])
     shared_dir(df.sparkSession)
 
     def neighbours(w):

@@ -47,7 +47,7 @@ def forecast(rows: DataFrame, series: Sequence[str], kind_col: str, order: Seque
     ``rows`` must hold only usable values; ``series`` are the key columns of one
     series (e.g. host and metric) and ``kind_col`` the column models are fitted per.
     """
-    rows, n_chunks = add_chunk(rows, order[0], chunking)
+    rows, n_chunks = add_chunk(rows, order[0], chunking, keys=list(series))
     hist = lookback(rows, list(series), list(order), 3, _candidates(value), n_chunks=n_chunks)
     # The history feeds the fit, the fallbacks and the scoring; on large inputs it
     # is written once rather than recomputed for each of them.

@@ -50,7 +50,7 @@ DEFAULT_CHUNKING = Chunking()
 
 
 def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKING,
-              min_chunks: int = 1) -> tuple[DataFrame, int]:
+              min_chunks: int = 1, keys: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Add ``_chunk``: ranges of ``order_col`` holding about equally many rows.
 
     Returns the frame and the number of chunks. A row count sizes the number of
@@ -60,11 +60,24 @@ def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKI
     null order value go to chunk -1, which sorts first. ``min_chunks`` spreads
     even small inputs over that many chunks (used when there is no key to spread
     the work).
+
+    With ``keys``, only hot keys are cut: keys with more rows than one chunk
+    holds. There are at most ``rows / rows_per_chunk`` of them, so that set is
+    broadcast; every other key stays whole in chunk 0, which is already within
+    the chunk size.
     """
     n = df.count()
     n_chunks = max(1, min(chunking.max_chunks, max(min_chunks, math.ceil(n / chunking.rows_per_chunk)), n))
     if n_chunks == 1:
         return df.withColumn(CHUNK, F.lit(0)), 1
+    keys = list(keys)
+    hot = None
+    if keys:
+        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+               .filter(F.col("_rows") > chunking.rows_per_chunk)
+               .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot")))
+        if hot.limit(1).count() == 0:
+            return df.withColumn(CHUNK, F.lit(0)), 1
     probs = [i / n_chunks for i in range(1, n_chunks)]
     bounds = df.agg(F.percentile_approx(F.col(order_col), probs, max(1_000, 20 * n_chunks))).first()[0]
     splits = sorted({float(b) for b in (bounds or [])})
@@ -73,9 +86,13 @@ def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKI
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value",
                             outputCol="_bucket", handleInvalid="keep")
     staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
-    chunked = bucketizer.transform(staged).withColumn(
-        CHUNK, F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int")))
-    return chunked.drop("_order_value", "_bucket"), len(splits) + 1
+    split = F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int"))
+    if hot is not None:
+        cond = [staged[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
+        staged = staged.join(F.broadcast(hot), on=cond, how="left")
+        split = F.when(F.col("_hot").isNotNull(), split).otherwise(F.lit(0))
+    chunked = bucketizer.transform(staged).withColumn(CHUNK, split)
+    return chunked.select(*df.columns, CHUNK), len(splits) + 1
 
 
 def materialize(df: DataFrame, n_chunks: int) -> DataFrame:
@@ -99,7 +116,7 @@ def _prepare(df: DataFrame, order: Sequence[str | Column], chunking: Chunking,
         raise ValueError("the first order column must be given by name")
     # Without a key, the chunks are the only unit of parallelism.
     min_chunks = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
-    out, count = add_chunk(df, order[0], chunking, min_chunks)
+    out, count = add_chunk(df, order[0], chunking, min_chunks, keys)
     return out, count, True
 
 

@@ -125,7 +125,7 @@ def count_window_avg(spark: SparkSession, data_dir: str, size: int = 20, slide:
     """Per host, on every ``slide``-th row, the mean of its last up to ``size`` values."""
     m = (_metrics(spark, data_dir).filter(F.col("metric_value").isNotNull())
          .select("seq", "host_id", "metric_value"))
-    chunked, n_chunks = add_chunk(m, "seq", chunking)
+    chunked, n_chunks = add_chunk(m, "seq", chunking, keys=["host_id"])
     numbered = materialize(running(chunked, ["host_id"], ["seq"], {"n": Measure("count", F.lit(1))},
                                    n_chunks=n_chunks), n_chunks)
     framed = lookback(numbered, ["host_id"], ["seq"], size - 1,
