@@ -36,8 +36,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_chunked_job_matches_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001, chunking=SMALL), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chunked_job_matches_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir, chunking=SMALL), data_dir, sql)
 
 
 def _brute_force_alerts(data_dir, interval=10, cancel_on_fall=True):
