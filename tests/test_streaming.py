@@ -321,3 +321,10 @@ def test_sensor6_csv_stream(spark, sf001):
     out, ckpt = tempfile.mkdtemp(prefix="tidewater-csv-") + "/t", tempfile.mkdtemp(prefix="tidewater-ck-")
     jobs.sensor6_csv_stream(spark, read_table_stream(spark, root, "sensor_readings", 1), out, ckpt)
     _same(read_csv_table(spark, out, sensors.SENSOR6_SINK_SCHEMA), sensors.sensor6_csv_sink(spark, sf001))
+
+
+def test_sql_window_summary_on_a_stream(spark, sf001):
+    root = split_table(sf001, "host_metrics", "upload_time, seq", 3)
+    _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
+    got, _ = _run(spark, jobs.tumble_summary_sql(spark, read_table_stream(spark, root, "host_metrics", 1)))
+    _same(got.filter("host_id <> -1"), metrics.tumble_summary(spark, sf001))

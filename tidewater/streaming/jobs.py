@@ -192,6 +192,22 @@ def windowed(metrics: DataFrame, size_ms: int, aggs: dict, keys=("host_id",),
     return tumbling(timed, list(keys), "upload_time", size_ms, aggs)
 
 
+STREAM_SECOND_SUMMARY_SQL = """
+SELECT host_id, unix_millis(window.end) AS window_end, count(*) AS cnt,
+       sum(metric_value) AS sum_value
+FROM Metric
+GROUP BY host_id, window(event_time, '1 second')
+"""
+
+
+def tumble_summary_sql(spark: SparkSession, metrics: DataFrame, delay: str = "300 milliseconds") -> DataFrame:
+    """The one-second host summary written as SQL over the stream registered as
+    view ``Metric`` (with its event time and watermark); append mode emits each
+    window once it closes."""
+    with_watermark(metrics, "upload_time", delay).createOrReplaceTempView("Metric")
+    return spark.sql(STREAM_SECOND_SUMMARY_SQL)
+
+
 def window_early_results(metrics: DataFrame, size_ms: int = 15_000, delay: str = "50 milliseconds"
                          ) -> DataFrame:
     """Window sums for update-mode output: each trigger re-emits the windows that
