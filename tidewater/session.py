@@ -51,16 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as on a laptop or in tests, a fresh folder is made
-    and registered so later calls agree.
+    Only when neither is set, as on a laptop or in tests, a fresh local folder is
+    made and registered with the context, so later calls agree.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="tidewater-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
+        # The setting cannot change at run time; the context's folder is enough
+        # for checkpoints and is what later calls read back.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base
 
 
