@@ -33,3 +33,24 @@ def test_socket_source_builds_an_unbounded_stream(spark):
 def test_literal_rows_keep_the_declared_schema(spark):
     df = literal_rows(spark, [("alex", 18), ("peter", 43), ("alex", 23)], "name string, age int")
     assert df.schema.simpleString() == "struct<name:string,age:int>" and df.count() == 3
+
+
+def test_text_stream_and_console_sink(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.sinks.console import print_stream
+    from tidewater.sources.text import read_text_stream
+    from tidewater.streaming.jobs import proctime_column
+    root = tempfile.mkdtemp(prefix="tidewater-textstream-")
+    with open(f"{root}/a.txt", "w") as fh:
+        # Made-up notes for the test.
+        fh.write("hello world\nhello spark\n")
+    stream = read_text_stream(spark, root, max_files_per_trigger=1)
+    query = print_stream(stream, F.col("value"), label="note",
+                         checkpoint=tempfile.mkdtemp(prefix="tidewater-ck-"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    timed = proctime_column(stream.withColumnRenamed("value", "line"))
+    assert timed.isStreaming and "proctime" in timed.columns
