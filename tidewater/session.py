@@ -55,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     made and registered with the context, so later calls agree.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
