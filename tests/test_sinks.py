@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import json
+import time
 import os
 import tempfile
 import uuid
@@ -85,7 +86,7 @@ class _RecordingClient:
         self.fh = open(self.path, "a", encoding="utf-8")
 
     def hset_many(self, name, mapping):
-        self.fh.write(json.dumps({"hash": name, "mapping": mapping}) + "\n")
+        self.fh.write(json.dumps({"hash": name, "mapping": mapping, "at": time.time_ns()}) + "\n")
 
     def bulk(self, actions):
         for action, doc in actions:
@@ -166,3 +167,17 @@ def test_console_prints_labelled_record_text(spark, capsys):
     df = spark.createDataFrame([r[1:] for r in SIX_READINGS[:1]], "id string, timestamp long, temperature double")
     print_rows(df, record_text(), label="reduce")
     assert "reduce> SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}" in capsys.readouterr().out
+
+
+def test_hash_from_a_stream_ends_like_the_batch(spark, sf001):
+    from tests.streams import split_table
+    from tidewater.sources.tables import read_table_stream
+    from tidewater.streaming import jobs
+    folder = tempfile.mkdtemp(prefix="tidewater-hash-stream-")
+    root = split_table(sf001, "sensor_readings", "seq", 3)
+    jobs.sensor_latest_hash(read_table_stream(spark, root, "sensor_readings", 1),
+                            lambda: _RecordingClient(folder), tempfile.mkdtemp(prefix="tidewater-ck-"))
+    state = {}
+    for call in sorted(_calls(folder), key=lambda c: c["at"]):
+        state.setdefault(call["hash"], {}).update(call["mapping"])
+    assert state == {"sensor_temp": {r["field"]: r["value"] for r in sensors.sensor_latest_hash(spark, sf001).collect()}}

@@ -172,6 +172,22 @@ def metric_topic_to_rollup(records: DataFrame) -> DataFrame:
         F.max("metric_value").alias("max_value"))
 
 
+def sensor_latest_hash(readings: DataFrame, client_factory, checkpoint: str,
+                       hash_name: str = "sensor_temp") -> None:
+    """Keep hash ``hash_name`` holding each sensor's latest reading as record text:
+    an update-mode aggregate re-emits the sensors a micro-batch changed, and each
+    batch sets those fields through the caller's client (a replay sets the same
+    values again)."""
+    from tidewater.functions.text import record_text
+    from tidewater.sinks.stores import write_hash
+
+    latest = readings.groupBy("id").agg(F.max_by(F.struct("timestamp", "temperature"), "seq").alias("r"))
+    fields = latest.select(F.lit(hash_name).alias("hash"), F.col("id").alias("field"),
+                           record_text("id", "r.timestamp", "r.temperature").alias("value"))
+    foreach_batch(fields, lambda batch, _: write_hash(batch, client_factory), checkpoint,
+                  output_mode="update")
+
+
 # --- windows and SQL on streams ------------------------------------------------------
 
 def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "300 milliseconds"
