@@ -181,3 +181,17 @@ def test_hash_from_a_stream_ends_like_the_batch(spark, sf001):
     for call in sorted(_calls(folder), key=lambda c: c["at"]):
         state.setdefault(call["hash"], {}).update(call["mapping"])
     assert state == {"sensor_temp": {r["field"]: r["value"] for r in sensors.sensor_latest_hash(spark, sf001).collect()}}
+
+
+def test_search_documents_from_a_stream(spark, sf001):
+    from tests.streams import split_table
+    from tidewater.sources.tables import read_table_stream
+    from tidewater.streaming import jobs
+    folder = tempfile.mkdtemp(prefix="tidewater-search-stream-")
+    root = split_table(sf001, "sensor_readings", "seq", 3)
+    jobs.sensor_search_docs(read_table_stream(spark, root, "sensor_readings", 1),
+                            lambda: _RecordingClient(folder), tempfile.mkdtemp(prefix="tidewater-ck-"))
+    got = {c["action"]["index"]["_id"]: c["doc"] for c in _calls(folder)}
+    want = {r["doc_id"]: {"id": r["id"], "temp": r["temp"], "ts": r["ts"]}
+            for r in sensors.sensor_search_docs(spark, sf001).collect()}
+    assert got == want

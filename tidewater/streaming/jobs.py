@@ -188,6 +188,20 @@ def sensor_latest_hash(readings: DataFrame, client_factory, checkpoint: str,
                   output_mode="update")
 
 
+def sensor_search_docs(readings: DataFrame, client_factory, checkpoint: str, index: str = "sensor",
+                       doc_type: str = "readingdata") -> None:
+    """Index one document per arriving reading in bulk, keyed by the reading's seq,
+    so a replayed micro-batch overwrites its documents instead of adding copies."""
+    from tidewater.functions.text import java_double_text
+    from tidewater.sinks.stores import index_documents
+
+    docs = (readings.filter(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
+            .select(F.col("seq").cast("string").alias("doc_id"), "id",
+                    java_double_text("temperature").alias("temp"),
+                    F.col("timestamp").cast("string").alias("ts")))
+    foreach_batch(docs, lambda batch, _: index_documents(batch, client_factory, index, doc_type), checkpoint)
+
+
 # --- windows and SQL on streams ------------------------------------------------------
 
 def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "300 milliseconds"
