@@ -328,3 +328,19 @@ def test_sql_window_summary_on_a_stream(spark, sf001):
     _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
     got, _ = _run(spark, jobs.tumble_summary_sql(spark, read_table_stream(spark, root, "host_metrics", 1)))
     _same(got.filter("host_id <> -1"), metrics.tumble_summary(spark, sf001))
+
+
+def test_relay_and_route_streams(spark, sf001):
+    from tidewater.sinks.files import read_routes
+    root = split_table(sf001, "metric_messages", "msg_offset", 2)
+    out = tempfile.mkdtemp(prefix="tidewater-relay-") + "/messages"
+    jobs.relay_messages(read_table_stream(spark, root, "metric_messages", 1), out,
+                        tempfile.mkdtemp(prefix="tidewater-ck-"))
+    lines = sorted(r[0] for r in spark.read.text(out).collect())
+    assert lines == sorted(r["value"] for r in topic.metric_topic_relay(spark, sf001).collect())
+    root = split_table(sf001, "sensor_readings", "seq", 2)
+    routes = tempfile.mkdtemp(prefix="tidewater-routes-") + "/routes"
+    jobs.route_files(read_table_stream(spark, root, "sensor_readings", 1), routes,
+                     tempfile.mkdtemp(prefix="tidewater-ck-"))
+    back = read_routes(spark, routes, "seq long, id string, timestamp long, temperature double, route string")
+    _same(back.select("seq", "id", "route"), sensors.route_by_sensor(spark, sf001))

@@ -202,6 +202,23 @@ def sensor_search_docs(readings: DataFrame, client_factory, checkpoint: str, ind
     foreach_batch(docs, lambda batch, _: index_documents(batch, client_factory, index, doc_type), checkpoint)
 
 
+def relay_messages(records: DataFrame, out: str, checkpoint: str) -> None:
+    """Publish each object payload as a compact seven-field JSON message, one per
+    line, to message files under ``out`` (a topic stand-in; ``sinks.topic``
+    sends to Kafka), each micro-batch committed once."""
+    from tidewater.streaming.runner import write_files
+
+    rows = metric_topic.parse_table_rows(records, keep=())
+    write_files(rows.select(metric_topic.relay_value().alias("value")), out, checkpoint, fmt="text")
+
+
+def route_files(readings: DataFrame, out: str, checkpoint: str) -> None:
+    """Write every reading to the folder of its own sensor id, exactly once."""
+    from tidewater.streaming.runner import write_files
+
+    write_files(routing.route_by(readings, "id"), out, checkpoint, partition_by=["route"])
+
+
 # --- windows and SQL on streams ------------------------------------------------------
 
 def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "300 milliseconds"
