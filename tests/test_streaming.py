@@ -344,3 +344,15 @@ def test_relay_and_route_streams(spark, sf001):
                      tempfile.mkdtemp(prefix="tidewater-ck-"))
     back = read_routes(spark, routes, "seq long, id string, timestamp long, temperature double, route string")
     _same(back.select("seq", "id", "route"), sensors.route_by_sensor(spark, sf001))
+
+
+def test_high_and_low_streams_from_one_read(spark, sf001):
+    from tidewater.operators import routing
+    root = split_table(sf001, "sensor_readings", "seq", 2)
+    out, ckpt = tempfile.mkdtemp(prefix="tidewater-hl-"), tempfile.mkdtemp(prefix="tidewater-ck-")
+    jobs.split_to_sinks(read_table_stream(spark, root, "sensor_readings", 1), out, ckpt,
+                        router=routing.split_high_low, route_col="route", labels=("high", "low"))
+    batch = sensors.high_low_split(spark, sf001)
+    cols = ["seq", "id", "temperature"]
+    _same(spark.read.parquet(f"{out}/high").select(*cols), batch.filter("route = 'high'").select(*cols))
+    _same(spark.read.parquet(f"{out}/low").select(*cols), batch.filter("route = 'low'").select(*cols))

@@ -377,17 +377,21 @@ def ingest_metric_topic(records: DataFrame, out: str, checkpoint: str) -> None:
     foreach_batch(records, commit, checkpoint)
 
 
-def split_to_sinks(readings: DataFrame, out: str, checkpoint: str) -> None:
-    """Read readings once per micro-batch and write the main and low-temp outputs
-    to separate folders."""
-    sinks = {name: batch_folder_sink(f"{out}/{name}") for name in ("main", "low-temp")}
+def split_to_sinks(readings: DataFrame, out: str, checkpoint: str, router=routing.side_output_low,
+                   route_col: str = "output", labels: tuple[str, ...] = ("main", "low-temp")) -> None:
+    """Read readings once per micro-batch, label them with ``router`` and write
+    each label to its own folder under ``out`` (for example the main and low-temp
+    outputs, or with ``routing.split_high_low`` the high and low streams)."""
+    sinks = {name: batch_folder_sink(f"{out}/{name}") for name in labels}
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        routed = routing.side_output_low(batch).persist()
+        routed = router(batch).persist()
         try:
             for name, sink in sinks.items():
-                sink(routed.filter(F.col("output") == name).drop("output"), batch_id)
+                sink(routed.filter(F.col(route_col) == name).drop(route_col), batch_id)
         finally:
             routed.unpersist()
 
     foreach_batch(readings, commit, checkpoint)
+
+
