@@ -20,7 +20,9 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from tidewater.llm.arrow import record_batch, slices
 from tidewater.sources.tables import read_table
 
 SCAN_LIMIT = 128
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 NO_RANK = 1 << 30
 # Python's str.split() also splits at these; the pattern's white space does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -77,18 +79,16 @@ def read_vocabulary(path: str) -> dict:
 
 def merge_by_scan(parts: list[int], merges: dict, joined: list[int]) -> list[int]:
     """Join adjacent parts, lowest rank first, leftmost among equals."""
-    ranks = [merges.get(pair, NO_RANK) for pair in zip(parts, parts[1:])]
-    while ranks:
-        rank = min(ranks)
-        if rank == NO_RANK:
-            break
+    rank_of = merges.get
+    ranks = [*map(rank_of, zip(parts, parts[1:]), repeat(NO_RANK))]
+    while ranks and (rank := min(ranks)) != NO_RANK:
         i = ranks.index(rank)
-        parts[i] = joined[rank]
+        parts[i] = symbol = joined[rank]
         del parts[i + 1], ranks[i]
         if i < len(ranks):
-            ranks[i] = merges.get((parts[i], parts[i + 1]), NO_RANK)
+            ranks[i] = rank_of((symbol, parts[i + 1]), NO_RANK)
         if i:
-            ranks[i - 1] = merges.get((parts[i - 1], parts[i]), NO_RANK)
+            ranks[i - 1] = rank_of((parts[i - 1], symbol), NO_RANK)
     return parts
 
 
@@ -112,40 +112,66 @@ def merge_by_heap(parts: list[int], merges: dict, joined: list[int]) -> list[int
     return [p for p in parts if p >= 0]
 
 
-class Encoder(dict):
-    """Token ids, as little-endian 32-bit words, of white-space-free pieces of text.
+class Recent(dict):
+    """A cache of at most ``2 * size`` results: when it is full, the newer half becomes
+    the older one, and what is still asked for moves over again."""
 
-    The mapping is a cache that empties itself when it is full.
+    def __init__(self, make, size: int = CACHED_WORDS):
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= SCAN_LIMIT:
+            if len(self) >= self.size:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit words.
+
+    Words and whole pieces between white space are cached, since few of them make up
+    most of any text. ``for_task`` keeps one encoder, and so its caches, for all tasks
+    that a worker process runs with the same broadcast vocabulary.
     """
 
     def __init__(self, vocabulary: dict):
-        super().__init__()
         self.vocabulary = vocabulary
-        self.words = regex.compile(vocabulary["pattern"]).findall
+        self.split = regex.compile(vocabulary["pattern"]).findall
+        self.word = Recent(self._encode_word).__getitem__
+        self.piece = Recent(self._encode_piece).__getitem__
         added = sorted(vocabulary["added"], key=len, reverse=True)
         self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        v, ids = self.vocabulary, []
-        text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        for word in self.words(text):
-            symbols = word.encode("utf-8")
-            parts = [v["inner"][b] for b in symbols[:-1]] + [v["last"][symbols[-1]]]
-            merge = merge_by_scan if len(parts) <= SCAN_LIMIT else merge_by_heap
-            ids += merge(parts, v["merges"], v["joined"])
-        encoded = np.array(ids, dtype="<u4").tobytes()
-        if len(piece) <= SCAN_LIMIT:
-            self[piece] = encoded
-        return encoded
+    @classmethod
+    def for_task(cls, vocabulary: dict) -> Encoder:
+        if "encoder" not in vocabulary:
+            vocabulary["encoder"] = cls(vocabulary)
+        return vocabulary["encoder"]
+
+    def _encode_word(self, word: str) -> bytes:
+        v, symbols = self.vocabulary, word.encode("utf-8")
+        parts = [*map(v["inner"].__getitem__, symbols)]
+        parts[-1] = v["last"][symbols[-1]]
+        merge = merge_by_scan if len(parts) <= SCAN_LIMIT else merge_by_heap
+        return array("I", merge(parts, v["merges"], v["joined"])).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
+        return b"".join(map(self.word, self.split(piece.lower())))
 
     def _plain(self, text: str) -> bytes:
         if SEPARATORS.search(text):
             pieces = regex.split(r"\s+", text)
         else:
             pieces = text.split()
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.piece, pieces))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one whole text."""
@@ -173,7 +199,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
     types = {"ids": "array<int>", "n_tokens": "bigint", "decoded": "string"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder.for_task(shared.value)
         token = shared.value["tokens"].__getitem__
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):

@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACIT
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "ids"][:6 + with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(shared.value), TaskContext.get().partitionId()
+        encoder, task = Encoder.for_task(shared.value), TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch, "text"):
                 rows, pieces = [], []
