@@ -34,7 +34,7 @@ from tidewater.llm.arrow import record_batch, slices
 from tidewater.sources.tables import read_table
 
 SCAN_LIMIT = 128
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 NO_RANK = 1 << 30
 # Python's str.split() also splits at these; the pattern's white space does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -164,7 +164,10 @@ class Encoder:
     def _encode_piece(self, piece: str) -> bytes:
         if not piece.isascii():
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-        return b"".join(map(self.word, self.split(piece.lower())))
+        piece = piece.lower()
+        if piece.isalpha():
+            return self.word(piece)
+        return b"".join(map(self.word, self.split(piece)))
 
     def _plain(self, text: str) -> bytes:
         if SEPARATORS.search(text):
