@@ -34,7 +34,8 @@ from tidewater.sources.tables import read_table
 
 PERCENT = 75
 COUNTER_BITS = 20
-RANGES = 16
+#: Shingles are counted in so many hash ranges, to bound how many two sets share.
+RANGES = 256
 #: Pairs are listed when their number is at most this many times that of the rows.
 PAIRS_PER_ROW = 8
 
@@ -50,8 +51,10 @@ def shingle_counters(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, "u4")
         for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(counts, shingle_set(text.as_py()) >> np.uint64(64 - COUNTER_BITS), 1)
+            for part in slices(batch, "text"):
+                sets = np.concatenate([shingle_set(t.as_py()) for t in part.column("text")])
+                counts += np.bincount((sets >> np.uint64(64 - COUNTER_BITS)).astype("i8"),
+                                      minlength=len(counts)).astype("u4")
         yield record_batch([pa.array(range(parts), pa.int32()),
                             pa.array([x.tobytes() for x in np.split(counts, parts)], pa.binary())], ["part", "counts"])
 
@@ -91,7 +94,7 @@ def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     rare = np.argsort(level[s >> np.uint64(64 - COUNTER_BITS)], kind="stable")
                     sizes.append(n)
                     ids.append(int(mixed(np.array([mixed(s).sum() + np.uint64(n)]))[0].astype("i8")) if n else None)
-                    ranges.append(np.bincount((s >> np.uint64(60)).astype("i4"), minlength=RANGES).astype("i4"))
+                    ranges.append(np.bincount((s % np.uint64(RANGES)).astype("i4"), minlength=RANGES).astype("i4"))
                     first.append(s[rare[:n - -(-percent * n // 100) + 1]].astype("i8") if n else np.empty(0, "i8"))
                 yield record_batch([
                     part.column("doc_id"), part.column("text_id"), pa.array(sizes, pa.int64()),
@@ -126,24 +129,36 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def candidate_pairs(rows: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def candidate_pairs(rows: DataFrame, others: DataFrame, sets: DataFrame, percent: int,
+                    all_common: bool) -> DataFrame:
     """Pairs from joining ``rows`` with ``others`` on a shingle that pass all filters.
 
     Pairs already in one component are left out. A common shingle at positions i and j
-    leaves at most min(i, j) common ones before it, and the shorter rest after it.
+    leaves at most min(i, j) common ones before it, and the shorter rest after it. If
+    ``all_common`` shingles of both prefixes are joined, their number counts: all other
+    common shingles lie behind the prefix of one of the two.
     """
     o = others.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "root", "n", "at")))
     bound = F.least("at", "at_b") + F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
     length = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    found = (rows.join(o, "shingle").filter("root != root_b").filter(length)
+    if all_common:  # every pair of a group once
+        o = o.withColumnRenamed("shingle", "s")
+        joined = rows.join(o, (F.col("shingle") == F.col("s")) & (F.col("set_id") < F.col("set_id_b")))
+    else:
+        joined = rows.join(o, "shingle")
+    found = (joined.filter("root != root_b").filter(length)
              .filter(_enough(bound, F.col("n"), F.col("n_b"), percent))
-             .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
-             .distinct())
+             .groupBy(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
+             .agg(F.count("*").alias("shared")))
     for side in ("a", "b"):
         found = found.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
                                        F.col("ranges").alias(f"ranges_{side}")), side)
     common = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return found.filter(_enough(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    found = found.filter(_enough(common, F.col("n_a"), F.col("n_b"), percent))
+    if all_common:
+        behind = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+        found = found.filter(_enough(F.col("shared") + behind, F.col("n_a"), F.col("n_b"), percent))
+    return found.select("a", "b")
 
 
 def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -> DataFrame:
@@ -181,8 +196,8 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
         rows = rows.join(groups.select("shingle", "centre"), "shingle")
         centres = rows.filter("set_id = centre")
         last = step > 0 and size[1] <= PAIRS_PER_ROW * size[0]
-        pairs = candidate_pairs(rows, rows.filter("set_id != centre").unionByName(centres) if last else centres,
-                                sets, percent)
+        pairs = candidate_pairs(rows, rows if last else centres,
+                                sets, percent, all_common=last)
         new = written(verified(pairs, texts, percent), folder, f"links-{step}")
         links = links.union(new)
         roots = connected(links, new_work_dir(docs.sparkSession, "components"))
