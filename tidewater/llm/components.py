@@ -7,6 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.enrich import is_small
+
 
 def written(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store an intermediate result in the shared folder and read it back, so later
@@ -15,6 +17,12 @@ def written(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def side(df: DataFrame) -> DataFrame:
+    """A stored table as the smaller side of a join: sent to all tasks if a count shows
+    that it has at most 16 MB, so that the other side need not be shuffled."""
+    return F.broadcast(df) if is_small(df, 16 << 20) else df
+
+
 def connected(links: DataFrame, folder: str) -> DataFrame:
     """``(node, root)`` for every node of the links ``(a, b)``; the root is the same
     for all nodes of a component.
@@ -35,15 +43,15 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             F.col("a").alias("node"), "root"))
         while True:  # follow pointers, twice as far each time
             above = up.select(F.col("node").alias("root"), F.col("root").alias("above"))
-            far = keep(up.join(above, "root", "left").select("node", "root", "above"))
+            far = keep(up.join(side(above), "root", "left").select("node", "root", "above"))
             up = far.select("node", F.coalesce("above", "root").alias("root"))
             if far.filter("above != root").isEmpty():
                 break
         roots = up if roots is None else keep(
-            roots.join(up.select(F.col("node").alias("root"), F.col("root").alias("above")), "root", "left")
+            roots.join(side(up.select(F.col("node").alias("root"), F.col("root").alias("above"))), "root", "left")
             .select("node", F.coalesce("above", "root").alias("root")))
-        ends = links.join(up.select(F.col("node").alias("a"), F.col("root").alias("x")), "a").join(
-            up.select(F.col("node").alias("b"), F.col("root").alias("y")), "b")
+        ends = links.join(side(up.select(F.col("node").alias("a"), F.col("root").alias("x"))), "a").join(
+            side(up.select(F.col("node").alias("b"), F.col("root").alias("y"))), "b")
         links = keep(ends.filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                      .distinct())
         if links.isEmpty():

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow import record_batch, slices
-from tidewater.llm.components import connected, written
+from tidewater.llm.components import connected, side, written
 from tidewater.llm.shingles import mixed, shingle_set
 from tidewater.operators.enrich import is_small
 from tidewater.session import new_work_dir
@@ -165,10 +165,11 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
     """Components ``(node, root)`` of the different shingle sets that have links."""
     flat = stored.filter("n_shingles > 0").select(
         "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-    common = flat.groupBy("shingle").count().filter("count > 1").select("shingle")
-    rows = written(flat.join(common, "shingle").dropDuplicates(["shingle", "set_id"]), folder, "common-0")
-    several = rows.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x != y")
-    rows = written(rows.join(several.select("shingle"), "shingle"), folder, "common-1")
+    common = written(flat.groupBy("shingle").count().filter("count > 1").select("shingle"), folder, "repeated")
+    rows = written(flat.join(side(common), "shingle").dropDuplicates(["shingle", "set_id"]), folder, "common-0")
+    several = written(rows.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
+                      .filter("x != y").select("shingle"), folder, "several")
+    rows = written(rows.join(side(several), "shingle"), folder, "common-1")
     # Texts to which many others are similar have few shingles of their own: they are
     # the best centres.
     shared = rows.groupBy("set_id").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
@@ -180,7 +181,7 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
     texts = written(texts.dropDuplicates(["text_id"]).join(sets.select("set_id", "text_id"), "text_id")
                     .select("set_id", "text"), folder, "texts")
     rank = F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set_id")
-    rows = written(rows.join(sets.select("set_id", rank.alias("rank")), "set_id")
+    rows = written(rows.join(side(sets.select("set_id", rank.alias("rank"))), "set_id")
                    .withColumn("root", F.col("set_id")), folder, "rows-0")
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     step = 0
@@ -193,7 +194,7 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
         size = groups.agg(F.sum("size"), F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()
         if not size[0]:
             return connected(links, new_work_dir(docs.sparkSession, "components"))
-        rows = rows.join(groups.select("shingle", "centre"), "shingle")
+        rows = rows.join(side(groups.select("shingle", "centre")), "shingle")
         centres = rows.filter("set_id = centre")
         last = step > 0 and size[1] <= PAIRS_PER_ROW * size[0]
         pairs = candidate_pairs(rows, rows if last else centres,
@@ -205,7 +206,7 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
             return roots
         step += 1
         rows = written(rows.filter("set_id != centre").drop("centre", "root").join(
-            roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
+            side(roots.select(F.col("node").alias("set_id"), "root")), "set_id", "left")
             .withColumn("root", F.coalesce("root", "set_id")), folder, f"rows-{step}")
 
 
