@@ -147,7 +147,7 @@ def test_jdbc_stream_append_survives_restart_and_replay(spark, sf001):
     url, props = _derby()
     ddl = ("CREATE TABLE t_metric (host_id BIGINT, endpoint_id BIGINT, metric_id BIGINT, "
            "metric_value DOUBLE, collect_time BIGINT, agent CLOB, aggregate BOOLEAN)")
-    sink = jdbc.append_batches(url, "t_metric", props, create_ddl=ddl)
+    sink = jdbc.append_batches(url, "t_metric", "topic", props, create_ddl=ddl)
     root = split_table(sf001, "metric_messages", "msg_offset", 4, last=2)
     ckpt = tempfile.mkdtemp(prefix="tidewater-ck-")
     rows = lambda: parse_table_rows(read_table_stream(spark, root, "metric_messages", 1), keep=())

@@ -36,25 +36,29 @@ def _farthest_first(points: DataFrame, id_col: str, vec: str, k: int) -> list[li
     while len(centroids) < k:
         nearest = F.array_min(F.array(*[_distance(F.col(vec), c) for c in centroids]))
         row = (points.withColumn("_near", nearest)
-               .agg(F.max_by(F.col(vec), F.struct(F.col("_near"), -F.col(id_col))).alias("v"))
+               .agg(F.max_by(F.col(vec), F.struct(F.col("_near"), -F.col(id_col))).alias("v"),
+                    F.max("_near").alias("far"))
                .first())
+        if not row["far"]:
+            raise ValueError(f"only {len(centroids)} distinct vectors for {k} clusters")
         centroids.append(list(row["v"]))
     return centroids
 
 
-def kmeans(points: DataFrame, id_col: str, vec: str, k: int, max_iter: int = 100) -> DataFrame:
+def kmeans(points: DataFrame, id_col: str, vec: str, k: int) -> DataFrame:
     """Assign each point to one of ``k`` clusters (Lloyd's algorithm).
 
     Starts from farthest-first seeds, then alternates assignment (nearest
     centroid, ties to the smaller cluster) and centroid update (mean of members)
     until the centroids stop changing. An empty cluster is re-seeded with the
-    point farthest from its centroid. The loop ends when no centroid moves (up to
-    rounding of the means). Returns ``id_col``, ``cluster`` and ``distance`` to
+    point farthest from its centroid. The loop ends only when no centroid moves (up
+    to rounding of the means); fewer than ``k`` distinct vectors could never settle
+    and raise an error. Returns ``id_col``, ``cluster`` and ``distance`` to
     the cluster's centroid.
     """
     dims = len(points.select(vec).first()[0])
     centroids = _farthest_first(points, id_col, vec, k)
-    for _ in range(max_iter):
+    while True:
         assigned = _assign(points, vec, centroids)
         means = _means(assigned, vec, dims)
         missing = [j for j in range(k) if j not in means]
@@ -67,5 +71,4 @@ def kmeans(points: DataFrame, id_col: str, vec: str, k: int, max_iter: int = 100
             for a, b in zip(new, old))
         centroids = updated
         if settled:
-            break
-    return _assign(points, vec, centroids).select(id_col, "cluster", "distance")
+            return _assign(points, vec, centroids).select(id_col, "cluster", "distance")

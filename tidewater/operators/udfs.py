@@ -44,7 +44,7 @@ def register_hash_code(spark: SparkSession, name: str = "hash_code", factor: int
 
 # --- table function: split an id into word and numeric suffix -------------------------
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_id(id_col: Column, sep: str = "_") -> tuple[Column, Column]:
@@ -72,7 +72,7 @@ def register_split_id(spark: SparkSession, name: str = "split_id", sep: str = "_
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(id STRING)
         RETURNS TABLE (word STRING, length INT)
         RETURN SELECT get({pieces}, 0) AS word, try_cast(get({pieces}, 1) AS INT) AS length
-        WHERE id <> '' AND size({pieces}) >= 2 AND get({pieces}, 1) RLIKE '{INT_PATTERN}'
+        WHERE id <> '' AND size({pieces}) >= 2 AND get({pieces}, 1) RLIKE r'{INT_PATTERN}'
           AND try_cast(get({pieces}, 1) AS INT) IS NOT NULL""")
 
 

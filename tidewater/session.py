@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -51,8 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as on a laptop or in tests, a fresh local folder is
-    made and registered with the context, so later calls agree.
+    Only when neither is set and everything runs in one local process, a fresh local
+    folder is made and registered with the context, so later calls agree. On a cluster
+    that is an error: executors would each write to a disk of their own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base and not spark.sparkContext.getCheckpointDir():
@@ -60,6 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         # The setting cannot change at run time; the context's folder is enough
         # for checkpoints and is what later calls read back.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
@@ -68,9 +71,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run."""
-    base = shared_dir(spark).rstrip("/")
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, uniquely named path under the shared folder for one run. Whatever is
+    written below it creates the folder."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

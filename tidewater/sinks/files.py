@@ -41,10 +41,15 @@ def write_day_partitions(df: DataFrame, path: str, epoch_ms_col: str, day_col: s
 
 
 def write_routes(df: DataFrame, path: str, route_col: str = "route", fmt: str = "parquet") -> None:
-    """One output folder per route value; the folder name escapes any character."""
-    df.write.mode("overwrite").partitionBy(route_col).format(fmt).save(path)
+    """One output folder per route value; the folder name escapes any character.
 
+    Names start with a dot, so an empty route has one too and is not read back as null.
+    """
+    named = df.withColumn(route_col, F.concat(F.lit("."), F.col(route_col).cast("string")))
+    named.write.mode("overwrite").partitionBy(route_col).format(fmt).save(path)
 
-def read_routes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+def read_routes(spark: SparkSession, path: str, schema: str, route_col: str = "route") -> DataFrame:
     """Read a routed folder back; route values come back exactly as written."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    named = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return named.withColumn(route_col, F.expr(f"substring(`{route_col}`, 2)"))

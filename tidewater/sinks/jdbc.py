@@ -8,6 +8,7 @@ single ``MERGE`` on the database, so replaying a batch leaves the table unchange
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ def append(df: DataFrame, url: str, table: str, properties: dict[str, str] | Non
            create_ddl: str | None = None) -> None:
     """Append rows to ``table``, creating it with ``create_ddl`` when it is missing."""
     if create_ddl:
-        execute(df.sparkSession, url, properties or {}, create_ddl, ignore_exists=True)
+        create_missing(df.sparkSession, url, properties or {}, table, create_ddl)
     df.write.mode("append").jdbc(url, table, properties=properties or {})
 
 
@@ -53,32 +54,37 @@ def upsert_batches(url: str, table: str, keys: Sequence[str], values: Sequence[s
     return write
 
 
-def append_batches(url: str, table: str, properties: dict[str, str] | None = None,
+def append_batches(url: str, table: str, stream_id: str, properties: dict[str, str] | None = None,
                    create_ddl: str | None = None):
     """A ``foreachBatch`` function appending every micro-batch exactly once.
 
+    ``stream_id`` names the stream's checkpoint: batch ids count from 0 in each one, so
+    every stream that appends to the table, and every new checkpoint, needs its own.
+
     The batch is written to a staging table by the executors; then one database
-    transaction copies it into ``table`` and records the batch id in
-    ``<table>_batches``. A batch id already recorded (a replay after a restart)
-    is skipped, so rows are neither lost nor doubled.
+    transaction copies it into ``table`` and records stream and batch id in
+    ``<table>_batches``. A batch already recorded for the stream (a replay after a
+    restart) is skipped, so rows are neither lost nor doubled.
     """
     props = properties or {}
-    staging, marker = f"{table}_stage", f"{table}_batches"
+    stream = stream_id.replace("'", "''")
+    staging, marker = f"{table}_stage_{zlib.crc32(stream_id.encode()):08x}", f"{table}_batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if create_ddl:
-            execute(spark, url, props, create_ddl, ignore_exists=True)
-        execute(spark, url, props, f"CREATE TABLE {marker} (batch_id BIGINT PRIMARY KEY)",
-                ignore_exists=True)
-        if query_scalar(spark, url, props, f"SELECT COUNT(*) FROM {marker} WHERE batch_id = {batch_id}"):
+            create_missing(spark, url, props, table, create_ddl)
+        create_missing(spark, url, props, marker, f"CREATE TABLE {marker} (stream_id VARCHAR(200) NOT NULL, "
+                       "batch_id BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id))")
+        if query_scalar(spark, url, props, f"SELECT COUNT(*) FROM {marker} "
+                        f"WHERE stream_id = '{stream}' AND batch_id = {batch_id}"):
             return
         batch.write.mode("overwrite").jdbc(url, staging, properties=props)
         cols = batch.columns
         execute_all(spark, url, props, [
             f"INSERT INTO {table} ({', '.join(cols)}) "
             f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM {staging}",
-            f"INSERT INTO {marker} (batch_id) VALUES ({batch_id})"])
+            f"INSERT INTO {marker} (stream_id, batch_id) VALUES ('{stream}', {batch_id})"])
 
     return write
 
@@ -124,17 +130,27 @@ def query_scalar(spark: SparkSession, url: str, properties: dict[str, str], sql:
         conn.close()
 
 
-def execute(spark: SparkSession, url: str, properties: dict[str, str], statement: str,
-            ignore_exists: bool = False) -> None:
+def create_missing(spark: SparkSession, url: str, properties: dict[str, str], table: str, ddl: str) -> None:
+    """Run ``ddl`` unless the database has ``table``. Databases store unquoted names in
+    upper or lower case."""
+    schema, _, name = table.rpartition(".")
+    conn = _connect(spark, url, properties)
+    try:
+        for case in (str, str.upper, str.lower):
+            if conn.getMetaData().getTables(None, case(schema) if schema else None, case(name), None).next():
+                return
+    finally:
+        conn.close()
+    execute(spark, url, properties, ddl)
+
+
+def execute(spark: SparkSession, url: str, properties: dict[str, str], statement: str) -> None:
     """Run one SQL statement on the database from the Spark driver."""
     conn = _connect(spark, url, properties)
     try:
         stmt = conn.createStatement()
         try:
             stmt.execute(statement)
-        except Exception as exc:
-            if not (ignore_exists and "exist" in str(exc).lower()):
-                raise
         finally:
             stmt.close()
     finally:

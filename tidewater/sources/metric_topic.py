@@ -27,24 +27,17 @@ TABLE_FIELDS = (
     ("aggregate", "boolean"),
 )
 
-# Every field read as text; malformed payloads land in the corrupt-record field.
-_CORRUPT = "_corrupt_payload"
-_TEXT_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n, _ in METRIC_FIELDS) + f",`{_CORRUPT}`:string>"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Every field read as text.
+_TEXT_SCHEMA = "struct<" + ",".join(f"`{n}`:string" for n, _ in METRIC_FIELDS) + ">"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
-
-def _is_object(payload: Column, parsed: Column) -> Column:
-    text = F.trim(payload)
-    return (parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-            & text.startswith("{") & text.endswith("}"))
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload parses as exactly one JSON object."""
-    return _is_object(payload, _fields_as_text(payload))
+    """True when the payload is exactly one JSON object, with white space around it at most."""
+    return _fields_as_text(payload).isNotNull()
 
 
 def _to_bigint(text: Column) -> Column:
@@ -71,7 +64,18 @@ def _convert(text: Column, kind: str) -> Column:
 
 
 def _fields_as_text(payload: Column) -> Column:
-    return F.from_json(payload, _TEXT_SCHEMA, _PARSE_OPTIONS)
+    """The fields of a payload that is one JSON object, else null.
+
+    The parser ignores what follows the first value, so the payload is read as the only
+    element of an array: anything behind the object breaks the array or adds elements. A
+    payload that closes the array itself must also parse as the value of an object.
+    """
+    rows = F.from_json(F.concat(F.lit("["), payload, F.lit("\n]")), f"array<{_TEXT_SCHEMA}>", _PARSE_OPTIONS)
+    only = F.transform(F.array(rows), lambda r: F.when(F.size(r) == 1, F.get(r, 0)))[0]
+    as_value = F.from_json(F.concat(F.lit('{"value":'), payload, F.lit("\n}")), "value string", _PARSE_OPTIONS)
+    closes_array = payload.rlike(r"\}[ \t\r\n]*\]")
+    return F.when(payload.rlike(r"^[ \t\r\n]*\{") & F.when(
+        closes_array, as_value.getField("value").isNotNull()).otherwise(True), only)
 
 
 def with_parsed(records: DataFrame, fields=METRIC_FIELDS, payload_col: str = "payload") -> DataFrame:
@@ -81,7 +85,7 @@ def with_parsed(records: DataFrame, fields=METRIC_FIELDS, payload_col: str = "pa
     a later filter on ``good`` cannot be pushed beneath it and re-run the parse.
     """
     parsed_once = records.select("*", _fields_as_text(F.col(payload_col)).alias("_text"))
-    staged = parsed_once.select("*", _is_object(F.col(payload_col), F.col("_text")).alias("_good"))
+    staged = parsed_once.select("*", F.col("_text").isNotNull().alias("_good"))
     good = F.col("_good")
     parsed = F.struct(good.alias("good"), *[
         F.when(good, _convert(F.col("_text").getField(name), kind)).cast(kind).alias(name)

@@ -19,10 +19,10 @@ from tidewater.functions.text import java_split
 READING_SCHEMA = "id string, timestamp bigint, temperature double"
 
 # Field 2: optional minus sign, then digits.
-TIMESTAMP_PATTERN = r"^-?[0-9]+$"
+TIMESTAMP_PATTERN = r"^-?[0-9]+\z"
 # Field 3 after trimming spaces: signed decimal with optional fraction and
 # exponent, or NaN, or Infinity.
-TEMPERATURE_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+TEMPERATURE_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 REASONS = ("too_few_fields", "bad_timestamp", "bad_temperature")
 

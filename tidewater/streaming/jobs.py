@@ -290,22 +290,23 @@ def proctime_column(metrics: DataFrame) -> DataFrame:
 
 # --- ingest pipelines -----------------------------------------------------------------
 
-def read_gateway_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 10
+def read_gateway_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None
                               ) -> DataFrame:
     """Gateway CSV files under ``root`` as a stream of numbered lines.
 
     ``file_name`` is the path relative to ``root``; each file is read whole, so
     line numbers are exact.
     """
-    raw = (spark.readStream.format("text").option("wholetext", "true")
-           .option("maxFilesPerTrigger", max_files_per_trigger)
-           .option("recursiveFileLookup", "true").load(root)
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = (reader.load(root)
            .select(F.col("_metadata.file_path").alias("path"), "value"))
     return number_lines(raw, root)
 
 
 def ingest_sensor_files(spark: SparkSession, root: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int = 10) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Resumable ingest: typed readings to ``out/readings``, rejects to
     ``out/quarantine``; each micro-batch is committed once to both."""
     lines = read_gateway_files_stream(spark, root, max_files_per_trigger)

@@ -2,7 +2,7 @@
 
 ``run_until_caught_up`` starts a query with ``availableNow`` (read all input that
 exists now, in as many micro-batches as the source limits allow, then stop) and
-waits with a timeout. A stopped query resumes from its checkpoint: offsets and
+waits for it, without a time limit unless the caller gives one. A stopped query resumes from its checkpoint: offsets and
 state are restored, and a micro-batch that was interrupted is replayed.
 
 Sinks commit each micro-batch exactly once: the file sink records committed
@@ -18,13 +18,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 900
 
-
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; past ``timeout_s``, if one is
+    given, stop it and fail. A failed query raises its own error."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
@@ -33,7 +33,7 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_
 
 def write_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, options: dict[str, str] | None = None,
-                timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+                timeout_s: float | None = None) -> None:
     """Append a stream to files, exactly once, until caught up."""
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -59,7 +59,7 @@ def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, i
 
 
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append", timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+                  output_mode: str = "append", timeout_s: float | None = None) -> None:
     """Run ``fn(batch, batch_id)`` per micro-batch until caught up."""
     query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).foreachBatch(fn).start())
