@@ -356,3 +356,30 @@ def test_high_and_low_streams_from_one_read(spark, sf001):
     cols = ["seq", "id", "temperature"]
     _same(spark.read.parquet(f"{out}/high").select(*cols), batch.filter("route = 'high'").select(*cols))
     _same(spark.read.parquet(f"{out}/low").select(*cols), batch.filter("route = 'low'").select(*cols))
+
+
+def test_early_results_grow_while_the_stream_runs(spark, tmp_path):
+    from tidewater.sources.tables import TABLE_SCHEMAS, read_table_stream
+    from tidewater.streaming import jobs
+    from tidewater.streaming.runner import batch_folder_sink, foreach_batch
+
+    def land(value):  # made-up samples of one host within one window
+        row = (1, 5, 1, 1, value, 1_000, "a", "true", 1_000_000, str(value))
+        (spark.createDataFrame([row], TABLE_SCHEMAS["host_metrics"]).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "host_metrics.parquet")))
+
+    out = str(tmp_path / "out")
+    land(2.0)
+    query = foreach_batch(
+        jobs.window_early_results(read_table_stream(spark, str(tmp_path), "host_metrics"), 15_000, "50 milliseconds"),
+        batch_folder_sink(out), str(tmp_path / "ckpt"), output_mode="update", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land(3.0)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    rows = spark.read.parquet(out).orderBy("batch_id").collect()
+    sums = [next(v for k, v in r.asDict().items() if "sum" in k) for r in rows]
+    assert sums == [2.0, 5.0]

@@ -36,6 +36,16 @@ def window_early_results(spark: SparkSession, data_dir: str, size_ms: int = 15_0
     return spark.read.parquet(f"{work}/out")
 
 
+def resumable_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings of the landed gateway lines, ingested as a stream that is stopped
+    and resumed from its checkpoint: the second run adds only what is new."""
+    work = new_work_dir(spark, "sensor-ingest")
+    for _ in range(2):
+        jobs.ingest_sensor_lines(read_table_stream(spark, data_dir, "sensor_lines"), f"{work}/out",
+                                 f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out/readings").drop("batch_id")
+
+
 def socket_text_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines consumed as an unbounded stream of ``value`` lines.
 

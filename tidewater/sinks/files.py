@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,12 +40,15 @@ def write_day_partitions(df: DataFrame, path: str, epoch_ms_col: str, day_col: s
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
 
 
-def write_routes(df: DataFrame, path: str, route_col: str = "route", fmt: str = "parquet") -> None:
-    """One output folder per route value; the folder name escapes any character.
+def folder_name(route: Column) -> Column:
+    """The name of a route's folder: it starts with a dot, so that an empty route has a
+    name too and is not read back as null."""
+    return F.concat(F.lit("."), route.cast("string"))
+
 
-    Names start with a dot, so an empty route has one too and is not read back as null.
-    """
-    named = df.withColumn(route_col, F.concat(F.lit("."), F.col(route_col).cast("string")))
+def write_routes(df: DataFrame, path: str, route_col: str = "route", fmt: str = "parquet") -> None:
+    """One output folder per route value; the folder name escapes any character."""
+    named = df.withColumn(route_col, folder_name(F.col(route_col)))
     named.write.mode("overwrite").partitionBy(route_col).format(fmt).save(path)
 
 

@@ -54,5 +54,5 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A glob lets a single-file dataset be streamed; basePath anchors it.
-    return reader.option("basePath", data_dir).parquet(path + "*")
+    # A glob lets a single-file dataset be streamed; this one fits its own name only.
+    return reader.option("basePath", data_dir).parquet(f"{path[:-1]}[{path[-1]}]")

@@ -214,9 +214,11 @@ def relay_messages(records: DataFrame, out: str, checkpoint: str) -> None:
 
 def route_files(readings: DataFrame, out: str, checkpoint: str) -> None:
     """Write every reading to the folder of its own sensor id, exactly once."""
+    from tidewater.sinks.files import folder_name
     from tidewater.streaming.runner import write_files
 
-    write_files(routing.route_by(readings, "id"), out, checkpoint, partition_by=["route"])
+    routed = routing.route_by(readings, "id").withColumn("route", folder_name(F.col("route")))
+    write_files(routed, out, checkpoint, partition_by=["route"])
 
 
 # --- windows and SQL on streams ------------------------------------------------------
@@ -307,9 +309,13 @@ def read_gateway_files_stream(spark: SparkSession, root: str, max_files_per_trig
 
 def ingest_sensor_files(spark: SparkSession, root: str, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
+    """``ingest_sensor_lines`` over gateway files; new files are picked up on resuming."""
+    ingest_sensor_lines(read_gateway_files_stream(spark, root, max_files_per_trigger), out, checkpoint)
+
+
+def ingest_sensor_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Resumable ingest: typed readings to ``out/readings``, rejects to
-    ``out/quarantine``; each micro-batch is committed once to both."""
-    lines = read_gateway_files_stream(spark, root, max_files_per_trigger)
+    ``out/quarantine``; each micro-batch is parsed and committed once to both."""
     good_sink = batch_folder_sink(f"{out}/readings")
     bad_sink = batch_folder_sink(f"{out}/quarantine")
 

@@ -33,15 +33,20 @@ def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -
 
 def write_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, options: dict[str, str] | None = None,
-                timeout_s: float | None = None) -> None:
-    """Append a stream to files, exactly once, until caught up."""
+                timeout_s: float | None = None, trigger: dict | None = None) -> StreamingQuery | None:
+    """Append a stream to files, exactly once, until caught up.
+
+    With a ``trigger``, such as ``{"processingTime": "10 seconds"}``, the query keeps
+    running and is returned; the caller waits for it or stops it.
+    """
     writer = (stream.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_until_caught_up(writer.start(path), timeout_s)
+    query = writer.start(path)
+    return query if trigger else run_until_caught_up(query, timeout_s)
 
 
 def path_exists(spark, path: str) -> bool:
@@ -59,11 +64,13 @@ def batch_folder_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, i
 
 
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append", timeout_s: float | None = None) -> None:
-    """Run ``fn(batch, batch_id)`` per micro-batch until caught up."""
+                  output_mode: str = "append", timeout_s: float | None = None,
+                  trigger: dict | None = None) -> StreamingQuery | None:
+    """Run ``fn(batch, batch_id)`` per micro-batch until caught up, or, with a ``trigger``,
+    continuously: then the running query is returned."""
     query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).foreachBatch(fn).start())
-    run_until_caught_up(query, timeout_s)
+             .trigger(**(trigger or {"availableNow": True})).foreachBatch(fn).start())
+    return query if trigger else run_until_caught_up(query, timeout_s)
 
 
 def read_latest(spark, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
