@@ -186,12 +186,17 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     step = 0
     while True:
-        open_groups = rows.groupBy("shingle").agg(
-            F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"),
-            F.max("rank").alias("centre")).filter("x != y")
-        groups = written(open_groups.select("shingle", "size", F.col("centre.set_id").alias("centre")),
-                         folder, f"groups-{step}")
-        size = groups.agg(F.sum("size"), F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()
+        parts = rows.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.max("rank").alias("rank"))
+        open_groups = parts.groupBy("shingle").agg(
+            F.count("*").alias("parts"), F.sum("n").alias("size"),
+            F.max("rank").alias("centre"), F.sum(F.col("n").cast("double") * F.col("n")).alias("within")
+        ).filter("parts > 1")
+        # Pairs within one component are settled, so only those across components count.
+        groups = written(open_groups.select(
+            "shingle", "size", F.col("centre.set_id").alias("centre"),
+            ((F.col("size").cast("double") * F.col("size") - F.col("within")) / 2).alias("pairs")),
+            folder, f"groups-{step}")
+        size = groups.agg(F.sum("size"), F.sum("pairs")).first()
         if not size[0]:
             return connected(links, new_work_dir(docs.sparkSession, "components"))
         rows = rows.join(side(groups.select("shingle", "centre")), "shingle")
