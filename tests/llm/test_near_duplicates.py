@@ -58,10 +58,10 @@ def _rows(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("seed", "pairs_per_row"), [(1, 8), (2, 0)])
-def test_same_groups_as_all_pairs(spark, monkeypatch, seed, pairs_per_row):
-    monkeypatch.setattr(near_duplicates, "PAIRS_PER_ROW", pairs_per_row)
-    rows = _rows(seed)[:None if pairs_per_row else 40]
+@pytest.mark.parametrize(("seed", "centres"), [(1, 8), (2, 1)])
+def test_same_groups_as_all_pairs(spark, monkeypatch, seed, centres):
+    monkeypatch.setattr(near_duplicates, "CENTRES", centres)
+    rows = _rows(seed)
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, n_shingles int").repartition(3)
     got = near_duplicate_groups(docs).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _expected(rows)

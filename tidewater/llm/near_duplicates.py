@@ -6,14 +6,15 @@ are common. The join finds all links that matter without comparing all pairs:
 * All shingles have one order, rare ones first. Texts that are similar enough share a
   shingle among the first quarter of each set, so only these prefixes are joined.
   Frequencies come from a counter table of fixed size that covers every document.
-* Length, the position of a common shingle, and counts of shingles per hash range
-  bound how much two sets can share; pairs below the threshold are dropped.
+* The position of the first common shingle bounds how long the other set may be, and
+  counts of shingles per hash range bound how much two sets can share; what cannot
+  reach the threshold is dropped.
 * The rest are verified once, on the whole texts.
 
 Groups may have any size, so pairs within one are not listed. All texts that share a
 shingle are compared with one of them, the centre; those linked to it need no further
-comparison with each other. What is left apart is compared with further centres, and
-at last pair by pair once the groups are small.
+comparison with each other. What is left apart is then compared with the whole group,
+twice as many texts in each step.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow import record_batch, slices
@@ -36,8 +37,8 @@ PERCENT = 75
 COUNTER_BITS = 20
 #: Shingles are counted in so many hash ranges, to bound how many two sets share.
 RANGES = 256
-#: Pairs are listed when their number is at most this many times that of the rows.
-PAIRS_PER_ROW = 8
+#: Groups of at most so many texts are compared in full at once.
+CENTRES = 8
 
 
 def shingle_counters(docs: DataFrame) -> np.ndarray:
@@ -129,52 +130,56 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def candidate_pairs(rows: DataFrame, others: DataFrame, sets: DataFrame, percent: int,
-                    all_common: bool) -> DataFrame:
-    """Pairs from joining ``rows`` with ``others`` on a shingle that pass all filters.
+def candidate_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a row and a chosen row with the same shingle that may be linked.
 
-    Pairs already in one component are left out. A common shingle at positions i and j
-    leaves at most min(i, j) common ones before it, and the shorter rest after it. If
-    ``all_common`` shingles of both prefixes are joined, their number counts: all other
-    common shingles lie behind the prefix of one of the two.
+    Pairs already in one component are left out, and those whose sets have too different
+    counts per hash range.
     """
-    o = others.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "root", "n", "at")))
-    bound = F.least("at", "at_b") + F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
-    length = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    if all_common:  # every pair of a group once
-        o = o.withColumnRenamed("shingle", "s")
-        joined = rows.join(o, (F.col("shingle") == F.col("s")) & (F.col("set_id") < F.col("set_id_b")))
-    else:
-        joined = rows.join(o, "shingle")
-    found = (joined.filter("root != root_b").filter(length)
-             .filter(_enough(bound, F.col("n"), F.col("n_b"), percent))
-             .groupBy(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
-             .agg(F.count("*").alias("shared")))
-    for side in ("a", "b"):
-        found = found.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
-                                       F.col("ranges").alias(f"ranges_{side}")), side)
+    chosen = rows.filter("chosen").select(
+        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "root", "n", "longest")))
+    found = (rows.join(chosen, "shingle")
+             .filter("root != root_b and n <= longest_b and n_b <= longest")
+             .filter("not chosen or set_id < set_id_b")
+             .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
+             .distinct())
+    for end in ("a", "b"):
+        found = found.join(sets.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"),
+                                       F.col("ranges").alias(f"ranges_{end}")), end)
     common = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    found = found.filter(_enough(common, F.col("n_a"), F.col("n_b"), percent))
-    if all_common:
-        behind = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
-        found = found.filter(_enough(F.col("shared") + behind, F.col("n_a"), F.col("n_b"), percent))
-    return found.select("a", "b")
+    return found.filter(_enough(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+
+def joined_prefixes(stored: DataFrame, folder: str, percent: int) -> DataFrame:
+    """The rows ``(shingle, set_id, n, longest)`` over which sets can find each other.
+
+    If a shingle at position i of a set is the first that it has in common with another,
+    at most n - i are common. That bounds how long the other set may be (``longest``).
+    Rows for which no set of a fitting length has the shingle are dropped.
+    """
+    flat = stored.filter("n_shingles > 0").select(
+        "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle")).select(
+        "shingle", "set_id", "n", F.expr(f"int((n - at) * {100 + percent}L div {percent} - n)").alias("longest"))
+    repeated = written(flat.groupBy("shingle").count().filter("count > 1").select("shingle"), folder, "repeated")
+    rows = written(flat.join(side(repeated), "shingle").dropDuplicates(["shingle", "set_id"]), folder, "common")
+    lengths = written(rows.groupBy("shingle", "n").agg(F.max("longest").alias("longest"), F.count("*").alias("sets")),
+                      folder, "lengths")
+    others = lengths.groupBy("shingle").agg(F.collect_list(F.struct("n", "longest", "sets")).alias("others")).filter(
+        "size(others) > 1 or others[0].sets > 1")
+    fits = F.exists("others", lambda o: (o["n"] <= F.col("longest")) & (F.col("n") <= o["longest"])
+                    & ((o["n"] != F.col("n")) | (o["sets"] > 1)))
+    return written(rows.join(F.broadcast(others) if is_small(lengths, 16 << 20) else others, "shingle")
+                   .filter(fits).drop("others"), folder, "fitting")
 
 
 def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -> DataFrame:
     """Components ``(node, root)`` of the different shingle sets that have links."""
-    flat = stored.filter("n_shingles > 0").select(
-        "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-    common = written(flat.groupBy("shingle").count().filter("count > 1").select("shingle"), folder, "repeated")
-    rows = written(flat.join(side(common), "shingle").dropDuplicates(["shingle", "set_id"]), folder, "common-0")
-    several = written(rows.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
-                      .filter("x != y").select("shingle"), folder, "several")
-    rows = written(rows.join(side(several), "shingle"), folder, "common-1")
+    rows = joined_prefixes(stored, folder, percent)
     # Texts to which many others are similar have few shingles of their own: they are
     # the best centres.
     shared = rows.groupBy("set_id").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-    sets = written(shared.join(stored.groupBy("set_id").agg(
-        F.min("text_id").alias("text_id"), F.first("ranges").alias("ranges")), "set_id"), folder, "sets")
+    sets = written(stored.groupBy("set_id").agg(F.min("text_id").alias("text_id"), F.first("ranges").alias("ranges"))
+                   .join(side(written(shared, folder, "shared")), "set_id"), folder, "sets")
     needed = sets.select("text_id")
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(
         F.broadcast(needed) if is_small(needed) else needed, "text_id", "left_semi")
@@ -184,33 +189,32 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
     rows = written(rows.join(side(sets.select("set_id", rank.alias("rank"))), "set_id")
                    .withColumn("root", F.col("set_id")), folder, "rows-0")
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    roots = links.toDF("node", "root")
     step = 0
     while True:
-        parts = rows.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.max("rank").alias("rank"))
-        open_groups = parts.groupBy("shingle").agg(
-            F.count("*").alias("parts"), F.sum("n").alias("size"),
-            F.max("rank").alias("centre"), F.sum(F.col("n").cast("double") * F.col("n")).alias("within")
-        ).filter("parts > 1")
-        # Pairs within one component are settled, so only those across components count.
-        groups = written(open_groups.select(
-            "shingle", "size", F.col("centre.set_id").alias("centre"),
-            ((F.col("size").cast("double") * F.col("size") - F.col("within")) / 2).alias("pairs")),
+        parts = rows.groupBy("shingle", "root").agg(F.count("*").alias("sets"), F.max("rank").alias("rank"))
+        groups = written(parts.groupBy("shingle").agg(
+            F.count("*").alias("parts"), F.sum("sets").alias("size"),
+            F.max(F.struct("sets", "rank", "root")).alias("main")).filter("parts > 1").select(
+            "shingle", "size", F.col("main.root").alias("main"), F.col("main.rank.set_id").alias("centre")),
             folder, f"groups-{step}")
-        size = groups.agg(F.sum("size"), F.sum("pairs")).first()
-        if not size[0]:
-            return connected(links, new_work_dir(docs.sparkSession, "components"))
-        rows = rows.join(side(groups.select("shingle", "centre")), "shingle")
-        centres = rows.filter("set_id = centre")
-        last = step > 0 and size[1] <= PAIRS_PER_ROW * size[0]
-        pairs = candidate_pairs(rows, rows if last else centres,
-                                sets, percent, all_common=last)
-        new = written(verified(pairs, texts, percent), folder, f"links-{step}")
-        links = links.union(new)
-        roots = connected(links, new_work_dir(docs.sparkSession, "components"))
-        if last:
+        if groups.isEmpty():
             return roots
+        rows = rows.join(side(groups), "shingle")
+        if step == 0:
+            rows = rows.withColumn("chosen", F.expr(f"set_id = centre or size <= {CENTRES}"))
+        else:  # sets outside the largest component of their group, more of them each time
+            outside = Window.partitionBy("shingle").orderBy(F.col("rank").desc())
+            next_ones = (rows.filter("root != main").select("shingle", "set_id", "rank")
+                         .withColumn("place", F.row_number().over(outside))
+                         .filter(F.col("place") <= CENTRES << step).select("shingle", "set_id", F.lit(True).alias("chosen")))
+            rows = rows.join(side(written(next_ones, folder, f"centres-{step}")), ["shingle", "set_id"], "left").withColumn(
+                "chosen", F.coalesce("chosen", F.lit(False)))
+        links = links.union(written(verified(candidate_pairs(rows, sets, percent), texts, percent),
+                                    folder, f"links-{step}"))
+        roots = connected(links, new_work_dir(docs.sparkSession, "components"))
         step += 1
-        rows = written(rows.filter("set_id != centre").drop("centre", "root").join(
+        rows = written(rows.filter("not chosen").select("shingle", "set_id", "n", "longest", "rank").join(
             side(roots.select(F.col("node").alias("set_id"), "root")), "set_id", "left")
             .withColumn("root", F.coalesce("root", "set_id")), folder, f"rows-{step}")
 
