@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 from tidewater.operators.sequence import Chunking
 from tidewater.plans import metrics, sensors, text, topic
 
-SMALL = Chunking(rows_per_chunk=500, max_chunks=512)
+SMALL = Chunking(rows_per_chunk=500)
 
 CASES = [
     (metrics.host_running_count, metrics.HOST_ROW_NUMBERS_SQL),

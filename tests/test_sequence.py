@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.sequence import Chunking, Measure, add_chunk, lookback, running
 
-SMALL = Chunking(rows_per_chunk=37, max_chunks=64)
+SMALL = Chunking(rows_per_chunk=37)
 
 
 def _data(spark, n=900, seed=7):
@@ -91,7 +91,7 @@ def test_chunks_split_a_burst_evenly(spark):
     # Nine in ten rows fall in a narrow range of the order column.
     rows = [(i,) for i in range(9000)] + [(10_000_000 + i * 100_000,) for i in range(1000)]
     df = spark.createDataFrame(rows, "seq long")
-    chunked, n = add_chunk(df, "seq", Chunking(rows_per_chunk=500, max_chunks=64))
+    chunked, n = add_chunk(df, "seq", Chunking(rows_per_chunk=500))
     sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
     assert n == 20 and sum(sizes) == 10_000 and max(sizes) <= 2 * 500
 
@@ -115,3 +115,12 @@ def test_only_hot_keys_are_cut(spark):
     framed = lookback(df, ["k"], ["seq"], 2, lambda w2: {"p": F.lag("v", 2).over(w2)}, chunking=SMALL)
     exp2 = df.select("*", F.lag("v", 2).over(Window.partitionBy("k").orderBy("seq")).alias("p"))
     assert _collect(framed, ["p"]) == _collect(exp2, ["p"])
+
+
+def test_key_just_over_the_limit_gets_two_chunks(spark):
+    # Key 1 spans the whole order range next to a key with many chunks.
+    rows = [(i, 1 if i % 45 == 0 else 0) for i in range(1800)]
+    df = spark.createDataFrame(rows, "seq long, k long")
+    chunked, n = add_chunk(df, "seq", SMALL, keys=["k"])
+    chunks = {r["k"]: r["n"] for r in chunked.groupBy("k").agg(F.countDistinct("_chunk").alias("n")).collect()}
+    assert n > 20 and chunks[1] == 2 and chunks[0] > 20

@@ -9,9 +9,9 @@ Both helpers here cut the order range into chunks of bounded size and treat
 ``(key, chunk)`` as the window partition:
 
 * ``running`` aggregates whole chunks (a partial aggregate, so nothing large is
-  shuffled), prefix-combines the chunk totals per key (a table of at most
-  ``max_chunks`` rows per key) and adds each combined total as one extra row at
-  the head of its chunk; a single window pass then gives every row its value.
+  shuffled), prefix-combines the chunk totals per key and adds each combined
+  total as one extra row at the head of its chunk; a single window pass then
+  gives every row its value.
 * ``lookback`` copies the last ``k`` rows of each chunk (a per-task top-k before
   the shuffle) into the chunks that follow, so one window pass sees every row
   a chunk's first rows look back to.
@@ -31,6 +31,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewater.operators.enrich import is_small
+
 CHUNK = "_chunk"
 
 
@@ -38,61 +40,74 @@ CHUNK = "_chunk"
 class Chunking:
     """How finely the order range is cut.
 
-    ``rows_per_chunk`` bounds the rows of one chunk (all keys together), so no
-    window task sees more of a hot key than that; ``max_chunks`` bounds the
-    per-key table of chunk totals.
+    A chunk holds about ``rows_per_chunk`` rows, and hardly more than twice as many.
     """
     rows_per_chunk: int = 1 << 20
-    max_chunks: int = 1 << 17
 
 
 DEFAULT_CHUNKING = Chunking()
 
 
+def _range_starts(df: DataFrame, order_col: str, n: int) -> list[float]:
+    """Where each of ``n`` ranges of the order column with about equally many rows
+    starts, but for the first. Only that column is dealt out by range."""
+    values = df.select(F.col(order_col).cast("double").alias("_v")).filter("_v is not null and not isnan(_v)")
+    ranges = values.repartitionByRange(n, "_v").select("_v", F.spark_partition_id().alias("_range"))
+    return sorted(r["_v"] for r in ranges.groupBy("_range").agg(F.min("_v").alias("_v")).collect())[1:]
+
+
 def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKING,
               min_chunks: int = 1, keys: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Add ``_chunk``: ranges of ``order_col`` holding about equally many rows.
 
-    Returns the frame and the number of chunks. A row count sizes the number of
-    chunks; approximate quantiles of the order column (a mergeable sketch, one
-    pass) give the boundaries, so a burst of rows in a narrow range is split as
-    finely as any other; each row's chunk is found by binary search. Rows with a
-    null order value go to chunk -1, which sorts first. ``min_chunks`` spreads
-    even small inputs over that many chunks (used when there is no key to spread
-    the work).
-
-    With ``keys``, only hot keys are cut: keys with more rows than one chunk
-    holds. There are at most ``rows / rows_per_chunk`` of them, so that set is
-    broadcast; every other key stays whole in chunk 0, which is already within
-    the chunk size.
+    Returns the frame and the number of ranges. A row count sizes their number, and
+    they hold about equally many rows, so a burst of rows in a narrow range is split as
+    finely as any other; each row's range is found by binary search. Rows with a null
+    order value come first. ``min_chunks`` spreads even small inputs over that many
+    chunks (used when there is no key to spread the work).
+
+    With ``keys``, only hot keys are cut: keys with more rows than one chunk holds. The
+    rows of each are counted per range, and neighbouring ranges are joined until they
+    fill a chunk, so a key gets as many chunks as its own size needs. Every other key
+    stays whole in chunk 0.
     """
     n = df.count()
-    n_chunks = max(1, min(chunking.max_chunks, max(min_chunks, math.ceil(n / chunking.rows_per_chunk)), n))
+    n_chunks = max(1, min(max(min_chunks, math.ceil(n / chunking.rows_per_chunk)), n))
+    whole = df.withColumn(CHUNK, F.lit(0)), 1
     if n_chunks == 1:
-        return df.withColumn(CHUNK, F.lit(0)), 1
+        return whole
     keys = list(keys)
-    hot = None
+    cut = df
     if keys:
         hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
                .filter(F.col("_rows") > chunking.rows_per_chunk)
-               .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot")))
-        if hot.limit(1).count() == 0:
-            return df.withColumn(CHUNK, F.lit(0)), 1
-    probs = [i / n_chunks for i in range(1, n_chunks)]
-    bounds = df.agg(F.percentile_approx(F.col(order_col), probs, max(1_000, 20 * n_chunks))).first()[0]
-    splits = sorted({float(b) for b in (bounds or [])})
+               .select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
+        if hot.isEmpty():
+            return whole
+        cut = df.join(F.broadcast(hot) if is_small(hot) else hot,
+                      [df[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys], "left_semi")
+    splits = sorted(set(_range_starts(cut, order_col, n_chunks)))
     if not splits:
-        return df.withColumn(CHUNK, F.lit(0)), 1
+        return whole
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value",
                             outputCol="_bucket", handleInvalid="keep")
-    staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
-    split = F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int"))
-    if hot is not None:
-        cond = [staged[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
-        staged = staged.join(F.broadcast(hot), on=cond, how="left")
-        split = F.when(F.col("_hot").isNotNull(), split).otherwise(F.lit(0))
-    chunked = bucketizer.transform(staged).withColumn(CHUNK, split)
-    return chunked.select(*df.columns, CHUNK), len(splits) + 1
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        return bucketizer.transform(rows.withColumn("_order_value", F.col(order_col).cast("double"))).withColumn(
+            CHUNK, F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int"))
+        ).select(*df.columns, CHUNK)
+
+    if not keys:
+        return ranged(df), len(splits) + 1
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    pieces = ranged(cut).groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(k).alias(f"_hot_{k}") for k in keys], F.col(CHUNK).alias("_range"),
+        F.floor(before / chunking.rows_per_chunk).cast("int").alias("_piece"))
+    rows = ranged(df)
+    same = [rows[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys] + [rows[CHUNK] == F.col("_range")]
+    chunked = rows.join(F.broadcast(pieces) if is_small(pieces) else pieces, same, "left")
+    return chunked.select(*df.columns, F.coalesce("_piece", F.lit(0)).alias(CHUNK)), len(splits) + 1
 
 
 def materialize(df: DataFrame, n_chunks: int) -> DataFrame:
