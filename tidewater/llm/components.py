@@ -36,7 +36,7 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     def keep(df: DataFrame) -> DataFrame:
         return written(df, folder, f"step-{next(numbers)}")
 
-    roots, links = None, keep(links.filter("a != b").distinct())
+    roots, links = None, keep(links.select("a", "b").filter("a != b").distinct())
     while True:
         ways = links.union(links.select("b", "a"))
         up = keep(ways.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).select(

@@ -172,6 +172,19 @@ def joined_prefixes(stored: DataFrame, folder: str, percent: int) -> DataFrame:
                    .filter(fits).drop("others"), folder, "fitting")
 
 
+def extended(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links. Only the new links are followed, between the roots
+    that their ends had before."""
+    known = side(roots)
+    for end in ("a", "b"):
+        links = links.join(known.withColumnRenamed("node", end), end, "left").withColumn(
+            end, F.coalesce("root", end)).drop("root")
+    joined = connected(links, new_work_dir(roots.sparkSession, "components"))
+    above = side(joined.select(F.col("node").alias("root"), F.col("root").alias("above")))
+    moved = roots.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+    return moved.union(joined.join(known.select("node"), "node", "left_anti"))
+
+
 def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -> DataFrame:
     """Components ``(node, root)`` of the different shingle sets that have links."""
     rows = joined_prefixes(stored, folder, percent)
@@ -188,8 +201,7 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
     rank = F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set_id")
     rows = written(rows.join(side(sets.select("set_id", rank.alias("rank"))), "set_id")
                    .withColumn("root", F.col("set_id")), folder, "rows-0")
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    roots = links.toDF("node", "root")
+    roots = docs.sparkSession.createDataFrame([], "node bigint, root bigint")
     step = 0
     while True:
         parts = rows.groupBy("shingle", "root").agg(F.count("*").alias("sets"), F.max("rank").alias("rank"))
@@ -210,9 +222,8 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
                          .filter(F.col("place") <= CENTRES << step).select("shingle", "set_id", F.lit(True).alias("chosen")))
             rows = rows.join(side(written(next_ones, folder, f"centres-{step}")), ["shingle", "set_id"], "left").withColumn(
                 "chosen", F.coalesce("chosen", F.lit(False)))
-        links = links.union(written(verified(candidate_pairs(rows, sets, percent), texts, percent),
-                                    folder, f"links-{step}"))
-        roots = connected(links, new_work_dir(docs.sparkSession, "components"))
+        links = written(verified(candidate_pairs(rows, sets, percent), texts, percent), folder, f"links-{step}")
+        roots = written(extended(roots, links), folder, f"roots-{step}")
         step += 1
         rows = written(rows.filter("not chosen").select("shingle", "set_id", "n", "longest", "rank").join(
             side(roots.select(F.col("node").alias("set_id"), "root")), "set_id", "left")
