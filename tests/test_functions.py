@@ -102,7 +102,9 @@ def test_avg_sql_aggregate_matches_native(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("a", 2.0), ("b", None), ("c", float("nan")),
                                 ("c", 1.0)], "id string, t double")
     df.createOrReplaceTempView("temps_for_avg")
-    sql = {r[0]: r[1] for r in spark.sql("SELECT id, avgTempT(t) FROM temps_for_avg GROUP BY id").collect()}
+    means = spark.sql("SELECT id, avgTempT(t) FROM temps_for_avg GROUP BY id")
+    assert "partial_avg" in means._jdf.queryExecution().executedPlan().toString()
+    sql = {r[0]: r[1] for r in means.collect()}
     native = {r[0]: r[1] for r in df.groupBy("id").agg(udfs.avg_temp("t")).collect()}
     assert sql["a"] == native["a"] == 1.5
     assert sql["b"] is None and native["b"] is None

@@ -88,16 +88,14 @@ def avg_temp(c: str) -> Column:
 def register_avg_temp(spark: SparkSession, name: str = "avgTemp") -> None:
     """Register ``name(double) -> double`` as a SQL aggregate function.
 
-    This is an Arrow grouped-aggregate function: Spark ships each group's values
-    to one Python worker, so prefer ``avg_temp`` for very large groups.
+    The name stands for Spark's own mean in this session, so groups of any size are
+    aggregated before the shuffle and no value is sent to Python.
     """
-
-    @F.arrow_udf("double")
-    def _avg(values: pa.Array) -> float:
-        count = pc.count(values, mode="only_valid").as_py()
-        return None if count == 0 else pc.sum(values, skip_nulls=True).as_py() / count
-
-    spark.udf.register(name, _avg)
+    registry = spark._jsparkSession.sessionState().functionRegistry()
+    identifier = spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier
+    mean = identifier("avg")
+    registry.registerFunction(identifier(name), registry.lookupFunction(mean).get(),
+                              registry.lookupFunctionBuilder(mean).get())
 
 
 # --- user accumulators: create, add, merge, result ----------------------------------------
