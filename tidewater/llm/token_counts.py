@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import encode_documents, tokenizer_path
+from tidewater.llm.components import written
+from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table
 
 LENGTHS_PER_SPAN = 1024
@@ -65,4 +67,6 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
 def token_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of the documents for every context limit."""
     docs = read_table(spark, data_dir, "documents")
-    return totals_by_limit(length_histogram(docs, tokenizer_path()))
+    # The totals read the histogram twice; stored, the documents are encoded once.
+    histogram = written(length_histogram(docs, tokenizer_path()), new_work_dir(spark, "token-lengths"), "histogram")
+    return totals_by_limit(histogram)
