@@ -52,6 +52,16 @@ def test_thresholds_follow_the_group(spark):
     assert rejected == {5000}
 
 
+def test_much_junk_does_not_hide_itself(spark):
+    # Made-up texts: two of five in the source are full of symbols.
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"{rng.choice(['panel', 'of', 'valve'])}{rng.randrange(999)}" + "#$" * (i % 5 < 2)
+                         for _ in range(60)), "en", "forum") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    rejected = {r.doc_id for r in judge(docs).filter("not verdict.kept").collect()}
+    assert rejected == {i for i in range(500) if i % 5 < 2}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
     assert judge(docs).collect() == []

@@ -24,7 +24,9 @@ MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 #: A group with fewer documents takes the thresholds of its language, then of all.
 MIN_GROUP = 200
-#: Limits lie this many interquartile ranges above the upper quartile.
+#: Limits lie this many interquartile ranges above the upper quartile. Both are taken
+#: from the lower half, as if the upper one mirrored it: up to half of a group may be
+#: junk without moving its limit out of reach.
 FENCE = 8
 #: Rates, with the least interquartile range assumed for each, so that groups whose
 #: documents are all alike do not reject the first one that differs a little.
@@ -103,8 +105,9 @@ def group_thresholds(counted: DataFrame, counts: str = "counts") -> DataFrame:
     def limits(df: DataFrame, name: str, *keys: str) -> DataFrame:
         def limit(rate: str) -> Column:
             q = [F.when(F.kll_sketch_get_n_double(rate) > 0, F.kll_sketch_get_quantile_double(rate, F.lit(x)))
-                 for x in (0.25, 0.75)]
-            return q[1] + FENCE * F.greatest(q[1] - q[0], F.lit(LEAST_RANGE[rate]))
+                 for x in (0.25, 0.5)]
+            half = q[1] - q[0]
+            return q[1] + half + FENCE * F.greatest(2 * half, F.lit(LEAST_RANGE[rate]))
         return df.select(*keys, F.col("n").alias(f"{name}_n"),
                          F.struct(*(limit(r).alias(r) for r in rates)).alias(name))
 
