@@ -27,8 +27,11 @@ def passing_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def passing_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality model finds rather good than bad."""
-    net = fit(docs, read_table(spark, data_dir, "labels"), ~held_out(F.col("doc_id")))
+    """Documents that the quality model finds rather good than bad.
+
+    It learns from all labelled documents, since few bad ones get past the rules."""
+    everything, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    net = fit(everything, labels, ~held_out(F.col("doc_id")))
     return score_documents(docs, net, "__score").filter("__score >= 0.5").drop("__score")
 
 

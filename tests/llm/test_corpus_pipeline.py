@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tidewater.llm.quality_model import held_out
 
 
 def test_stages_narrow_the_corpus(spark, sf001, tmp_path):
@@ -17,3 +20,15 @@ def test_stages_narrow_the_corpus(spark, sf001, tmp_path):
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_model_learns_from_documents_that_earlier_stages_dropped(spark, tmp_path):
+    # Made-up texts: prose is labelled good, runs of marks bad.
+    rows = [(i, f"the valve of panel {i} was closed in the morning " * 3 if i % 2 else f"%%$# {i} ##$$ @@!! " * 8)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    left = docs.filter((F.col("doc_id") % 2 == 1) | held_out(F.col("doc_id")))
+    kept = {r.doc_id for r in corpus_pipeline.passing_model(spark, left, str(tmp_path)).collect()}
+    assert kept == set(range(1, 400, 2))
