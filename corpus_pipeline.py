@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import tokenizer_path
-from tidewater.llm.near_duplicates import near_duplicate_groups
+from tidewater.llm.near_duplicates import first_of_groups
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import fit, held_out, score_documents
 from tidewater.llm.quality_rules import judge
@@ -38,19 +38,18 @@ def passing_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of repeated rows one stays. A document without an id stays unless its group has
-    one with an id.
+    Of repeated rows one stays. A document without an id stays only if it is the first
+    of a group in which none has an id.
     """
-    first = near_duplicate_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = first.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id")).agg(
-        (F.count("*") > 1).alias("__repeated"))
-    path = new_work_dir(spark, "kept-documents") + "/ids"
-    ids.write.parquet(path)
-    ids = spark.read.parquet(path)
-    kept = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).join(
-        F.broadcast(ids) if is_small(ids) else ids, "__id")
+    path = new_work_dir(spark, "kept-documents") + "/keys"
+    first_of_groups(docs).select(F.struct("doc_id", "text_id").alias("__key"),
+                                 (F.col("copies") > 1).alias("__repeated")).write.parquet(path)
+    keys = spark.read.parquet(path)
+    text_id = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    kept = docs.withColumn("__key", F.struct("doc_id", text_id.alias("text_id"))).join(
+        F.broadcast(keys) if is_small(keys) else keys, "__key")
     once = kept.filter("not __repeated")
-    repeated = kept.filter("__repeated").dropDuplicates(["__id", "text"])
+    repeated = kept.filter("__repeated").dropDuplicates(["__key", "text"])
     return once.unionByName(repeated).select(docs.columns)
 
 

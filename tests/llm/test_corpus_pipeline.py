@@ -32,3 +32,17 @@ def test_model_learns_from_documents_that_earlier_stages_dropped(spark, tmp_path
     left = docs.filter((F.col("doc_id") % 2 == 1) | held_out(F.col("doc_id")))
     kept = {r.doc_id for r in corpus_pipeline.passing_model(spark, left, str(tmp_path)).collect()}
     assert kept == set(range(1, 400, 2))
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    # Made-up texts: long ones that differ in a word are near copies.
+    def text(topic, last):
+        return " ".join(f"{topic}{i}" for i in range(60)) + " " + last
+
+    rows = [(None, text("lone", "a")), (1, text("pump", "a")), (None, text("pump", "b")), (None, text("pump", "c")),
+            (None, text("mast", "a")), (None, text("mast", "b")), (2, text("gate", "a")), (3, text("gate", "b")),
+            (3, text("sail", "a")), (4, text("sail", "b")), (5, text("rope", "a")), (5, text("rope", "a"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text[:4]) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(None, "lone"), (1, "pump"), (None, "mast"), (2, "gate"), (3, "sail"), (5, "rope")], key=str)

@@ -230,6 +230,29 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
             .withColumn("root", F.coalesce("root", "set_id")), folder, f"rows-{step}")
 
 
+def group_members(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Every document as ``doc_id, text_id, n_shingles, root``; near duplicates have one
+    root, and texts without words none."""
+    folder = new_work_dir(docs.sparkSession, "near-duplicates")
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    stored = written(prefixes(docs, percent), folder, "prefixes")
+    roots = linked_sets(docs, stored, folder, percent)
+    return stored.select("doc_id", "text_id", "n_shingles", "set_id").join(
+        roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+
+
+def first_of_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, text_id, copies``: the document with the smallest id of each group, and
+    how many rows are equal to it. Null ids come last; texts without words are each a
+    group of their own. ``text_id`` is the hash of the text, where null counts as empty."""
+    different = group_members(docs, percent).groupBy("root", "doc_id", "text_id").agg(F.count("*").alias("copies"))
+    columns = ("doc_id", "text_id", "copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *columns)).alias("first")
+    return different.filter("root is not null").groupBy("root").agg(first).select(
+        *(F.col(f"first.{c}") for c in columns)).union(different.filter("root is null").select(*columns))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Every document with ``n_shingles`` and ``component_id``, the smallest id that can
     be reached over links, its own included.
@@ -238,13 +261,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     get one row each. Null ids are ignored when the smallest is sought. Other columns are
     dropped.
     """
-    folder = new_work_dir(docs.sparkSession, "near-duplicates")
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    stored = written(prefixes(docs, percent), folder, "prefixes")
-    roots = linked_sets(docs, stored, folder, percent)
-    members = stored.select("doc_id", "n_shingles", "set_id").join(
-        roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    members = group_members(docs, percent)
     smallest = (members.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest")))
     return members.join(smallest, "root", "left").select(
         "doc_id", "n_shingles",
