@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tidewater.llm.url_filter import filter_urls
 
 
@@ -38,6 +40,17 @@ def test_model_learns_from_labelled_urls(spark):
     assert got[1000].rule is None and got[1000].blocked_score > 0.5 > got[1001].blocked_score
 
 
+def test_copies_of_one_url_do_not_fill_the_sample(spark):
+    rules = [("block", "ads.test/"), ("allow", "news.test/")]
+    urls = [f"http://ads.test/{i * 7919}{i * 104729}?a={i}&b=2&c=3" for i in range(200)]
+    urls += [f"http://news.test/story/page{'abcdefgh'[i % 8]}{'abcdefgh'[i // 8 % 8]}" for i in range(64)]
+    first = spark.createDataFrame([(u,) for u in urls], "url string").orderBy(F.xxhash64("url")).first().url
+    urls += [first] * 500 + ["http://other.test/99812730019?x=1&y=2&z=3", "http://other.test/story/paged"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages, rules, max_training_urls=150).collect()}
+    assert (got[len(urls) - 2], got[len(urls) - 1]) == ("block", "allow")
+
+
 def test_nothing_to_learn(spark):
     empty = spark.createDataFrame([], "page_id bigint, url string")
     assert filter_urls(empty).collect() == []

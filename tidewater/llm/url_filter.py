@@ -23,8 +23,8 @@ from tidewater.sources.tables import read_table
 #: (verdict, host and path prefix). A rule covers the host and all its subdomains.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
-#: Labelled URLs used to fit the trees: those with the smallest hashes, so the choice
-#: depends on neither order nor partitions. Suffix statistics use all labelled URLs.
+#: Different labelled URLs used to fit the trees: those with the smallest hashes, so the
+#: choice depends on neither order, partitions nor copies. Suffix statistics use all labelled URLs.
 MAX_TRAINING_URLS = 20_000
 FEATURES = ("length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -93,7 +93,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_c
             {c: F.coalesce(F.col(c).cast("double"), F.lit(0.5 if c == "suffix_blocked" else 0.0))
              for c in FEATURES}))
 
-    examples = labelled.orderBy(F.xxhash64("url"), "url").limit(max_training_urls)
+    different = labelled.select("url", "path", "suffix", "label").distinct()
+    examples = different.orderBy(F.xxhash64("url"), "url").limit(max_training_urls)
     trees = GBTClassifier(maxIter=12, maxDepth=4, seed=7, checkpointInterval=-1)
     model = trees.fit(featured(examples).select("label", "features"))
     predicted = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
