@@ -92,7 +92,7 @@ def test_window_stream_drops_late_rows_like_the_watermark(spark):
         stamp = time.time() - 1000 + i
         os.utime(path, (stamp, stamp))
     stream = read_table_stream(spark, root, "host_metrics", 1)
-    got, _ = _run(spark, jobs.metric_window_stream(stream))
+    got, _ = _run(spark, jobs.metric_window_stream(stream, "300 milliseconds"))
     assert sorted((r["window_end"], r["sum_value"]) for r in got.collect()) == [(11000, 11.0), (13000, 4.0)]
 
 
@@ -154,7 +154,7 @@ def test_sql_projection_on_a_stream(spark, sf001):
     _same(got, metrics.metric_sql_projection(spark, sf001))
 
 
-def test_keyed_timers_emit_every_reading(spark, sf001):
+def test_lengths_are_given_for_every_reading(spark, sf001):
     root = split_table(sf001, "sensor_readings", "seq", 3)
     got, _ = _run(spark, jobs.keyed_timer_lengths(read_table_stream(spark, root, "sensor_readings", 1)))
     _same(got, sensors.keyed_timer_lengths(spark, sf001))
@@ -197,20 +197,6 @@ def _with_closing_row(spark, root, name, row):
     os.utime(path, (stamp, stamp))
 
 
-def test_over_rows_stream_equals_batch_when_nothing_is_late(spark, sf001):
-    root = split_table(sf001, "host_metrics", "upload_time, seq", 3)
-    _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
-    got, _ = _run(spark, jobs.over_rows_summary(read_table_stream(spark, root, "host_metrics", 1)))
-    _same(got.filter("host_id <> -1"), metrics.over_rows_summary(spark, sf001))
-
-
-def test_rising_alert_stream_equals_batch_when_nothing_is_late(spark, sf001):
-    root = split_table(sf001, "sensor_readings", "timestamp, seq", 3)
-    _with_closing_row(spark, root, "sensor_readings", (-1, "~closing", 9_000_000_000, 0.0))
-    got, _ = _run(spark, jobs.rising_temp_alert(read_table_stream(spark, root, "sensor_readings", 1)))
-    _same(got.filter("id <> '~closing'"), sensors.rising_temp_alert(spark, sf001))
-
-
 def test_topic_rollup_stream_ends_equal_to_batch(spark, sf001):
     root = split_table(sf001, "metric_messages", "broker_time", 3)
     got = _run_update(spark, jobs.metric_topic_to_rollup(read_table_stream(spark, root, "metric_messages", 1)),
@@ -241,11 +227,11 @@ def test_window_aggregates_stream_equal_batch_when_nothing_is_late(spark, sf001)
     root = split_table(sf001, "host_metrics", "upload_time, seq", 3)
     _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
     stream = lambda: read_table_stream(spark, root, "host_metrics", 1)
-    got, _ = _run(spark, jobs.windowed(stream(), 10_000, {"cnt": F.count(F.lit(1))}))
+    got, _ = _run(spark, jobs.windowed(stream(), 10_000, {"cnt": F.count(F.lit(1))}, "300 milliseconds"))
     _same(got.filter("host_id <> -1"), metrics.tumble_count(spark, sf001))
     rest = ["endpoint_id", "metric_id", "collect_time", "agent", "aggregate", "upload_time", "metric_value_str"]
     got, _ = _run(spark, jobs.windowed(stream(), 15_000, {"metric_value": F.sum("metric_value"),
-                                                           "first": first_row_fields(rest)}))
+                                                           "first": first_row_fields(rest)}, "300 milliseconds"))
     got = got.filter("host_id <> -1").select("host_id", "window_start", "metric_value",
                                              *[F.col(f"first.{c}").alias(c) for c in rest])
     _same(got, metrics.tumble_sum_first(spark, sf001))
@@ -257,14 +243,12 @@ def test_running_max_stream_equals_batch(spark, sf001):
     _same(got, sensors.sensor_running_max(spark, sf001))
 
 
-def _two_runs(spark, sf001, name, order, make_stream_job, closing=None):
+def _two_runs(spark, sf001, name, order, make_stream_job):
     """Run a stream over the first half of the files, stop, add the rest, resume."""
     root = split_table(sf001, name, order, 4, last=2)
     tmp = tempfile.mkdtemp(prefix="tidewater-restart-")
     _run(spark, make_stream_job(read_table_stream(spark, root, name, 1)), tmp)
     split_table(sf001, name, order, 4, root=root, first=2)
-    if closing is not None:
-        _with_closing_row(spark, root, name, closing)
     got, _ = _run(spark, make_stream_job(read_table_stream(spark, root, name, 1)), tmp)
     return got
 
@@ -276,12 +260,6 @@ def test_keyed_state_survives_restart(spark, sf001):
           metrics.temp_jump_alert(spark, sf001))
 
 
-def test_rising_alert_timers_and_buffer_survive_restart(spark, sf001):
-    got = _two_runs(spark, sf001, "sensor_readings", "timestamp, seq", jobs.rising_temp_alert,
-                    closing=(-1, "~closing", 9_000_000_000, 0.0))
-    _same(got.filter("id <> '~closing'"), sensors.rising_temp_alert(spark, sf001))
-
-
 def test_topic_ingest_resumes_without_loss_or_doubles(spark, sf001):
     root = split_table(sf001, "metric_messages", "broker_time", 4, last=2)
     out, ckpt = tempfile.mkdtemp(prefix="tidewater-topic-"), tempfile.mkdtemp(prefix="tidewater-ck-")
@@ -326,7 +304,7 @@ def test_sensor6_csv_stream(spark, sf001):
 def test_sql_window_summary_on_a_stream(spark, sf001):
     root = split_table(sf001, "host_metrics", "upload_time, seq", 3)
     _with_closing_row(spark, root, "host_metrics", (-1, -1, None, 1, 0.0, None, None, None, 9_000_000_000_000, None))
-    got, _ = _run(spark, jobs.tumble_summary_sql(spark, read_table_stream(spark, root, "host_metrics", 1)))
+    got, _ = _run(spark, jobs.tumble_summary_sql(spark, read_table_stream(spark, root, "host_metrics", 1), "300 milliseconds"))
     _same(got.filter("host_id <> -1"), metrics.tumble_summary(spark, sf001))
 
 
@@ -371,7 +349,7 @@ def test_early_results_grow_while_the_stream_runs(spark, tmp_path):
     out = str(tmp_path / "out")
     land(2.0)
     query = foreach_batch(
-        jobs.window_early_results(read_table_stream(spark, str(tmp_path), "host_metrics"), 15_000, "50 milliseconds"),
+        jobs.window_early_results(read_table_stream(spark, str(tmp_path), "host_metrics"), "50 milliseconds"),
         batch_folder_sink(out), str(tmp_path / "ckpt"), output_mode="update", trigger={"processingTime": "1 second"})
     try:
         query.processAllAvailable()

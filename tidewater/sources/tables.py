@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
         "partition_no int, msg_offset bigint, broker_time timestamp, "
         "msg_key string, payload string"),
     "sensor_readings": "seq bigint, id string, timestamp bigint, temperature double",
+    "kiln_readings": "seq bigint, id string, timestamp bigint, temperature double",
     "sensor_lines": "file_name string, line_no bigint, line string",
     "text_lines": "line_id bigint, file_name string, line string",
     "host_catalog": (

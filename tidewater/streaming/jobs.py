@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import java_split
+from tidewater.functions.text import java_split, utf16_length
 from tidewater.operators import routing
 from tidewater.operators.windows import tumbling, with_watermark
 from tidewater.session import enable_stateful_streaming
@@ -85,17 +85,17 @@ def sensor_retract_changelog(readings: DataFrame) -> DataFrame:
                          "id string, step long, is_add boolean, cnt long, avg_temp double")
 
 
-def keyed_timer_lengths(readings: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Each reading's id length; registers an event-time timer one second after
-    the reading's time (epoch seconds converted to ms). Timers emit nothing."""
-    from tidewater.functions.text import utf16_length
-    _stateful(readings)
-    timed = (readings.withColumn("event_time", F.timestamp_seconds("timestamp"))
-             .withWatermark("event_time", delay)
-             .select("id", "seq", utf16_length("id").alias("id_length"),
-                     (F.col("timestamp") * 1000 + 1000).alias("timer_ms"), "event_time"))
-    return timed.groupBy("id").transformWithState(
-        p.TimerPerRow(["seq", "id_length"]), "seq long, id_length int", "Append", "EventTime")
+def keyed_timer_lengths(readings: DataFrame) -> DataFrame:
+    """Each reading's id length, whenever it arrives; ``keyed_timers`` has its timer."""
+    return readings.select("seq", utf16_length("id").alias("id_length"))
+
+
+def keyed_timers(readings: DataFrame) -> DataFrame:
+    """The timers ``(id, fire_time)`` that readings register one second after their time
+    (in epoch milliseconds). A sensor's timers form a set, so readings of the same second
+    share one; those already past when they are registered count too."""
+    timed = readings.filter("timestamp is not null")
+    return timed.select("id", (F.col("timestamp") * 1000 + 1000).alias("fire_time")).dropDuplicates(["id", "fire_time"])
 
 
 def keyed_collections(metrics: DataFrame) -> DataFrame:
@@ -107,37 +107,6 @@ def keyed_collections(metrics: DataFrame) -> DataFrame:
         "Append", "None")
 
 
-def over_rows_summary(metrics: DataFrame, delay: str = "50 milliseconds") -> DataFrame:
-    """Per host, count and sum over each row and the two before it, emitted in
-    event-time order once the watermark passes the row."""
-    _stateful(metrics)
-    timed = with_watermark(metrics, "upload_time", delay).select(
-        "host_id", "seq", "upload_time", "metric_value", "event_time")
-    return timed.groupBy("host_id").transformWithState(
-        p.EventTimeFold("upload_time long, seq long, metric_value double", "upload_time",
-                        ["upload_time", "seq"], "recent array<double>", ([],), p.over_rows_step()),
-        "seq long, host_id long, upload_time long, cnt long, sum_value double", "Append", "EventTime")
-
-
-def rising_temp_alert(readings: DataFrame, interval_s: int = 10, delay: str = "0 seconds",
-                      cancel_on_fall: bool = True) -> DataFrame:
-    """Rising alerts from event-time timers: rows are applied in (time, seq) order
-    once the watermark passes them, and a deadline fires when the watermark
-    passes it."""
-    _stateful(readings)
-    rows = (readings.filter(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()
-                            & ~F.isnan("temperature"))
-            .withColumn("event_time", F.timestamp_seconds("timestamp"))
-            .withWatermark("event_time", delay)
-            .select("id", "seq", "timestamp", "temperature", (F.col("timestamp") * 1000).alias("t_ms"),
-                    "event_time"))
-    return rows.groupBy("id").transformWithState(
-        p.EventTimeFold("t_ms long, timestamp long, seq long, temperature double", "t_ms",
-                        ["timestamp", "seq"], "last double, deadline long", (None, None),
-                        p.rising_step(interval_s, cancel_on_fall), p.rising_settle),
-        "id string, alert_time long", "Append", "EventTime")
-
-
 # --- continuously updated tables (update mode) -------------------------------------------
 
 def sensor_count_avg(readings: DataFrame) -> DataFrame:
@@ -222,9 +191,9 @@ def route_files(readings: DataFrame, out: str, checkpoint: str) -> None:
 
 
 # --- windows and SQL on streams ------------------------------------------------------
+# The caller states how late rows may be; ``event_time.Arrivals`` also keeps those that are later.
 
-def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "300 milliseconds"
-                         ) -> DataFrame:
+def metric_window_stream(metrics: DataFrame, delay: str, size_ms: int = 1000) -> DataFrame:
     """Per host and window: count and sum, appended once the watermark closes the window."""
     timed = with_watermark(metrics, "upload_time", delay)
     out = tumbling(timed, ["host_id"], "upload_time", size_ms,
@@ -232,8 +201,7 @@ def metric_window_stream(metrics: DataFrame, size_ms: int = 1000, delay: str = "
     return out.select("host_id", "window_start", "window_end", "cnt", "sum_value")
 
 
-def windowed(metrics: DataFrame, size_ms: int, aggs: dict, keys=("host_id",),
-             delay: str = "300 milliseconds") -> DataFrame:
+def windowed(metrics: DataFrame, size_ms: int, aggs: dict, delay: str, keys=("host_id",)) -> DataFrame:
     """Any tumbling-window aggregate per key, appended once the watermark closes
     the window (for example counts, sums with the first row's fields, or
     sum/min/max/count for integer statistics)."""
@@ -249,7 +217,7 @@ GROUP BY host_id, window(event_time, '1 second')
 """
 
 
-def tumble_summary_sql(spark: SparkSession, metrics: DataFrame, delay: str = "300 milliseconds") -> DataFrame:
+def tumble_summary_sql(spark: SparkSession, metrics: DataFrame, delay: str) -> DataFrame:
     """The one-second host summary written as SQL over the stream registered as
     view ``Metric`` (with its event time and watermark); append mode emits each
     window once it closes."""
@@ -257,8 +225,7 @@ def tumble_summary_sql(spark: SparkSession, metrics: DataFrame, delay: str = "30
     return spark.sql(STREAM_SECOND_SUMMARY_SQL)
 
 
-def window_early_results(metrics: DataFrame, size_ms: int = 15_000, delay: str = "50 milliseconds"
-                         ) -> DataFrame:
+def window_early_results(metrics: DataFrame, delay: str, size_ms: int = 15_000) -> DataFrame:
     """Window sums for update-mode output: each trigger re-emits the windows that
     changed, including ones the watermark has not closed yet (early results)."""
     timed = with_watermark(metrics, "upload_time", delay)

@@ -154,30 +154,6 @@ def retract_step() -> Step:
     return step
 
 
-class TimerPerRow(StatefulProcessor):
-    """Pass each row through and register an event-time timer at ``timer_ms``
-    (when it is not null). Expired timers emit nothing."""
-
-    def __init__(self, out_cols: Sequence[str], timer_col: str = "timer_ms"):
-        self.out_cols = list(out_cols)
-        self.timer_col = timer_col
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        for row in rows:
-            if row[self.timer_col] is not None:
-                self.handle.registerTimer(int(row[self.timer_col]))
-            yield Row(**{c: row[c] for c in self.out_cols})
-
-    def handleExpiredTimer(self, key: Any, timerValues: TimerValues, expiredTimerInfo) -> Iterator[Row]:
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
 class KeyedCollections(StatefulProcessor):
     """Per key: a running row count and value sum (value state), the metric kinds
     in order of first appearance (list state) and rows per kind (map state).
@@ -212,114 +188,6 @@ class KeyedCollections(StatefulProcessor):
         pass
 
 
-Settle = Callable[[tuple, tuple, int], tuple[tuple, list[dict[str, Any]], int | None]]
-
-
-class EventTimeFold(StatefulProcessor):
-    """Fold each key's rows in event-time order once the watermark has passed them.
-
-    New rows are buffered in list state with a timer at the earliest new event
-    time (one timer per key and batch; it is re-armed at the earliest row still
-    held after each release). When the watermark passes a timer, every buffered
-    row at or before the watermark
-    is released, sorted by ``order``, and folded through ``step``; then
-    ``settle(acc, key, watermark_ms)`` may emit rows that depend only on time
-    (such as expired deadlines) and ask for a timer at a future time. Rows
-    behind the watermark on arrival are dropped by Spark before they get here.
-    """
-
-    def __init__(self, buffer_schema: str, time_ms_col: str, order: Sequence[str],
-                 state_schema: str, initial: tuple, step: Step, settle: Settle | None = None):
-        self.buffer_schema = buffer_schema
-        self.time_ms_col = time_ms_col
-        self.order = list(order)
-        self.state_schema = state_schema
-        self.initial = initial
-        self.step = step
-        self.settle = settle
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", self.buffer_schema)
-        self.acc = handle.getValueState("acc", self.state_schema)
-        self.fields = [f.strip().split(" ")[0] for f in self.buffer_schema.split(",")]
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        new = [tuple(r[f] for f in self.fields) for r in rows]
-        if new:
-            self.buffer.appendList(new)
-            t = self.fields.index(self.time_ms_col)
-            self.handle.registerTimer(int(min(row[t] for row in new)))
-        return iter([])
-
-    def handleExpiredTimer(self, key: Any, timerValues: TimerValues, expiredTimerInfo) -> Iterator[Row]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        t = self.fields.index(self.time_ms_col)
-        held = [tuple(r) for r in self.buffer.get()] if self.buffer.exists() else []
-        ready = [r for r in held if r[t] <= watermark]
-        if ready:
-            kept = [r for r in held if r[t] > watermark]
-            if kept:
-                self.buffer.put(kept)
-                self.handle.registerTimer(int(min(r[t] for r in kept)))
-            else:
-                self.buffer.clear()
-        acc = tuple(self.acc.get()) if self.acc.exists() else self.initial
-        out: list[dict[str, Any]] = []
-        keyed = [dict(zip(self.fields, r)) for r in ready]
-        for row in sorted(keyed, key=lambda r: tuple(r[c] for c in self.order)):
-            acc, emitted = self.step(acc, key, row)
-            out.extend(emitted)
-        if self.settle is not None:
-            acc, emitted, timer = self.settle(acc, key, watermark)
-            out.extend(emitted)
-            if timer is not None:
-                self.handle.registerTimer(int(timer))
-        self.acc.update(acc)
-        return iter([Row(**o) for o in out])
-
-    def close(self) -> None:
-        pass
-
-
-def over_rows_step(size: int = 3) -> Step:
-    """Count and sum of the value over the row and the ``size - 1`` before it."""
-    def step(acc, key, row):
-        recent = (list(acc[0] or []) + [row["metric_value"]])[-size:]
-        present = [v for v in recent if v is not None]
-        total = None
-        if present:
-            total = math.nan if any(math.isnan(v) for v in present) else sum(present)
-        return (recent,), [{"seq": row["seq"], "host_id": key[0], "upload_time": row["upload_time"],
-                            "cnt": len(recent), "sum_value": total}]
-    return step
-
-
-def rising_step(interval: int, cancel_on_fall: bool = True) -> Step:
-    """Rising alert on one row; state (last value, deadline), times in seconds."""
-    def step(acc, key, row):
-        last, deadline = acc
-        t, v = row["timestamp"], row["temperature"]
-        out = []
-        if deadline is not None and deadline < t:
-            out.append({"id": key[0], "alert_time": deadline})
-            deadline = None
-        if (last is None or v > last) and deadline is None:
-            deadline = t + interval
-        elif last is not None and v < last and cancel_on_fall:
-            deadline = None
-        return (v, deadline), out
-    return step
-
-
-def rising_settle(acc, key, watermark_ms):
-    """Emit a deadline the watermark has passed: every later row is later than it."""
-    last, deadline = acc
-    if deadline is not None and deadline * 1000 <= watermark_ms:
-        return (last, None), [{"id": key[0], "alert_time": deadline}], None
-    return acc, [], (deadline * 1000 if deadline is not None else None)
-
-
 class RunningCountInPandas(StatefulProcessor):
     """Number each key's rows 1, 2, 3 in ``order`` order, vectorised per micro-batch.
 
