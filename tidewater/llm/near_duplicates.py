@@ -3,13 +3,12 @@
 Two texts are linked when at least three quarters of their distinct five-word shingles
 are common. The join finds all links that matter without comparing all pairs:
 
-* All shingles have one order, rare ones first. Texts that are similar enough share a
-  shingle among the first quarter of each set, so only these prefixes are joined.
-  Frequencies come from a counter table of fixed size that covers every document.
-* The position of the first common shingle bounds how long the other set may be, and
-  counts of shingles per hash range bound how much two sets can share; what cannot
-  reach the threshold is dropped.
-* The rest are verified once, on the whole texts.
+* Documents with too many shingles of their own can't have links (``screening``).
+* The shingles of the others have one order, from those in the fewest texts to those in the
+  most. Texts that are similar enough share a shingle among the first quarter of each set,
+  so only these prefixes are joined.
+* The position of the first common shingle bounds how long the other set may be; what
+  doesn't fit is dropped. The rest are verified once, on the whole texts.
 
 Groups may have any size, so pairs within one are not listed. All texts that share a
 shingle are compared with one of them, the centre; those linked to it need no further
@@ -23,94 +22,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow import record_batch, slices
 from tidewater.llm.components import connected, side, written
-from tidewater.llm.shingles import mixed, shingle_set
+from tidewater.llm.screening import screened
+from tidewater.llm.shingles import shingle_set
 from tidewater.operators.enrich import is_small
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table
 
 PERCENT = 75
-COUNTER_BITS = 20
-#: Shingles are counted in so many hash ranges, to bound how many two sets share.
-RANGES = 256
 #: Groups of at most so many texts are compared in full at once.
 CENTRES = 8
 
 
-def shingle_counters(docs: DataFrame) -> np.ndarray:
-    """How many documents have a shingle in each of 2^20 hash ranges.
-
-    Tasks count all their documents in one small table each; the tables are added up in
-    parts, and the sum is 4 MB however large the corpus is.
-    """
-    parts = 64
-
+def _shingles(texts: DataFrame) -> DataFrame:
+    """``set_id, n, shingle``: every shingle of the texts ``(set_id, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, "u4")
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = np.concatenate([shingle_set(t.as_py()) for t in part.column("text")])
-                counts += np.bincount((sets >> np.uint64(64 - COUNTER_BITS)).astype("i8"),
-                                      minlength=len(counts)).astype("u4")
-        yield record_batch([pa.array(range(parts), pa.int32()),
-                            pa.array([x.tobytes() for x in np.split(counts, parts)], pa.binary())], ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "u4").astype("u8")
-        if sums:
-            yield record_batch([pa.array(sums, pa.int32()),
-                                pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "counts"])
-
-    schema = "part int, counts binary"
-    total = np.zeros((parts, (1 << COUNTER_BITS) // parts), "u8")
-    for row in docs.select("text").mapInArrow(run, schema).repartition("part").mapInArrow(add, schema).collect():
-        total[row["part"]] = np.frombuffer(row["counts"], "u8")
-    return total.ravel()
-
-
-def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Per document: ``n_shingles``, ``set_id`` (equal for equal sets, null for empty
-    ones), counts per hash range, and the prefix of rarest shingles."""
-    counters = shingle_counters(docs)
-    usual = max(8, 2 * int(counters.mean()))
-    levels = np.ceil(np.log2(np.maximum(1, counters / usual))).astype("u1")
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-    kept = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+                sets = [shingle_set(t.as_py()) for t in part.column("text")]
+                sizes = np.array([len(s) for s in sets])
+                yield record_batch([np.repeat(part.column("set_id").to_numpy(), sizes),
+                                    np.repeat(sizes, sizes).astype("i4"), np.concatenate(sets).astype("i8")],
+                                   ["set_id", "n", "shingle"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = shared.value
-        for batch in batches:
-            for part in slices(batch, "text"):
-                ids, sizes, ranges, first = [], [], [], []
-                for text in part.column("text"):
-                    s = shingle_set(text.as_py())
-                    n = len(s)
-                    rare = np.argsort(level[s >> np.uint64(64 - COUNTER_BITS)], kind="stable")
-                    sizes.append(n)
-                    ids.append(int(mixed(np.array([mixed(s).sum() + np.uint64(n)]))[0].astype("i8")) if n else None)
-                    ranges.append(np.bincount((s % np.uint64(RANGES)).astype("i4"), minlength=RANGES).astype("i4"))
-                    first.append(s[rare[:n - -(-percent * n // 100) + 1]].astype("i8") if n else np.empty(0, "i8"))
-                yield record_batch([
-                    part.column("doc_id"), part.column("text_id"), pa.array(sizes, pa.int64()),
-                    pa.array(ids, pa.int64()), pa.array(ranges, pa.list_(pa.int32())),
-                    pa.array(first, pa.list_(pa.int64()))],
-                    ["doc_id", "text_id", "n_shingles", "set_id", "ranges", "prefix"])
-
-    id_type = kept.schema["doc_id"].dataType.simpleString()
-    return kept.mapInArrow(run, f"doc_id {id_type}, text_id bigint, n_shingles bigint, set_id bigint, "
-                                "ranges array<int>, prefix array<bigint>")
-
-
-def _enough(common: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with so many common shingles are linked."""
-    return 100 * common >= percent * (a + b - common)
+    return texts.mapInArrow(run, "set_id bigint, n int, shingle bigint")
+
+
+def prefixes(texts: DataFrame, folder: str, percent: int) -> DataFrame:
+    """``set_id, n, share, shingle, at``: the rarest shingles of each text that others have too.
+
+    ``at`` is the position in the order of the set, in which shingles of one text alone come
+    first, and ``share`` the part of the set that others have. Texts whose whole prefix
+    consists of shingles of their own have no rows."""
+    flat = _shingles(texts)
+    repeated = written(flat.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1"), folder, "repeated")
+    sets = flat.join(side(repeated), "shingle").groupBy("set_id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    alone = F.col("n") - F.size("common")
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return sets.filter(alone < length).select(
+        "set_id", "n", (F.size("common") / F.col("n")).alias("share"), alone.alias("alone"),
+        F.posexplode(F.slice("common", F.lit(1), (length - alone).cast("int"))).alias("k", "rare")).select(
+        "set_id", "n", "share", F.col("rare.shingle").alias("shingle"), (F.col("alone") + F.col("k")).alias("at"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -130,38 +87,29 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def candidate_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a row and a chosen row with the same shingle that may be linked.
-
-    Pairs already in one component are left out, and those whose sets have too different
-    counts per hash range.
-    """
+def candidate_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of a row and a chosen row with the same shingle that may be linked. Pairs
+    already in one component are left out."""
     chosen = rows.filter("chosen").select(
         "shingle", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "root", "n", "longest")))
-    found = (rows.join(chosen, "shingle")
-             .filter("root != root_b and n <= longest_b and n_b <= longest")
-             .filter("not chosen or set_id < set_id_b")
-             .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
-             .distinct())
-    for end in ("a", "b"):
-        found = found.join(sets.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"),
-                                       F.col("ranges").alias(f"ranges_{end}")), end)
-    common = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return found.filter(_enough(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return (rows.join(chosen, "shingle")
+            .filter("root != root_b and n <= longest_b and n_b <= longest")
+            .filter("not chosen or set_id < set_id_b")
+            .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
+            .distinct())
 
 
-def joined_prefixes(stored: DataFrame, folder: str, percent: int) -> DataFrame:
-    """The rows ``(shingle, set_id, n, longest)`` over which sets can find each other.
+def joined_prefixes(texts: DataFrame, folder: str, percent: int) -> DataFrame:
+    """The rows ``(shingle, set_id, n, longest, rank)`` over which sets can find each other.
 
     If a shingle at position i of a set is the first that it has in common with another,
     at most n - i are common. That bounds how long the other set may be (``longest``).
-    Rows for which no set of a fitting length has the shingle are dropped.
+    Rows for which no set of a fitting length has the shingle are dropped. Texts to which
+    many others are similar have few shingles of their own: they are the best centres.
     """
-    flat = stored.filter("n_shingles > 0").select(
-        "set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle")).select(
-        "shingle", "set_id", "n", F.expr(f"int((n - at) * {100 + percent}L div {percent} - n)").alias("longest"))
-    repeated = written(flat.groupBy("shingle").count().filter("count > 1").select("shingle"), folder, "repeated")
-    rows = written(flat.join(side(repeated), "shingle").dropDuplicates(["shingle", "set_id"]), folder, "common")
+    rows = written(prefixes(texts, folder, percent).select(
+        "shingle", "set_id", "n", F.expr(f"int((n - at) * {100 + percent}L div {percent} - n)").alias("longest"),
+        F.struct("share", "n", "set_id").alias("rank")), folder, "prefixes")
     lengths = written(rows.groupBy("shingle", "n").agg(F.max("longest").alias("longest"), F.count("*").alias("sets")),
                       folder, "lengths")
     others = lengths.groupBy("shingle").agg(F.collect_list(F.struct("n", "longest", "sets")).alias("others")).filter(
@@ -187,20 +135,12 @@ def extended(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -> DataFrame:
     """Components ``(node, root)`` of the different shingle sets that have links."""
-    rows = joined_prefixes(stored, folder, percent)
-    # Texts to which many others are similar have few shingles of their own: they are
-    # the best centres.
-    shared = rows.groupBy("set_id").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-    sets = written(stored.groupBy("set_id").agg(F.min("text_id").alias("text_id"), F.first("ranges").alias("ranges"))
-                   .join(side(written(shared, folder, "shared")), "set_id"), folder, "sets")
-    needed = sets.select("text_id")
+    possible = written(stored.filter("possible").groupBy("set_id").agg(F.min("text_id").alias("text_id")), folder, "possible")
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(
-        F.broadcast(needed) if is_small(needed) else needed, "text_id", "left_semi")
-    texts = written(texts.dropDuplicates(["text_id"]).join(sets.select("set_id", "text_id"), "text_id")
-                    .select("set_id", "text"), folder, "texts")
-    rank = F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set_id")
-    rows = written(rows.join(side(sets.select("set_id", rank.alias("rank"))), "set_id")
-                   .withColumn("root", F.col("set_id")), folder, "rows-0")
+        side(possible.select("text_id")), "text_id", "left_semi")
+    texts = written(texts.dropDuplicates(["text_id"]).join(side(possible), "text_id").select("set_id", "text"), folder, "texts")
+    rows = written(joined_prefixes(texts, folder, percent).withColumn("root", F.col("set_id")), folder, "rows-0")
+    tested: list[DataFrame] = []
     roots = docs.sparkSession.createDataFrame([], "node bigint, root bigint")
     step = 0
     while True:
@@ -222,7 +162,11 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
                          .filter(F.col("place") <= CENTRES << step).select("shingle", "set_id", F.lit(True).alias("chosen")))
             rows = rows.join(side(written(next_ones, folder, f"centres-{step}")), ["shingle", "set_id"], "left").withColumn(
                 "chosen", F.coalesce("chosen", F.lit(False)))
-        links = written(verified(candidate_pairs(rows, sets, percent), texts, percent), folder, f"links-{step}")
+        pairs = candidate_pairs(rows)
+        for earlier in tested:
+            pairs = pairs.join(side(earlier), ["a", "b"], "left_anti")
+        tested.append(written(pairs, folder, f"pairs-{step}"))
+        links = written(verified(tested[-1], texts, percent), folder, f"links-{step}")
         roots = written(extended(roots, links), folder, f"roots-{step}")
         step += 1
         rows = written(rows.filter("not chosen").select("shingle", "set_id", "n", "longest", "rank").join(
@@ -235,7 +179,7 @@ def group_members(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     root, and texts without words none."""
     folder = new_work_dir(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    stored = written(prefixes(docs, percent), folder, "prefixes")
+    stored = written(screened(docs, folder, percent), folder, "screened")
     roots = linked_sets(docs, stored, folder, percent)
     return stored.select("doc_id", "text_id", "n_shingles", "set_id").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
