@@ -14,11 +14,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewater.plans import analytics, ingest, metrics, orders, sensors, streams, text, topic
+from tidewater.plans import (analytics, ingest, metrics, orders, sensor_history, sensors, streams, text, thresholds,
+                             topic)
 from tidewater.session import build_session
 from tidewater.sinks import files
 
-MODULES = (metrics, sensors, analytics, ingest, topic, text, orders, streams)
+MODULES = (metrics, sensors, analytics, ingest, topic, text, orders, streams, thresholds, sensor_history)
 
 
 def _jobs() -> dict:

@@ -70,3 +70,22 @@ def latest_version(catalog: DataFrame, key: str = "host_id", version_col: str =
     order = [F.col(version_col).desc()] + [F.col(c).asc_nulls_last() for c in tie_breakers]
     w = Window.partitionBy(key).orderBy(*order)
     return catalog.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
+
+
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time_col: str, version_col: str,
+               columns: Sequence[str]) -> DataFrame:
+    """Join each row with the version of its key that held at ``time_col``.
+
+    That is the one with the greatest ``version_col`` not after it; of equal ones the one
+    with the smallest ``columns`` in their order, nulls last. Each version becomes the
+    interval up to the next one, so a row meets one version at most. Rows without a
+    version get nulls.
+    """
+    order = Window.partitionBy(key, version_col).orderBy(*(F.col(c).asc_nulls_last() for c in columns))
+    single = versions.withColumn("_n", F.row_number().over(order)).filter("_n = 1")
+    until = F.lead(version_col).over(Window.partitionBy(key).orderBy(version_col))
+    spans = single.filter(F.col(version_col).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(version_col).alias("_from"), until.alias("_until"), *columns)
+    holds = ((F.col(key) == F.col("_key")) & (F.col("_from") <= F.col(time_col))
+             & (F.col("_until").isNull() | (F.col(time_col) < F.col("_until"))))
+    return rows.join(F.broadcast(spans) if is_small(spans) else spans, holds, "left").drop("_key", "_from", "_until")
