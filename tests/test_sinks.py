@@ -62,7 +62,7 @@ def test_jdbc_append_keeps_every_delivery(spark, sf001):
 
 def test_jdbc_upsert_last_arrival_wins_and_replay_is_idempotent(spark, sf001):
     url, props = _derby()
-    jdbc.execute(spark, url, props, "CREATE TABLE sensor_temp (id VARCHAR(512) PRIMARY KEY, temp DOUBLE)")
+    jdbc.execute(spark, url, props, "CREATE TABLE sensor_temp (id VARCHAR(512) PRIMARY KEY, temp DOUBLE, seq BIGINT)")
     # Derby cannot store NaN and compares text with trailing spaces padded, so readings
     # with a NaN temperature or an id ending in a space stay out of this check.
     readings = (spark.read.parquet(f"{sf001}/sensor_readings.parquet")
@@ -73,9 +73,10 @@ def test_jdbc_upsert_last_arrival_wins_and_replay_is_idempotent(spark, sf001):
     half = readings.filter(F.col("seq") % 2 == 0)
     jdbc.upsert(half, url, "sensor_temp", ["id"], ["temp"], "seq", staging_props)
     jdbc.upsert(readings, url, "sensor_temp", ["id"], ["temp"], "seq", staging_props)
-    jdbc.upsert(readings, url, "sensor_temp", ["id"], ["temp"], "seq", staging_props)
+    older = readings.filter(F.col("seq") < readings.agg(F.avg("seq")).first()[0])
+    jdbc.upsert(older, url, "sensor_temp", ["id"], ["temp"], "seq", staging_props)  # a replay changes nothing
     expected = readings.groupBy("id").agg(F.max_by("temp", "seq").alias("temp"))
-    _same(spark.read.jdbc(url, "sensor_temp", properties=props).toDF("id", "temp"), expected)
+    _same(spark.read.jdbc(url, "sensor_temp", properties=props).toDF("id", "temp", "seq").drop("seq"), expected)
 
 
 class _RecordingClient:

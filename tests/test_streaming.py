@@ -279,7 +279,7 @@ def test_streaming_upsert_ends_with_the_latest_temperatures(spark, sf001):
     from tidewater.streaming.runner import foreach_batch
     url = f"jdbc:derby:memory:tw{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    jdbc.execute(spark, url, props, "CREATE TABLE sensor_temp (id VARCHAR(512) PRIMARY KEY, temp DOUBLE)")
+    jdbc.execute(spark, url, props, "CREATE TABLE sensor_temp (id VARCHAR(512) PRIMARY KEY, temp DOUBLE, seq BIGINT)")
     root = split_table(sf001, "sensor_readings", "seq", 3)
     # Derby cannot store NaN and pads trailing spaces, so those readings stay out of this check.
     keep = lambda df: df.filter(F.col("temperature").isNotNull() & ~F.isnan("temperature")
@@ -290,7 +290,7 @@ def test_streaming_upsert_ends_with_the_latest_temperatures(spark, sf001):
                   tempfile.mkdtemp(prefix="tidewater-ck-"))
     expected = keep(spark.read.parquet(f"{sf001}/sensor_readings.parquet")).groupBy("id").agg(
         F.max_by("temp", "seq").alias("temp"))
-    _same(spark.read.jdbc(url, "sensor_temp", properties=props).toDF("id", "temp"), expected)
+    _same(spark.read.jdbc(url, "sensor_temp", properties=props).toDF("id", "temp", "seq").drop("seq"), expected)
 
 
 def test_sensor6_csv_stream(spark, sf001):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming import jobs
+from tidewater.streaming.board import keep_board, read_board
 from tidewater.streaming.event_time import Arrivals, LastRowsSummary, RisingAlerts, UpdatedAverages, feed_periods
 from tidewater.streaming.runner import batch_folder_sink, foreach_batch, write_files
 
@@ -130,3 +131,11 @@ def keyed_timer_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     write_files(jobs.keyed_timers(read_table_stream(spark, data_dir, "sensor_readings")), f"{work}/out",
                 f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
+
+
+def site_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's messages, hosts and latest upload of a day, after every hour that added some."""
+    work = new_work_dir(spark, "site-board")
+    keep_board(read_table_stream(spark, data_dir, "metric_messages"), read_table(spark, data_dir, "host_catalog"),
+               f"{work}/out", f"{work}/checkpoint")
+    return read_board(spark, f"{work}/out")

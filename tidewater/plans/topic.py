@@ -177,6 +177,21 @@ WHERE host_id IS NOT NULL AND metric_id IS NOT NULL AND upload_time IS NOT NULL
 GROUP BY ALL
 """
 
+SITE_DAY_TOTALS_PER_HOUR_SQL = _OBJECT_RECORDS_CTE + """
+, sites AS (
+  SELECT host_id, site FROM host_catalog QUALIFY row_number() OVER (PARTITION BY host_id ORDER BY updated_at DESC,
+    host_name NULLS LAST, site NULLS LAST, os NULLS LAST, owner_team NULLS LAST) = 1),
+m AS (
+  SELECT site, host_id, upload_time, make_timestamp(upload_time * 1000)::DATE AS day,
+         date_trunc('hour', min(r.broker_time)) + INTERVAL 1 HOUR AS hour_end
+  FROM typed t JOIN metric_messages r USING (partition_no, msg_offset) LEFT JOIN sites USING (host_id)
+  WHERE host_id IS NOT NULL AND upload_time IS NOT NULL GROUP BY site, host_id, upload_time, t.payload)
+SELECT h.hour_end, h.site, h.day, count(*) AS messages, count(DISTINCT host_id) AS hosts, max(upload_time) AS latest
+FROM (SELECT DISTINCT hour_end, site, day FROM m) h
+JOIN m ON m.site IS NOT DISTINCT FROM h.site AND m.day = h.day AND m.hour_end <= h.hour_end
+GROUP BY ALL
+"""
+
 NON_OBJECT_RECORDS_SQL = """
 SELECT partition_no, msg_offset, payload FROM metric_messages
 WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END

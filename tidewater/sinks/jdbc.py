@@ -3,7 +3,8 @@
 Rows are written by the executors with Spark's JDBC writer. An upsert first
 reduces each batch to the last arrival per key (a partial aggregation, so a hot
 key costs no more than others), writes that to a staging table, and then runs a
-single ``MERGE`` on the database, so replaying a batch leaves the table unchanged.
+single ``MERGE`` on the database. The table keeps the arrival position of each row, and
+only later arrivals replace it, so replaying any batch leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -32,15 +33,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
 
 def upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], values: Sequence[str],
            order_col: str, properties: dict[str, str] | None = None) -> None:
-    """Update ``values`` of existing keys and insert new keys; the last arrival wins."""
-    props = properties or {}
+    """Update ``values`` of existing keys and insert new keys; the last arrival wins.
+
+    ``table`` has ``order_col`` too: a row is updated only by a greater one."""
+    props, values = properties or {}, [*values, order_col]
     staging = f"{table}_staging"
     latest_per_key(df, keys, order_col, values).write.mode("overwrite").jdbc(url, staging, properties=props)
     # Spark creates the staging table with quoted column names, so they are quoted here.
     on = " AND ".join(f't.{k} = s."{k}"' for k in keys)
     cols = [*keys, *values]
     merge = (f"MERGE INTO {table} t USING {staging} s ON {on} "
-             f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{v} = s.{chr(34)}{v}{chr(34)}' for v in values)} "
+             f'WHEN MATCHED AND (t.{order_col} IS NULL OR t.{order_col} < s."{order_col}") '
+             f"THEN UPDATE SET {', '.join(f'{v} = s.{chr(34)}{v}{chr(34)}' for v in values)} "
              f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) "
              f"VALUES ({', '.join(f's.{chr(34)}{c}{chr(34)}' for c in cols)})")
     execute(df.sparkSession, url, props, merge)
