@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("host_metrics", "metric_messages", "sensor_readings", "sensor_lines", "text_lines",
-          "host_catalog", "metric_defs", "orders")
+          "host_catalog", "metric_defs", "orders", "kiln_readings")
 
 
 def duckdb_rows(data_dir: str, sql: str):

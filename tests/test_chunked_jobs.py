@@ -13,7 +13,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tidewater.operators.sequence import Chunking
-from tidewater.plans import metrics, sensor_history, sensors, text, thresholds, topic
+from tidewater.plans import diagnosis, metrics, sensor_history, sensors, text, thresholds, topic
 
 SMALL = Chunking(rows_per_chunk=500)
 
@@ -33,6 +33,7 @@ CASES = [
     (topic.partition_running_count, topic.PARTITION_RUNNING_COUNTS_SQL),
     (text.streaming_word_count, text.RUNNING_WORD_COUNTS_SQL),
     (sensor_history.sensor_hourly_levels, sensor_history.SENSOR_HOURS_BY_HELD_TIME_SQL),
+    (sensor_history.kiln_firings, sensor_history.FIRINGS_BETWEEN_SILENCES_SQL),
 ]
 
 
@@ -43,11 +44,13 @@ def test_chunked_job_matches_sql(spark, data_root, folder, job, sql):
     assert_same_rows(job(spark, data_dir, chunking=SMALL), data_dir, sql)
 
 
+@pytest.mark.parametrize("job,sql", [(thresholds.breach_incidents, thresholds.INCIDENTS_WITH_OWNERS_SQL),
+                                     (diagnosis.breach_precursors, diagnosis.ONSETS_AROUND_OTHER_ONSETS_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_incidents_run_across_chunks(spark, data_root, folder):
+def test_breaches_run_across_chunks(spark, data_root, folder, job, sql):
     # Some eighty rows are the most that one metric of a host has here.
-    got = thresholds.breach_incidents(spark, f"{data_root}/{folder}", chunking=Chunking(rows_per_chunk=15))
-    assert_same_rows(got, f"{data_root}/{folder}", thresholds.INCIDENTS_WITH_OWNERS_SQL)
+    got = job(spark, f"{data_root}/{folder}", chunking=Chunking(rows_per_chunk=15))
+    assert_same_rows(got, f"{data_root}/{folder}", sql)
 
 
 def _brute_force_alerts(data_dir, interval=10, cancel_on_fall=True):

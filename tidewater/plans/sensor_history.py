@@ -1,11 +1,11 @@
-"""Jobs that turn raw sensor readings into a clean history and an even series."""
+"""Jobs that turn raw sensor readings into a clean history, an even series and kiln firings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.sequence import DEFAULT_CHUNKING, Chunking, lookback
+from tidewater.operators.sequence import DEFAULT_CHUNKING, Chunking, Measure, add_chunk, lookback, materialize, running
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table
 
@@ -74,3 +74,43 @@ SELECT 'sensor_' || CASE WHEN ltrim(digits, '0') = '' THEN '0' ELSE ltrim(digits
        arg_max(temperature, seq) AS temperature, count(*) AS deliveries, count(DISTINCT temperature) > 1 AS disputed
 FROM found WHERE digits <> '' AND "timestamp" IS NOT NULL AND isfinite(temperature) GROUP BY ALL
 """
+
+
+def kiln_firings(spark: SparkSession, data_dir: str, silence_s: int = 300, chunking: Chunking = DEFAULT_CHUNKING
+                 ) -> DataFrame:
+    """Each kiln's firings, which end when it is silent for over five minutes, with duration,
+    peak and fastest heating in degrees per minute.
+
+    Of readings with one time the last delivery counts. Firings come from event time alone,
+    so a late reading can join two of them."""
+    readings = read_table(spark, data_dir, "kiln_readings").filter(f"timestamp is not null and {_FINITE}")
+    single = readings.groupBy("id", "timestamp").agg(F.max_by("temperature", "seq").alias("temperature"))
+    keys, order = ["id"], ["timestamp"]
+    rows, n = add_chunk(single, "timestamp", chunking, keys=keys)
+    rows = materialize(lookback(rows, keys, order, 1, lambda w: {
+        "last_time": F.lag("timestamp").over(w), "last_temp": F.lag("temperature").over(w)}, n_chunks=n), n)
+    passed = F.col("timestamp") - F.col("last_time")
+    goes_on = F.coalesce(passed <= silence_s, F.lit(False))
+    per_minute = F.when(goes_on, (F.col("temperature") - F.col("last_temp")) * 60 / passed)
+    numbered = running(rows, keys, order, {"firing": Measure("sum", (~goes_on).cast("int"))}, n_chunks=n)
+    return numbered.groupBy("id", "firing").agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count("*").alias("readings"),
+        F.min_by("temperature", "timestamp").alias("first_temp"), F.max_by("temperature", "timestamp").alias("last_temp"),
+        F.max("temperature").alias("peak_temp"),
+        F.max_by("timestamp", F.struct("temperature", -F.col("timestamp"))).alias("peak_at"),
+        F.max(per_minute).alias("fastest")).drop("firing")
+
+
+FIRINGS_BETWEEN_SILENCES_SQL = """
+WITH single AS (
+  SELECT id, "timestamp" AS t, arg_max(temperature, seq) AS temp FROM kiln_readings
+  WHERE "timestamp" IS NOT NULL AND isfinite(temperature) GROUP BY ALL),
+steps AS (
+  SELECT *, t - lag(t) OVER w AS passed, temp - lag(temp) OVER w AS change FROM single WINDOW w AS (PARTITION BY id ORDER BY t)),
+numbered AS (
+  SELECT *, count(*) FILTER (passed IS NULL OR passed > 300) OVER (PARTITION BY id ORDER BY t) AS firing FROM steps)
+SELECT id, min(t) AS started, max(t) AS ended, count(*) AS readings, arg_min(temp, t) AS first_temp,
+       arg_max(temp, t) AS last_temp, max(temp) AS peak_temp, arg_min(t, (-temp, t)) AS peak_at,
+       max(change * 60 / passed) FILTER (passed <= 300) AS fastest
+FROM numbered GROUP BY id, firing
+"""

@@ -14,6 +14,7 @@ from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming import jobs
 from tidewater.streaming.board import keep_board, read_board
 from tidewater.streaming.event_time import Arrivals, LastRowsSummary, RisingAlerts, UpdatedAverages, feed_periods
+from tidewater.streaming.notices import send_notices
 from tidewater.streaming.runner import batch_folder_sink, foreach_batch, write_files
 
 
@@ -139,3 +140,12 @@ def site_day_board(spark: SparkSession, data_dir: str) -> DataFrame:
     keep_board(read_table_stream(spark, data_dir, "metric_messages"), read_table(spark, data_dir, "host_catalog"),
                f"{work}/out", f"{work}/checkpoint")
     return read_board(spark, f"{work}/out")
+
+
+def breach_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices for metrics above their high threshold, one every 30 minutes per host and metric
+    at most, with the breaches held back since the notice before."""
+    work = new_work_dir(spark, "breach-notices")
+    send_notices(read_table_stream(spark, data_dir, "metric_messages"), read_table(spark, data_dir, "metric_defs"),
+                 f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out/notices").drop("batch_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import MINUTE_MS, floor_to
@@ -103,6 +103,21 @@ def map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "partition_no int, msg_offset bigint, n_fields int")
 
 
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the fields and JSON types that messages carry, how many have them, and since when."""
+    rows = topic.with_field_types(_records(spark, data_dir).select("broker_time", "payload")).select(
+        F.to_date("broker_time").alias("day"), "broker_time", "types")
+    # A message also counts for its day under no field, so one pass gives the day's total.
+    entries = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))),
+                       F.map_entries("types"))
+    counts = rows.select("day", "broker_time", F.inline(entries)).groupBy(
+        "day", F.col("key").alias("field"), F.col("value").alias("type")).agg(
+        F.count("*").alias("messages"), F.min("broker_time").alias("first_seen"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy("day"))
+    return counts.withColumn("share", F.col("messages") / total).filter("field is not null").select(
+        "day", "field", "type", "messages", "share", "first_seen")
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 # Independent statements of what the jobs above return, over views named after
 # the landed tables. Tests run them in DuckDB and compare with the Spark jobs.
@@ -196,3 +211,37 @@ NON_OBJECT_RECORDS_SQL = """
 SELECT partition_no, msg_offset, payload FROM metric_messages
 WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
 """
+
+FIELD_TYPES_PER_DAY_SQL = """
+WITH objects AS (
+  SELECT *, broker_time::TIMESTAMP::DATE AS day FROM metric_messages
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
+fields AS (
+  SELECT o.partition_no, o.msg_offset, o.day, o.broker_time, e.key AS field, arg_max(e.type, e.id) AS type
+  FROM objects o, json_each(o.payload) e GROUP BY ALL)
+SELECT day, field, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                   WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type,
+       count(*) AS messages, count(*) / (SELECT count(*) FROM objects o WHERE o.day = fields.day) AS share,
+       min(broker_time) AS first_seen
+FROM fields GROUP BY 1, 2, 3
+"""
+
+NOTICES_HALF_AN_HOUR_APART_SQL = "WITH RECURSIVE" + _OBJECT_RECORDS_CTE.removeprefix("\nWITH") + """
+, first_copies AS (
+  SELECT t.*, r.broker_time FROM typed t JOIN metric_messages r USING (partition_no, msg_offset)
+  QUALIFY row_number() OVER (PARTITION BY t.payload ORDER BY r.broker_time, partition_no, msg_offset) = 1),
+breaches AS (
+  SELECT partition_no, msg_offset, host_id, metric_id, metric_value, broker_time,
+         row_number() OVER (PARTITION BY host_id, metric_id ORDER BY broker_time, partition_no, msg_offset) AS n
+  FROM first_copies JOIN metric_defs USING (metric_id)
+  WHERE host_id IS NOT NULL AND isfinite(metric_value) AND isfinite(high_threshold) AND metric_value > high_threshold),
+chain AS (
+  SELECT host_id, metric_id, n, broker_time, 0::BIGINT AS before FROM breaches WHERE n = 1
+  UNION ALL
+  SELECT b.host_id, b.metric_id, min(b.n), min(b.broker_time), c.n
+  FROM chain c JOIN breaches b ON b.host_id = c.host_id AND b.metric_id = c.metric_id
+    AND b.broker_time >= c.broker_time + INTERVAL 30 MINUTE
+  GROUP BY b.host_id, b.metric_id, c.n)
+SELECT partition_no, msg_offset, host_id, metric_id, metric_value, b.broker_time AS sent_at, n - before - 1 AS held_back
+FROM chain JOIN breaches b USING (host_id, metric_id, n)
+"""

@@ -93,6 +93,26 @@ def with_parsed(records: DataFrame, fields=METRIC_FIELDS, payload_col: str = "pa
     return staged.select(*records.columns, F.inline(F.array(parsed)))
 
 
+def with_field_types(records: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """The records that are JSON objects, with ``types``: each own field's name and JSON type.
+
+    Of a name that an object repeats, the last value counts. Spark rejects repeated names inside
+    a value unless told otherwise, so that setting is made in the session.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payload = F.col(payload_col)
+    fields = F.map_entries(F.from_json(payload, "map<string,variant>", _PARSE_OPTIONS))
+
+    def kind(value: Column) -> Column:
+        name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        return (F.when(name.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(name)).when(name == "VOID", "null")
+                .otherwise("number"))
+
+    last = F.aggregate(fields, F.expr("cast(map() as map<string,string>)"), lambda known, field: F.map_concat(
+        F.map_filter(known, lambda name, _: name != field["key"]), F.create_map(field["key"], kind(field["value"]))))
+    return records.filter(is_json_object(payload)).withColumn("types", last)
+
+
 def parse_metrics(records: DataFrame, keep=("partition_no", "msg_offset")) -> tuple[DataFrame, DataFrame]:
     """Split topic records into nine-field metrics and a quarantine.
 
