@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
-from tidewater.llm.quality_rules import judge
+from tidewater.llm.quality_rules import FENCE, LEAST_RANGE, PRIOR_DOCUMENTS, judge
 
 
 def _counts(text):
@@ -52,6 +53,39 @@ def test_thresholds_follow_the_group(spark):
     assert rejected == {5000}
 
 
+def test_limits_against_sorted_rates(spark):
+    # Made-up texts in groups of one to sixty, some of them full of symbols or of long words.
+    rng = random.Random(7)
+    groups = {("en", "wiki"): 60, ("en", "forum"): 25, ("en", None): 1, (None, "wiki"): 12, ("de", "forum"): 3}
+    rows = []
+    for group, size in groups.items():
+        for _ in range(size):
+            symbols, length = rng.choice([0, 0, 0.1, 0.3, 1.5]), rng.choice([1, 1, 1, 4])
+            rows.append((len(rows), " ".join("abc" * length + "#" * (rng.random() < symbols) for _ in range(40)), *group))
+
+    def rates(text):
+        words, letters, symbols, again, _ = _counts(text)
+        return symbols / letters, letters / words, again
+
+    def limit(values, least):
+        low, middle = (sorted(values)[math.ceil(q * len(values)) - 1] for q in (0.25, 0.5))
+        return middle + (middle - low) + FENCE * max(2 * (middle - low), least)
+
+    def blended(i, least, *widening):
+        out = None
+        for docs in reversed(widening):
+            own, n = limit([rates(r[1])[i] for r in docs], least), len(docs)
+            out = own if out is None else (n * own + PRIOR_DOCUMENTS * out) / (n + PRIOR_DOCUMENTS)
+        return out
+
+    want = {r[0] for r in rows if any(
+        rates(r[1])[i] > blended(i, least, [x for x in rows if x[2:] == r[2:]], [x for x in rows if x[2] == r[2]], rows)
+        for i, least in enumerate(LEAST_RANGE.values()))}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert 0 < len(want) < len(rows)
+    assert {r.doc_id for r in judge(docs).filter("verdict.outlier").collect()} == want
+
+
 def test_much_junk_does_not_hide_itself(spark):
     # Made-up texts: two of five in the source are full of symbols.
     rng = random.Random(4)

@@ -4,9 +4,9 @@ Each document gets a few counts: words, symbols, repeated lines, words inside
 repeated passages. Two plain rules reject the hopeless cases, texts that are too
 short or mostly repetition. The other limits are not fixed numbers: quantile
 sketches of each rate are kept per language and source, and a document is rejected
-when it lies far outside the usual range of its own group. Sketches of small groups
-are merged per language, and those of small languages over everything, so every
-threshold rests on enough documents. All of it runs as DataFrame expressions.
+when it lies far outside the usual range of its own group. The sketches are also merged
+per language and over everything, and a group's thresholds lean on those of its language
+the more, the fewer documents it has. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.enrich import lookup_join
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
-#: A group with fewer documents takes the thresholds of its language, then of all.
-MIN_GROUP = 200
+#: The thresholds of the wider group weigh as much as this many documents of the group itself.
+PRIOR_DOCUMENTS = 20
 #: Limits lie this many interquartile ranges above the upper quartile. Both are taken
 #: from the lower half, as if the upper one mirrored it: up to half of a group may be
 #: junk without moving its limit out of reach.
@@ -96,8 +97,10 @@ def group_thresholds(counted: DataFrame, counts: str = "counts") -> DataFrame:
     The key is one struct, so null languages and sources are groups of their own.
     """
     rates = _rates(counts)
+    shared_dir(counted.sparkSession)
+    # One small row per group, stored so that the texts are not counted again for each merge.
     own = counted.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(r.cast("double")).alias(k) for k, r in rates.items()))
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(r.cast("double")).alias(k) for k, r in rates.items())).checkpoint()
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(k).alias(k) for k in rates)]
     by_lang = own.groupBy("lang").agg(*merged)
     overall = own.agg(*merged)
@@ -114,10 +117,13 @@ def group_thresholds(counted: DataFrame, counts: str = "counts") -> DataFrame:
     joined = (limits(own, "own", "lang", "source")
               .join(limits(by_lang, "of_lang", F.col("lang").alias("l")), F.col("lang").eqNullSafe(F.col("l")))
               .join(F.broadcast(limits(overall, "of_all"))))  # one row
-    return joined.select(
-        F.struct("lang", "source").alias("group"),
-        F.when(F.col("own_n") >= MIN_GROUP, F.col("own"))
-        .when(F.col("of_lang_n") >= MIN_GROUP, F.col("of_lang")).otherwise(F.col("of_all")).alias("limits"))
+
+    def blend(n: str, narrow: Column, wide: Column) -> Column:
+        return F.coalesce((F.col(n) * narrow + PRIOR_DOCUMENTS * wide) / (F.col(n) + PRIOR_DOCUMENTS), narrow, wide)
+
+    return joined.select(F.struct("lang", "source").alias("group"), F.struct(*(
+        blend("own_n", F.col("own")[r], blend("of_lang_n", F.col("of_lang")[r], F.col("of_all")[r])).alias(r)
+        for r in rates)).alias("limits"))
 
 
 def judge(docs: DataFrame, verdict: str = "verdict") -> DataFrame:
