@@ -142,10 +142,11 @@ def judge(docs: DataFrame, verdict: str = "verdict") -> DataFrame:
     outlier = F.coalesce(reduce(lambda a, b: a | b, (
         F.coalesce(rate > F.col("__limits")[name], F.lit(False))
         for name, rate in _rates(verdict).items())), F.lit(False))
+    # ``least`` stands for "and": Spark would split that, and count texts again to filter early.
     return judged.withColumn(verdict, F.struct(
         *(c[k].alias(k) for k in ("n_words", "word_chars", "n_symbols", "n_repeat_words")),
         c["lines"]["again"].alias("n_dup_lines"), failed.alias("base_failed"), outlier.alias("outlier"),
-        (~failed & ~outlier).alias("kept"))).drop("__group", "__limits")
+        F.least(~failed, ~outlier).alias("kept"))).drop("__group", "__limits")
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
