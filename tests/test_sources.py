@@ -19,10 +19,11 @@ def test_gateway_files_read_back_as_the_landed_lines(spark, sf001):
 
 def test_text_files_one_row_per_line(spark):
     root = tempfile.mkdtemp(prefix="tidewater-text-")
-    with open(f"{root}/hello.txt", "w") as fh:
-        # Made-up notes, each with the word hello.
-        fh.write("hello world\nhello flink\nhello spark\n")
-    assert [r[0] for r in read_text_files(spark, root).collect()] == ["hello world", "hello flink", "hello spark"]
+    lines = ["pump 4 restarted", "", "valve left open, see pump 4"]
+    with open(f"{root}/notes.txt", "w") as fh:
+        # Made-up notes, one of them empty.
+        fh.write("\n".join(lines) + "\n")
+    assert [r[0] for r in read_text_files(spark, root).collect()] == lines
 
 
 def test_socket_source_builds_an_unbounded_stream(spark):
