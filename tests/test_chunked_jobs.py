@@ -7,11 +7,14 @@ over many window partitions, which is the path large inputs take.
 from __future__ import annotations
 
 import math
+import random
+import tempfile
 
 import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
+from tidewater.operators.alerts import rising_alerts, rising_pieces
 from tidewater.operators.sequence import Chunking
 from tidewater.plans import diagnosis, metrics, sensor_history, sensors, text, thresholds, topic
 
@@ -53,9 +56,9 @@ def test_breaches_run_across_chunks(spark, data_root, folder, job, sql):
     assert_same_rows(got, f"{data_root}/{folder}", sql)
 
 
-def _brute_force_alerts(data_dir, interval=10, cancel_on_fall=True):
+def _brute_force_alerts(data_dir, interval=10, cancel_on_fall=True, table="sensor_readings"):
     rows = duckdb.sql(f"""
-        SELECT id, timestamp, temperature FROM read_parquet('{data_dir}/sensor_readings.parquet')
+        SELECT id, timestamp, temperature FROM read_parquet('{data_dir}/{table}.parquet')
         WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
         ORDER BY id, timestamp, seq""").fetchall()
     out, key, last, deadline = [], None, None, None
@@ -93,6 +96,36 @@ def test_rising_alert_long_interval(spark, sf001):
     assert got == _brute_force_alerts(sf001, interval=3600)
 
 
+@pytest.mark.parametrize("interval,cancel_on_fall", [(10, True), (10, False), (1, True), (900, True)])
+def test_one_long_rise_is_folded_in_parts(spark, sf001, interval, cancel_on_fall):
+    # kiln_1 climbs for hours without a fall, so nothing but its deadlines cuts it.
+    readings = spark.read.parquet(f"{sf001}/kiln_readings.parquet")
+    args = "id", "timestamp", "temperature", interval
+    got = sorted(tuple(r) for r in rising_alerts(
+        readings, *args, cancel_on_fall=cancel_on_fall, chunking=SMALL).collect())
+    assert got == _brute_force_alerts(sf001, interval, cancel_on_fall, "kiln_readings")
+    sizes = rising_pieces(readings, *args, cancel_on_fall=cancel_on_fall, chunking=SMALL).filter(
+        "key = 'kiln_1'").groupBy("key", "piece", "part").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= 3 * SMALL.rows_per_chunk
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_rises_over_tiny_chunks(spark, seed):
+    # Deadlines outlast whole chunks here, and falls come at any place in them.
+    rnd = random.Random(seed)
+    folder, t, value, rows = tempfile.mkdtemp(prefix="tidewater-rises-"), 0, 0.0, []
+    for seq in range(400):
+        t += rnd.choice([0, 0, 1, 1, 2, 4])
+        value += rnd.choice([1, 1, 1, 1, 1, 1, 1, 0, 0, -1]) if seq % 130 else 0
+        rows.append((seq, rnd.choice(["a", "a", "a", "b"]), t, value))
+    readings = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double")
+    readings.toPandas().to_parquet(f"{folder}/rises.parquet")
+    for interval in (3, 25):
+        got = sorted(tuple(r) for r in rising_alerts(
+            readings, "id", "timestamp", "temperature", interval, chunking=Chunking(rows_per_chunk=6)).collect())
+        assert got == _brute_force_alerts(folder, interval, table="rises")
+
+
 def test_small_chunks_cut_the_hot_keys(spark, sf001):
     from tidewater.operators.sequence import add_chunk
     readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
