@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -10,7 +11,9 @@ import tempfile
 import pyarrow as pa
 import pytest
 
+from tests.tables import write_tables
 from tidewater.operators.udfs import MeanAccumulator, accumulate, group_table_function, map_with_setup
+from tidewater.plans import topic
 from tidewater.plans.orders import read_order_csv
 
 
@@ -63,6 +66,15 @@ def test_map_with_setup_tears_down_once_per_task(spark):
     assert len(os.listdir(folder)) == 4
 
 
+def test_record_fields_are_counted_by_a_decoder_per_task(spark):
+    # Made-up payloads: objects, other JSON values and broken text.
+    payloads = {'{"a": 1, "b": {"c": 2, "d": 3}}': 2, "{}": 0, "[1, 2]": None, "7": None, '{"a": 1': None, "": None,
+                '{"a": 1, "a": 2}': 1, ' {"é": null}\n': 1}
+    rows = [(0, i, dt.datetime(2026, 3, 2), None, text) for i, text in enumerate(payloads)]
+    got = topic.map_with_setup(spark, write_tables(spark, {"metric_messages": rows})).orderBy("msg_offset").collect()
+    assert [r["n_fields"] for r in got] == list(payloads.values())
+
+
 def test_order_csv_with_bad_timestamp_fails(spark):
     folder = tempfile.mkdtemp(prefix="tidewater-orders-")
     with open(os.path.join(folder, "part-0.csv"), "w") as fh:

@@ -165,7 +165,7 @@ def _cut_long_pieces(pieces: DataFrame, interval: int) -> DataFrame:
         "key", "piece", CHUNK).applyInArrow(
         _deadlines_through_chunk(interval), f"key string, piece long, {CHUNK} int, after long, ends long")
     starts = materialize(steps.groupBy("key", "piece").applyInArrow(
-        _follow_deadlines, f"key string, piece long, {CHUNK} int, pending long, setter int"), 2)
+        _follow_deadlines, f"key string, piece long, {CHUNK} int, pending long, setter int"))
     starts = starts.select(F.col("key").alias("_key"), F.col("piece").alias("_piece"), F.col(CHUNK).alias("_at"),
                            "pending", "setter")
     joined = pieces.join(F.broadcast(starts) if is_small(starts) else starts, same & (F.col(CHUNK) == F.col("_at")), "left")

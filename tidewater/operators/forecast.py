@@ -49,11 +49,11 @@ def forecast(rows: DataFrame, series: Sequence[str], kind_col: str, order: Seque
     """
     rows, n_chunks = add_chunk(rows, order[0], chunking, keys=list(series))
     hist = lookback(rows, list(series), list(order), 3, _candidates(value), n_chunks=n_chunks)
-    # The history feeds the fit, the fallbacks and the scoring; on large inputs it
-    # is written once rather than recomputed for each of them.
+    # The history feeds the fit, the fallbacks and the scoring, so it is written once
+    # rather than recomputed for each of them.
     cands = _candidate_exprs()
     hist = materialize(hist.select("*", *[c.alias(f"c_{n}") for n, c in cands.items()],
-                                   is_train.alias("is_train")).drop(CHUNK), n_chunks)
+                                   is_train.alias("is_train")).drop(CHUNK))
     train = hist.filter(F.col("is_train") & F.col("p1").isNotNull())
     errors = train.groupBy(kind_col).agg(
         *[F.avg(F.abs(F.col(f"c_{n}") - F.col(value))).alias(f"e_{n}") for n in CANDIDATES])

@@ -110,10 +110,11 @@ def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKI
     return chunked.select(*df.columns, F.coalesce("_piece", F.lit(0)).alias(CHUNK)), len(splits) + 1
 
 
-def materialize(df: DataFrame, n_chunks: int) -> DataFrame:
+def materialize(df: DataFrame, n_chunks: int = 2) -> DataFrame:
     """Write an intermediate result once to the shared checkpoint folder when the
     input spans several chunks, so the branches of a following scan read it
-    instead of recomputing it (a single chunk is cheap to recompute)."""
+    instead of recomputing it (a single chunk is cheap to recompute). Without a
+    number of chunks it is always written."""
     if n_chunks <= 1:
         return df
     from tidewater.session import shared_dir
@@ -261,7 +262,12 @@ def lookback(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         w = Window.partitionBy(*keys).orderBy(*order_c)
         return df.select(*cols, *[c.alias(n) for n, c in build(w).items()])
     last_first = Window.partitionBy(*keys, CHUNK).orderBy(*[o.desc_nulls_last() for o in order_c])
-    tails = df.withColumn("_rd", F.row_number().over(last_first)).filter(F.col("_rd") <= k).drop("_rd")
+    ends = df
+    if keys:  # only the keys that are cut have chunks that follow
+        cut = df.filter(F.col(CHUNK) > 0).select(*[F.col(c).alias(f"_cut_{c}") for c in keys]).distinct()
+        ends = df.join(F.broadcast(cut) if is_small(cut) else cut,
+                       [F.col(c).eqNullSafe(F.col(f"_cut_{c}")) for c in keys], "left_semi")
+    tails = ends.withColumn("_rd", F.row_number().over(last_first)).filter(F.col("_rd") <= k).drop("_rd")
     along = Window.partitionBy(*keys).orderBy(F.col(CHUNK), *order_c)
     ahead = F.array(*[F.lead(CHUNK, j).over(along) for j in range(1, k + 1)])
     targets = F.array_distinct(F.filter(ahead, lambda c: c.isNotNull() & (c != F.col(CHUNK))))

@@ -12,7 +12,7 @@ from tidewater.operators.clustering import kmeans
 from tidewater.operators.enrich import lookup_join
 from tidewater.operators.forecast import forecast
 from tidewater.operators.iterate import iterate
-from tidewater.operators.sequence import DEFAULT_CHUNKING, Chunking
+from tidewater.operators.sequence import DEFAULT_CHUNKING, Chunking, materialize
 from tidewater.operators.udfs import MeanAccumulator, accumulate
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
@@ -79,7 +79,8 @@ def iterate_table(spark: SparkSession, data_dir: str, times: int = 3, width: flo
             F.avg("metric_value").alias("center"), F.stddev_pop("metric_value").alias("spread"),
             F.count(F.lit(1)).alias("n_kept"))
 
-    return iterate(start, step, times)
+    # Each step reads its input twice: to check its size, and to join it.
+    return iterate(materialize(start), step, times, checkpoint_every=1)
 
 
 def host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +133,24 @@ def literal_rows_source(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temp"))
     return literal.join(readings, "id", "left").select(
         "id", "label", F.coalesce("readings", F.lit(0)).alias("readings"), "max_temp")
+
+
+# Reference SQL (DuckDB) over views named after the landed tables.
+
+TRIMMED_METRIC_CENTRES_SQL = """
+WITH v AS (SELECT metric_id, metric_value AS x FROM host_metrics
+           WHERE metric_value IS NOT NULL AND NOT isnan(metric_value)),
+a AS (SELECT metric_id, avg(x) AS c, stddev_pop(x) AS s FROM v GROUP BY metric_id),
+b AS (SELECT metric_id, avg(x) AS c, stddev_pop(x) AS s FROM v JOIN a USING (metric_id)
+      WHERE abs(x - c) <= 3 * s GROUP BY metric_id),
+d AS (SELECT metric_id, avg(x) AS c, stddev_pop(x) AS s FROM v JOIN b USING (metric_id)
+      WHERE abs(x - c) <= 3 * s GROUP BY metric_id)
+SELECT metric_id, avg(x) AS center, stddev_pop(x) AS spread, count(*) AS n_kept
+FROM v JOIN d USING (metric_id) WHERE abs(x - c) <= 3 * s GROUP BY metric_id
+"""
+
+LABELLED_SENSORS_SQL = """
+SELECT l.id, l.label, count(r.seq) AS readings, max(r.temperature) AS max_temp
+FROM (VALUES ('sensor_1', 'hot'), ('sensor_6', 'watched'), ('sensor_7', 'watched'), ('sensor_10', 'watched')) l(id, label)
+LEFT JOIN sensor_readings r ON r.id = l.id GROUP BY l.id, l.label
+"""

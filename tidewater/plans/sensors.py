@@ -275,3 +275,9 @@ SELECT seq, id, ts, pieces[1] AS word, TRY_CAST(pieces[2] AS INTEGER) AS length
 WHERE id <> '' AND regexp_replace(id, '_+$', '') <> '' AND len(pieces) >= 2
   AND regexp_full_match(pieces[2], '[+-]?[0-9]+') AND TRY_CAST(pieces[2] AS INTEGER) IS NOT NULL
 """
+
+SENSOR_TWO_HIGHEST_SQL = """
+SELECT id, rank, temperature FROM (
+    SELECT id, temperature, row_number() OVER (PARTITION BY id ORDER BY temperature DESC) AS rank
+    FROM sensor_readings WHERE temperature IS NOT NULL) WHERE rank <= 2
+"""
