@@ -34,6 +34,32 @@ def test_accumulator_mean_equals_exact_mean(spark):
             assert math.isclose(got[k], sum(vals) / len(vals), rel_tol=1e-9, abs_tol=1e-12)
 
 
+class _FlatMean(MeanAccumulator):
+    """Fails when it has to merge more state rows at once than a task may hold."""
+
+    def merge(self, states, keys):
+        assert states.num_rows < 40 + 25
+        return super().merge(states, keys)
+
+
+@pytest.mark.parametrize("groups", [3, 900])
+def test_accumulator_holds_few_states_at_a_time(spark, groups):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "25")
+    try:
+        rows = [(i % groups or None, "x" if i % 2 else None, float(i)) for i in range(6000)]
+        df = spark.createDataFrame(rows, "k long, part string, v double").repartition(6)
+        got = accumulate(df, ["k", "part"], _FlatMean("v"), "double", "m", max_states=40).collect()
+    finally:
+        spark.conf.set(name, before)
+    values = {}
+    for k, part, v in rows:
+        values.setdefault((k, part), []).append(v)
+    assert len(got) == len(values)
+    assert {(r["k"], r["part"]): r["m"] for r in got} == {g: pytest.approx(sum(v) / len(v)) for g, v in values.items()}
+
+
 def test_group_table_function_emits_several_rows_per_group(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 2.0), ("b", 5.0)], "id string, t double")
 

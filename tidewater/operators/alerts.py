@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.batches import split_last_group
 from tidewater.operators.enrich import is_small
 from tidewater.operators.sequence import (
     CHUNK, DEFAULT_CHUNKING, Chunking, Measure, add_chunk, lookback, materialize, running,
@@ -90,16 +90,10 @@ def _fold_rising(interval: int):
             size += batch.num_rows
             if size < enough:
                 continue
-            rows = pa.Table.from_batches(held)
-            last = rows.slice(size - 1).select(["key", "piece", "part"]).to_pylist()[0]
-            same = np.ones(size, bool)
-            for name, value in last.items():
-                column = rows[name]
-                same &= (column.is_null() if value is None else pc.equal(column, value).fill_null(False)).to_numpy()
-            whole = size - int(same.sum())
-            if whole:
-                yield _piece_alerts(rows.slice(0, whole), interval)
-            held, size = rows.slice(whole).to_batches(), size - whole
+            whole, last = split_last_group(pa.Table.from_batches(held), ["key", "piece", "part"])
+            if whole.num_rows:
+                yield _piece_alerts(whole, interval)
+            held, size = last.to_batches(), last.num_rows
             enough = max(_FOLDED_ROWS, 2 * size)
         if size:
             yield _piece_alerts(pa.Table.from_batches(held), interval)

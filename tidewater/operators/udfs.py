@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split
+from tidewater.operators.batches import split_last_group
 
 # --- scalar: string hash times a factor ------------------------------------------
 
@@ -152,48 +153,67 @@ class MeanAccumulator(Accumulator):
 
 
 def accumulate(df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: str,
-               result_name: str = "result") -> DataFrame:
+               result_name: str = "result", max_states: int = 1 << 16) -> DataFrame:
     """Aggregate ``df`` per ``keys`` with a user accumulator.
 
-    Each task folds its rows into one state row per group (``add``, then
-    ``merge`` across its batches). Only those partial states are shuffled, by
-    key, and each task then merges the states of its groups and finishes them
-    (``result``), all in vectorised passes.
+    Each task folds its rows into state rows (``add``, ``merge``). Only these are
+    shuffled, by key, and sorted, so that the next task merges the states of a group as
+    they come in and finishes it (``result``) before it turns to later ones.
+
+    A task holds about ``max_states`` state rows and one batch, however many groups
+    there are and however many states a group has: with more groups than that, the
+    first pass hands on what it has and starts anew.
     """
     keys = list(keys)
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in
                         [df.schema[k] for k in keys])
+    empty = acc.create()
+    columns = [*keys, *empty]
+    state_ddl = ", ".join(f"`{n}` {_ddl_of(v)}" for n, v in empty.items())
 
-    sample_state = acc.create()
-    state_names = list(sample_state)
+    def merged(states: list[pa.Table]) -> pa.Table:
+        return acc.merge(pa.concat_tables(states), keys).select(columns).cast(states[0].schema)
 
     def fold(batches):
-        merged = None
-        parts: list[pa.Table] = []
+        held, size = [], 0
         for b in batches:
-            if b.num_rows:
-                parts.append(acc.add(pa.Table.from_batches([b]), keys))
-            if len(parts) >= 16:
-                merged = acc.merge(pa.concat_tables(([merged] if merged is not None else []) + parts), keys)
-                parts = []
-        if parts:
-            merged = acc.merge(pa.concat_tables(([merged] if merged is not None else []) + parts), keys)
-        if merged is not None:
-            yield from merged.select([*keys, *state_names]).to_batches()
-
-    state_ddl = ", ".join(f"`{n}` {_ddl_of(v)}" for n, v in sample_state.items())
-    partial = df.select(*keys, *[c for c in df.columns if c not in keys]).mapInArrow(
-        fold, f"{key_ddl}, {state_ddl}")
+            if not b.num_rows:
+                continue
+            held.append(acc.add(pa.Table.from_batches([b]), keys).select(columns))
+            size += held[-1].num_rows
+            if size >= max_states:
+                held = [merged(held)]
+                size = held[0].num_rows
+                if 2 * size > max_states:
+                    yield from held[0].to_batches()
+                    held, size = [], 0
+        if held:
+            yield from merged(held).to_batches()
+
+    def results(states: pa.Table) -> list[pa.RecordBatch]:
+        return pa.table([*[states.column(k) for k in keys], acc.result(states)],
+                        names=[*keys, result_name]).to_batches()
 
     def finish(batches):
-        parts = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-        if parts:
-            merged = acc.merge(pa.concat_tables(parts), keys)
-            result = acc.result(merged)
-            yield from pa.table([*[merged.column(k) for k in keys], result],
-                                names=[*keys, result_name]).to_batches()
-
-    return partial.repartition(*keys).mapInArrow(finish, f"{key_ddl}, `{result_name}` {result_type}")
+        held, size = [], 0
+        for b in batches:
+            if not b.num_rows:
+                continue
+            held.append(pa.Table.from_batches([b]))
+            size += b.num_rows
+            if size >= max_states:
+                whole, last = split_last_group(pa.concat_tables(held), keys)
+                if whole.num_rows:
+                    yield from results(merged([whole]))
+                held = [merged([last])]
+                size = held[0].num_rows
+        if held:
+            yield from results(merged(held))
+
+    partial = df.select(*keys, *[c for c in df.columns if c not in keys]).mapInArrow(
+        fold, f"{key_ddl}, {state_ddl}")
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        finish, f"{key_ddl}, `{result_name}` {result_type}")
 
 
 def _ddl_of(value: Any) -> str:
