@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.javafmt import java_double
@@ -69,6 +71,15 @@ def test_double_text_matches_java_format_on_data(spark, data_root):
     assert not bad, bad[:10]
 
 
+def test_double_text_has_the_fewest_digits(spark):
+    rnd = random.Random(4)
+    values = [2e23, -2e23, 1e23, 8.41e21, 1.7976931348623157e308, 2.2250738585072014e-308]
+    values += [rnd.randint(1, 10 ** rnd.randint(1, 16)) * 10.0 ** rnd.randint(-300, 290) for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    bad = [tuple(r) for r in df.select("d", java_double_text("d")).collect() if r[1] != java_double(r[0])]
+    assert not bad, bad[:10]
+
+
 def test_record_text(spark):
     df = spark.createDataFrame([("sensor_1", 1547718234, 36.8), ("x", None, None), ("y", 1, 1e7)],
                                "id string, timestamp long, temperature double")

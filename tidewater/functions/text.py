@@ -61,8 +61,21 @@ def java_hash_code(c, factor: int = 1) -> Column:
 
 def java_double_text(c) -> Column:
     """``Double.toString`` text: shortest digits, a fractional part, and
-    ``1.0E7`` form when the magnitude is at least 10^7 or below 10^-3."""
-    return _col(c).cast("string")
+    ``1.0E7`` form when the magnitude is at least 10^7 or below 10^-3.
+
+    Some Java versions give large values such as 2.0E23 more digits than they need. Long
+    texts with an exponent are therefore rounded to 15 or 16 digits where that reads back
+    to the same value."""
+    value = _col(c)
+    text = value.cast("string")
+
+    def rounded(places: int) -> Column:
+        digits = F.format_string(f"%.{places}e", value)
+        short = F.regexp_replace(F.regexp_replace(digits, r"0+e", "e"), r"\.e", ".0e")
+        return F.when(digits.cast("double") == value, F.regexp_replace(short, r"e(?:\+|(-))0*", "E$1"))
+
+    long = text.contains("E") & (F.length(text) > 17)
+    return F.when(long, F.coalesce(rounded(14), rounded(15), text)).otherwise(text)
 
 
 def null_text(c) -> Column:
