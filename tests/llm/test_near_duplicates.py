@@ -73,3 +73,26 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted(map(repr, (tuple(r) for r in near_duplicate_groups(docs).collect())))
     assert got == sorted(map(repr, [(3, 1, 3), (3, 1, 3), (None, 1, 3), (None, 1, None), (None, 0, None)]))
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_large_group_without_links_needs_two_steps_and_moves_no_single_shingles(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(60):  # made-up copies with two changed words: close to the base, but not to each other
+        copy = list(base)
+        for k in rng.sample(range(5, 95), 2):
+            copy[k] = f"x{i}-{k}"
+        rows.append((i, " ".join(copy)))
+    plans, write = {}, near_duplicates.written
+
+    def written(df, folder, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, folder, name)
+
+    monkeypatch.setattr(near_duplicates, "written", written)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _expected(rows)
+    assert [name for name in plans if name.startswith("pairs-")] == ["pairs-0", "pairs-1"]
+    assert not any(f"hashpartitioning({column}" in plans[name]
+                   for name in ("texts", "prefixes") for column in ("shingle", "text_id"))

@@ -36,7 +36,7 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     def keep(df: DataFrame) -> DataFrame:
         return written(df, folder, f"step-{next(numbers)}")
 
-    roots, links = None, keep(links.select("a", "b").filter("a != b").distinct())
+    roots, links = None, keep(links.select("a", "b").filter("a != b"))
     while True:
         ways = links.union(links.select("b", "a"))
         up = keep(ways.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).select(
@@ -52,7 +52,6 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
             .select("node", F.coalesce("above", "root").alias("root")))
         ends = links.join(side(up.select(F.col("node").alias("a"), F.col("root").alias("x"))), "a").join(
             side(up.select(F.col("node").alias("b"), F.col("root").alias("y"))), "b")
-        links = keep(ends.filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-                     .distinct())
+        links = keep(ends.filter("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")))
         if links.isEmpty():
             return roots

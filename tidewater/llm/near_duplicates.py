@@ -6,27 +6,25 @@ are common. The join finds all links that matter without comparing all pairs:
 * Documents with too many shingles of their own can't have links (``screening``).
 * The shingles of the others have one order, from those in the fewest texts to those in the
   most. Texts that are similar enough share a shingle among the first quarter of each set,
-  so only these prefixes are joined.
+  so only these are joined (``prefixes``).
 * The position of the first common shingle bounds how long the other set may be; what
   doesn't fit is dropped. The rest are verified once, on the whole texts.
 
 Groups may have any size, so pairs within one are not listed. All texts that share a
 shingle are compared with one of them, the centre; those linked to it need no further
 comparison with each other. What is left apart is then compared with the whole group,
-twice as many texts in each step.
+many more texts in each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrow import record_batch, slices
 from tidewater.llm.components import connected, side, written
+from tidewater.llm.prefixes import rarest_shingles
 from tidewater.llm.screening import screened
 from tidewater.llm.shingles import shingle_set
 from tidewater.operators.enrich import is_small
@@ -36,38 +34,8 @@ from tidewater.sources.tables import read_table
 PERCENT = 75
 #: Groups of at most so many texts are compared in full at once.
 CENTRES = 8
-
-
-def _shingles(texts: DataFrame) -> DataFrame:
-    """``set_id, n, shingle``: every shingle of the texts ``(set_id, text)``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = [shingle_set(t.as_py()) for t in part.column("text")]
-                sizes = np.array([len(s) for s in sets])
-                yield record_batch([np.repeat(part.column("set_id").to_numpy(), sizes),
-                                    np.repeat(sizes, sizes).astype("i4"), np.concatenate(sets).astype("i8")],
-                                   ["set_id", "n", "shingle"])
-
-    return texts.mapInArrow(run, "set_id bigint, n int, shingle bigint")
-
-
-def prefixes(texts: DataFrame, folder: str, percent: int) -> DataFrame:
-    """``set_id, n, share, shingle, at``: the rarest shingles of each text that others have too.
-
-    ``at`` is the position in the order of the set, in which shingles of one text alone come
-    first, and ``share`` the part of the set that others have. Texts whose whole prefix
-    consists of shingles of their own have no rows."""
-    flat = _shingles(texts)
-    repeated = written(flat.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1"), folder, "repeated")
-    sets = flat.join(side(repeated), "shingle").groupBy("set_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
-    alone = F.col("n") - F.size("common")
-    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return sets.filter(alone < length).select(
-        "set_id", "n", (F.size("common") / F.col("n")).alias("share"), alone.alias("alone"),
-        F.posexplode(F.slice("common", F.lit(1), (length - alone).cast("int"))).alias("k", "rare")).select(
-        "set_id", "n", "share", F.col("rare.shingle").alias("shingle"), (F.col("alone") + F.col("k")).alias("at"))
+#: Each step compares 2 ** GROWTH times as many texts of a group as the one before.
+GROWTH = 4
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -82,8 +50,9 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             found.append(100 * common >= percent * (len(own) + len(known) - common))
         return pa.array(found, pa.bool_())
 
-    both = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    pairs = side(pairs)
+    first, second = (texts.select(F.col("set_id").alias(end), F.col("text").alias(f"text_{end}")) for end in "ab")
+    both = first.join(pairs, "a").join(second.join(pairs.select("b"), "b", "left_semi"), "b")
     return both.filter(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
@@ -99,7 +68,7 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
             .distinct())
 
 
-def joined_prefixes(texts: DataFrame, folder: str, percent: int) -> DataFrame:
+def joined_prefixes(texts: DataFrame, shingles: int, folder: str, percent: int) -> DataFrame:
     """The rows ``(shingle, set_id, n, longest, rank)`` over which sets can find each other.
 
     If a shingle at position i of a set is the first that it has in common with another,
@@ -107,7 +76,7 @@ def joined_prefixes(texts: DataFrame, folder: str, percent: int) -> DataFrame:
     Rows for which no set of a fitting length has the shingle are dropped. Texts to which
     many others are similar have few shingles of their own: they are the best centres.
     """
-    rows = written(prefixes(texts, folder, percent).select(
+    rows = written(rarest_shingles(texts, shingles, percent).select(
         "shingle", "set_id", "n", F.expr(f"int((n - at) * {100 + percent}L div {percent} - n)").alias("longest"),
         F.struct("share", "n", "set_id").alias("rank")), folder, "prefixes")
     lengths = written(rows.groupBy("shingle", "n").agg(F.max("longest").alias("longest"), F.count("*").alias("sets")),
@@ -133,23 +102,38 @@ def extended(roots: DataFrame, links: DataFrame) -> DataFrame:
     return moved.union(joined.join(known.select("node"), "node", "left_anti"))
 
 
+def different_texts(docs: DataFrame, possible: DataFrame, folder: str) -> DataFrame:
+    """``set_id, text``: one text for each row ``(set_id, text_id, id)`` of ``possible``.
+
+    Texts are only moved between tasks if whole rows of the documents are repeated."""
+    chosen = side(possible.select("set_id", F.col("text_id").alias("chosen"), "id"))
+    texts = written(docs.join(chosen, (F.xxhash64("text") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("id")))
+                    .select("set_id", "text"), folder, "texts")
+    if texts.count() == possible.count():
+        return texts
+    return written(texts.dropDuplicates(["set_id"]), folder, "different-texts")
+
+
 def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -> DataFrame:
     """Components ``(node, root)`` of the different shingle sets that have links."""
-    possible = written(stored.filter("possible").groupBy("set_id").agg(F.min("text_id").alias("text_id")), folder, "possible")
-    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(
-        side(possible.select("text_id")), "text_id", "left_semi")
-    texts = written(texts.dropDuplicates(["text_id"]).join(side(possible), "text_id").select("set_id", "text"), folder, "texts")
-    rows = written(joined_prefixes(texts, folder, percent).withColumn("root", F.col("set_id")), folder, "rows-0")
+    possible = written(stored.filter("possible").groupBy("set_id").agg(
+        F.min(F.struct("text_id", "doc_id", "n_shingles")).alias("first")).select(
+        "set_id", "first.text_id", F.col("first.doc_id").alias("id"), "first.n_shingles"), folder, "possible")
+    texts = different_texts(docs, possible, folder)
+    shingles = possible.agg(F.sum("n_shingles")).first()[0] or 0
+    rows = joined_prefixes(texts, shingles, folder, percent).withColumn("root", F.col("set_id"))
     tested: list[DataFrame] = []
     roots = docs.sparkSession.createDataFrame([], "node bigint, root bigint")
     step = 0
     while True:
-        parts = rows.groupBy("shingle", "root").agg(F.count("*").alias("sets"), F.max("rank").alias("rank"))
+        most = CENTRES << GROWTH * step
+        parts = (rows.groupBy("shingle", "root").agg(F.count("*").alias("sets"), F.max("rank").alias("rank"))
+                 if step else rows.withColumn("sets", F.lit(1).cast("bigint")))
         groups = written(parts.groupBy("shingle").agg(
             F.count("*").alias("parts"), F.sum("sets").alias("size"),
             F.max(F.struct("sets", "rank", "root")).alias("main")).filter("parts > 1").select(
-            "shingle", "size", F.col("main.root").alias("main"), F.col("main.rank.set_id").alias("centre")),
-            folder, f"groups-{step}")
+            "shingle", "size", F.col("main.root").alias("main"), F.col("main.rank.set_id").alias("centre"),
+            (F.col("size") - F.col("main.sets")).alias("outside")), folder, f"groups-{step}")
         if groups.isEmpty():
             return roots
         rows = rows.join(side(groups), "shingle")
@@ -159,7 +143,7 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
             outside = Window.partitionBy("shingle").orderBy(F.col("rank").desc())
             next_ones = (rows.filter("root != main").select("shingle", "set_id", "rank")
                          .withColumn("place", F.row_number().over(outside))
-                         .filter(F.col("place") <= CENTRES << step).select("shingle", "set_id", F.lit(True).alias("chosen")))
+                         .filter(F.col("place") <= most).select("shingle", "set_id", F.lit(True).alias("chosen")))
             rows = rows.join(side(written(next_ones, folder, f"centres-{step}")), ["shingle", "set_id"], "left").withColumn(
                 "chosen", F.coalesce("chosen", F.lit(False)))
         pairs = candidate_pairs(rows)
@@ -167,7 +151,9 @@ def linked_sets(docs: DataFrame, stored: DataFrame, folder: str, percent: int) -
             pairs = pairs.join(side(earlier), ["a", "b"], "left_anti")
         tested.append(written(pairs, folder, f"pairs-{step}"))
         links = written(verified(tested[-1], texts, percent), folder, f"links-{step}")
-        roots = written(extended(roots, links), folder, f"roots-{step}")
+        roots = written(extended(roots, links) if step else connected(links, f"{folder}/components"), folder, f"roots-{step}")
+        if groups.filter(F.col("outside") > most if step else F.col("size") > CENTRES).isEmpty():
+            return roots  # whatever was apart has been compared with its whole group
         step += 1
         rows = written(rows.filter("not chosen").select("shingle", "set_id", "n", "longest", "rank").join(
             side(roots.select(F.col("node").alias("set_id"), "root")), "set_id", "left")
