@@ -108,15 +108,14 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spots.append(spot)
             sizes.append(size)
     if prints:
-        values = np.concatenate(prints)
-        order = np.sort(values)
+        order = np.concatenate(prints)
+        order.sort()
         repeated = np.unique(order[1:][order[1:] == order[:-1]])
-        at = np.minimum(np.searchsorted(repeated, values), max(0, len(repeated) - 1))
-        found = repeated[at] == values if len(repeated) else np.zeros(len(values), bool)
-        start = 0
-        for place, spot, size in zip(places, spots, sizes):
-            seen = np.bincount(place[found[start:start + len(place)]], minlength=size + 1)[:size]
-            start += len(place)
+        del order
+        for values, place, spot, size in zip(prints, places, spots, sizes):
+            at = np.minimum(np.searchsorted(repeated, values), max(0, len(repeated) - 1))
+            found = repeated[at] == values if len(repeated) else np.zeros(len(values), bool)
+            seen = np.bincount(place[found], minlength=size + 1)[:size]
             some = np.flatnonzero(seen)
             yield record_batch([spot + some, seen[some].astype("i4")], ["spot", "seen"])
 
