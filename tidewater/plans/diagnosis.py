metric_anomalies: let samples meet their history in one shuffle

Symptom: the job moved 376 MB through shuffles for an input of 70 MB, and read the table twice.
Evidence: samples were merged once for each of two branches, and the summary of the current day then travelled to the day before; the plan had two scans and four shuffles.
Fix: each merged sample goes to its own day and the day before in one shuffle, and both summaries are taken there, in twice as many partitions because two sort orders are held at once.
Effect: at 1 GB of input CPU 526 -> 412 s, shuffle 3.93 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 604 MB; at 6 GB of input CPU 2054 -> 1626 s, shuffle 23.67 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.55 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 772 MB; with hot keys, at 1 GB of input CPU 453 -> 367 s, shuffle 3.85 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.42 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 604 MB.

@@ -16,9 +16,8 @@ _FINITE = "metric_value is not null and not isnan(metric_value) and abs(metric_v
 
 # --- samples far from their own history ---------------------------------------------------
 
-def _summary(prefix: str, window) -> list[Column]:
+def _summary(prefix: str, value: str, window) -> list[Column]:
     """What two parts of a history need to be merged: size, mean, variance and bounds."""
-    value = F.col("metric_value")
     return [f(value).over(window).alias(f"{prefix}_{name}") for name, f in
             (("n", F.count), ("mean", F.avg), ("var", F.var_pop), ("low", F.min), ("high", F.max))]
 
@@ -34,17 +33,23 @@ def metric_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.0
     """
     samples = read_table(spark, data_dir, "host_metrics").filter(_FINITE).groupBy(
         "host_id", "metric_id", "upload_time", "metric_value").agg(F.min("seq").alias("seq"))
+    # In its own day a sample is history, with its value as ``known``. It also stands a day earlier,
+    # at its own time of day, where it asks for what came since; only there it has a ``metric_value``.
+    asks = F.col("asks")
+    rows = samples.withColumn("asks", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "time", F.col("upload_time") - F.when(asks, DAY_MS).otherwise(0)).select(
+        "host_id", "metric_id", floor_to("time", DAY_MS).alias("day"), "time",
+        F.when(~asks, F.col("metric_value")).alias("known"), *(F.when(asks, F.col(c)).alias(c) for c in ("seq", "metric_value")))
+    # A task sorts its rows twice and holds both orders at once, so it gets half the usual share.
+    rows = rows.repartition(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), "host_id", "metric_id", "day")
     series = Window.partitionBy("host_id", "metric_id", "day")
-    today = series.orderBy("upload_time").rangeBetween(Window.unboundedPreceding, -1)
-    known = samples.withColumn("day", floor_to("upload_time", DAY_MS)).select("*", *_summary("new", today))
-    # Each sample also asks the day before it, at its own time of day, for what came since.
-    asked = known.withColumn("day", F.col("day") - DAY_MS).withColumn("sample", F.struct("upload_time", "metric_value")
-        ).withColumn("upload_time", F.col("upload_time") - DAY_MS).withColumn("metric_value", F.lit(None).cast("double"))
-    rows = asked.unionByName(known.select("host_id", "metric_id", "day", "upload_time", "metric_value"),
-                             allowMissingColumns=True)
-    since = series.orderBy(F.desc("upload_time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    both = rows.select("*", *_summary("old", since)).filter("sample is not null").select(
-        "seq", "host_id", "metric_id", "sample.*", (F.col("new_n") + F.col("old_n")).alias("n"),
+    since = series.orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # The samples that ask a day are all those of the next one, so their own past is here too.
+    today = series.orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    both = rows.select("*", *_summary("old", "known", since)).filter("metric_value is not null").select(
+        "*", *_summary("new", "metric_value", today)).select(
+        "seq", "host_id", "metric_id", (F.col("time") + DAY_MS).alias("upload_time"), "metric_value",
+        (F.col("new_n") + F.col("old_n")).alias("n"),
         F.least("new_low", "old_low").alias("low"), F.greatest("new_high", "old_high").alias("high"),
         (F.col("old_n") / (F.col("new_n") + F.col("old_n"))).alias("share"),
         *(F.coalesce(f"{a}_{c}", f"{b}_{c}").alias(f"{a}_{c}")
