@@ -95,3 +95,25 @@ def test_empty_table(spark, tmp_path):
     alerts = RisingAlerts(Arrivals(spark, str(tmp_path / "out"), "timestamp", 30), "id", "temperature", 50)
     alerts.close(df, feed_periods(df, alerts.step, str(tmp_path / "checkpoint")))
     assert alerts.arrivals.all("alerts").count() == alerts.arrivals.late(df).count() == 0
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    schema = "seq bigint, id string, timestamp bigint, temperature double"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def batch(rows):
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+
+    # Made-up readings. The second batch has one late row, and one without a time.
+    summary = LastRowsSummary(Arrivals(spark, str(tmp_path), "timestamp", 30), "id", "temperature")
+    summary.step(batch([(i, "a", 10 * i, 1.0) for i in range(10)]), 0)
+    summary.step(batch([(10, "a", 100, 1.0), (11, "a", 5, 1.0), (12, None, 200, None), (13, "a", None, 1.0)]), 1)
+    assert read.value == 14
+    summary.release(summary.arrivals.rest(summary.columns(batch([])), 1), None, 2)
+    got = {r["seq"]: (r["cnt"], r["sum_value"], r["released_at"]) for r in summary.arrivals.all("released").collect()}
+    assert got == {i: (min(i + 1, 3), float(min(i + 1, 3)), 60 if i < 7 else 170) for i in range(11)} | {12: (1, None, None)}
+    assert sorted(r["seq"] for r in summary.arrivals.late(batch([])).collect()) == [11, 13]

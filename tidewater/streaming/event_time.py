@@ -19,7 +19,7 @@ import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.sequence import lookback
@@ -93,26 +93,34 @@ class Arrivals(BatchTables):
         self.time_col, self.delay = time_col, delay
         self.newest: dict[int, int | None] = {-1: None}
 
+    def watermark(self, number: int) -> int | None:
+        """The watermark after a batch; None as long as no row had a time."""
+        if number not in self.newest:  # after a restart
+            earlier = self.all("arrivals").filter(F.col("batch_id") <= number)
+            self.newest[number] = earlier.agg(F.max(self.time_col)).first()[0]
+        newest = self.newest[number]
+        return None if newest is None else newest - self.delay
+
     def admit(self, batch: DataFrame, number: int) -> tuple[DataFrame, int | None]:
-        """The rows that became due with this batch, and the watermark after it."""
-        time = F.col(self.time_col)
-        if number - 1 not in self.newest:  # the first batch after a restart
-            earlier = self.all("arrivals").filter(F.col("batch_id") < number)
-            self.newest[number - 1] = earlier.agg(F.max(time)).first()[0]
-        known = [t for t in (self.newest[number - 1], batch.agg(F.max(time)).first()[0]) if t is not None]
+        """The rows that became due with this batch, and the watermark after it.
+
+        The batch is read once: its newest time is noted while it is stored, and the new
+        watermark divides the stored rows when they are read."""
+        time, before = F.col(self.time_col), self.watermark(number - 1)
+        late = time.isNull() | F.coalesce(time <= F.lit(before), F.lit(False))
+        new = batch.withColumn("state", F.when(late, "late").otherwise("in time"))
+        waiting = self.rest(batch, number - 1).withColumn("state", F.lit("in time"))
+        stored = Observation()
+        rows = self.write(new.unionByName(waiting).observe(stored, F.max(time).alias("newest")), "arrivals", number, "state")
+        known = [t for t in (self.newest[number - 1], stored.get["newest"]) if t is not None]
         self.newest[number] = max(known, default=None)
-        before, after = (None if t is None else t - self.delay for t in (self.newest[number - 1], self.newest[number]))
-        state = F.when(time <= F.lit(after), "due").otherwise("waiting")
-        new = batch.withColumn("state", F.when(time.isNull() | F.coalesce(time <= F.lit(before), F.lit(False)), "late")
-                               .otherwise(state))
-        waiting = self.read(new, "arrivals", number - 1).filter("state = 'waiting'").withColumn("state", state)
-        rows = self.write(new.unionByName(waiting), "arrivals", number, "state")
-        return rows.filter("state = 'due'").drop("state"), after
+        after = self.watermark(number)
+        return rows.filter("state = 'in time'").drop("state").filter(time <= F.lit(after)), after
 
     def rest(self, like: DataFrame, number: int) -> DataFrame:
-        """What still waits after the last batch."""
+        """What still waits after a batch."""
         rows = self.read(like.withColumn("state", F.lit("")), "arrivals", number)
-        return rows.filter("state = 'waiting'").drop("state")
+        return rows.filter("state = 'in time'").drop("state").filter(F.col(self.time_col) > F.lit(self.watermark(number)))
 
     def late(self, like: DataFrame) -> DataFrame:
         """All late rows, with the columns of ``like``."""
@@ -142,15 +150,18 @@ class LastRowsSummary:
     def release(self, due: DataFrame, watermark: int | None, number: int) -> None:
         def frame(w):
             rows = w.rowsBetween(1 - self.size, 0)
-            return {"cnt": F.count(F.lit(1)).over(rows), "sum_value": F.sum(self.value).over(rows)}
-
-        due = due.withColumn("released_at", F.lit(watermark).cast("bigint")).withColumn("earlier", F.lit(False))
-        earlier = self.arrivals.read(due, "last_rows", number - 1).withColumn("earlier", F.lit(True))
-        rows = due.unionByName(earlier)
-        released = lookback(rows, [self.key], self.order, self.size - 1, frame).filter("not earlier")
-        self.arrivals.write(released.drop("earlier", self.value), "released", number)
+            return {"cnt": F.count(F.lit(1)).over(rows), "sum_value": F.sum(self.value).over(rows),
+                    "latest": F.lead(F.lit(True), self.size - 1).over(w).isNull()}
+
+        due = due.withColumn("released_at", F.lit(watermark).cast("bigint"))
+        earlier = self.arrivals.read(due, "last_rows", number - 1)
+        rows = due.withColumn("earlier", F.lit(False)).unionByName(earlier.withColumn("earlier", F.lit(True)))
+        summed = lookback(rows, [self.key], self.order, self.size - 1, frame).filter("not earlier").drop("earlier")
+        # Only the latest rows of a key keep their value: later frames may reach back to them.
+        released = self.arrivals.write(summed.withColumn(self.value, F.when(F.col("latest"), F.col(self.value))), "released", number)
         latest = Window.partitionBy(self.key).orderBy(*(F.desc(c) for c in self.order))
-        last = rows.withColumn("rank", F.row_number().over(latest)).filter(F.col("rank") < self.size).drop("rank")
+        last = released.filter("latest").select(due.columns).unionByName(earlier).withColumn(
+            "rank", F.row_number().over(latest)).filter(F.col("rank") < self.size).drop("rank")
         self.arrivals.write(last, "last_rows", number)
 
 
