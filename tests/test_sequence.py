@@ -7,7 +7,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.tables import metric_rows, write_tables
 from tidewater.operators.sequence import Chunking, Measure, add_chunk, lookback, running
+from tidewater.plans import metrics
 
 SMALL = Chunking(rows_per_chunk=37)
 
@@ -124,3 +126,25 @@ def test_key_just_over_the_limit_gets_two_chunks(spark):
     chunked, n = add_chunk(df, "seq", SMALL, keys=["k"])
     chunks = {r["k"]: r["n"] for r in chunked.groupBy("k").agg(F.countDistinct("_chunk").alias("n")).collect()}
     assert n > 20 and chunks[1] == 2 and chunks[0] > 20
+
+
+def test_sizing_reads_the_input_once_when_no_key_is_hot(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(i, i % 20) for i in range(300)], 2).map(counted)
+    _, n = add_chunk(spark.createDataFrame(rows, "seq long, k long"), "seq", SMALL, keys=["k"])
+    assert n == 1 and read.value == 300
+
+
+def test_window_means_of_a_hot_group_without_host(spark):
+    values = [float(i % 11) for i in range(200)]
+    nobody = [(r[0], None, *r[2:]) for r in metric_rows(values)]
+    others = [(1000 * h + r[0], h, *r[2:]) for h in range(1, 9) for r in metric_rows([*values[:20], None])]
+    data = write_tables(spark, {"host_metrics": nobody + others})
+    cut, whole = (sorted(tuple(r) for r in metrics.count_window_avg(spark, data, chunking=c).select(
+        "seq", "n_rows", "avg_value").collect()) for c in (SMALL, Chunking()))
+    assert cut == whole and len(cut) == 66 + 8 * 6

count_window_avg: cut and store only the rows of hot hosts

Symptom: once one host had over a million rows, the job read its input again and again and shuffled every row twice.
Evidence: on 15.8 million rows with 1.9 million of one host, 195 million rows were read; the input was counted anew for each use of the small tables that say where hot keys are cut, and all hosts went through the stored, cut path.
Fix: one pass finds whether any key is hot, those small tables are stored once, and hosts that fit in one chunk are numbered and averaged in a single shuffle. All ordered per-key jobs share the first two changes.
Effect: at 1 GB of input CPU 368 -> 305 s, shuffle 1.01 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.30 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1229 -> 971 s, shuffle 6.07 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 17.99 -> 13.82 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 385 -> 278 s, shuffle 1.03 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -68,22 +68,25 @@ def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKI
 
     With ``keys``, only hot keys are cut: keys with more rows than one chunk holds. The
     rows of each are counted per range, and neighbouring ranges are joined until they
-    fill a chunk, so a key gets as many chunks as its own size needs. Every other key
-    stays whole in chunk 0.
+    fill a chunk, so a key gets as many chunks as its own size needs, from chunk 1 on.
+    Every other key stays whole in chunk 0. One pass finds whether any key is hot.
     """
-    n = df.count()
-    n_chunks = max(1, min(max(min_chunks, math.ceil(n / chunking.rows_per_chunk)), n))
+    keys = list(keys)
     whole = df.withColumn(CHUNK, F.lit(0)), 1
+    if keys:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        is_hot = F.col("_rows") > chunking.rows_per_chunk
+        n, n_hot = sizes.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count_if(is_hot)).first()
+        if n_hot == 0:
+            return whole
+    else:
+        n = df.count()
+    n_chunks = max(1, min(max(min_chunks, math.ceil(n / chunking.rows_per_chunk)), n))
     if n_chunks == 1:
         return whole
-    keys = list(keys)
     cut = df
     if keys:
-        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-               .filter(F.col("_rows") > chunking.rows_per_chunk)
-               .select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
-        if hot.isEmpty():
-            return whole
+        hot = materialize(sizes.filter(is_hot).select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
         cut = df.join(F.broadcast(hot) if is_small(hot) else hot,
                       [df[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys], "left_semi")
     splits = sorted(set(_range_starts(cut, order_col, n_chunks)))
@@ -101,9 +104,10 @@ def add_chunk(df: DataFrame, order_col: str, chunking: Chunking = DEFAULT_CHUNKI
         return ranged(df), len(splits) + 1
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    pieces = ranged(cut).groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_rows")).select(
+    # Few rows, but each use would count the whole input again.
+    pieces = materialize(ranged(cut).groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_rows")).select(
         *[F.col(k).alias(f"_hot_{k}") for k in keys], F.col(CHUNK).alias("_range"),
-        F.floor(before / chunking.rows_per_chunk).cast("int").alias("_piece"))
+        (F.floor(before / chunking.rows_per_chunk) + 1).cast("int").alias("_piece")))
     rows = ranged(df)
     same = [rows[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys] + [rows[CHUNK] == F.col("_range")]
     chunked = rows.join(F.broadcast(pieces) if is_small(pieces) else pieces, same, "left")

@@ -18,7 +18,7 @@ from tidewater.operators.lateness import label_late_rows, watermark_trace, with_
 from tidewater.operators.alerts import jump_alerts
 from tidewater.operators.partitioning import key_by
 from tidewater.operators.sequence import (
-    DEFAULT_CHUNKING, Chunking, Measure, add_chunk, lookback, materialize, running,
+    CHUNK, DEFAULT_CHUNKING, Chunking, Measure, add_chunk, lookback, materialize, running,
 )
 from tidewater.sources.tables import read_table
 
@@ -122,15 +122,26 @@ def over_rows_summary(spark: SparkSession, data_dir: str,
 
 def count_window_avg(spark: SparkSession, data_dir: str, size: int = 20, slide: int = 3,
                      chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
-    """Per host, on every ``slide``-th row, the mean of its last up to ``size`` values."""
+    """Per host, on every ``slide``-th row, the mean of its last up to ``size`` values.
+
+    Hosts that fit in one chunk are numbered and averaged in one pass; only the rows of
+    larger ones are stored in between."""
     m = (_metrics(spark, data_dir).filter(F.col("metric_value").isNotNull())
          .select("seq", "host_id", "metric_value"))
     chunked, n_chunks = add_chunk(m, "seq", chunking, keys=["host_id"])
-    numbered = materialize(running(chunked, ["host_id"], ["seq"], {"n": Measure("count", F.lit(1))},
-                                   n_chunks=n_chunks), n_chunks)
-    framed = lookback(numbered, ["host_id"], ["seq"], size - 1,
-                      lambda w: {"avg_value": F.avg("metric_value").over(w.rowsBetween(-(size - 1), 0))},
-                      n_chunks=n_chunks)
+
+    def frames(rows: DataFrame, n_chunks: int) -> DataFrame:
+        numbered = materialize(running(rows, ["host_id"], ["seq"], {"n": Measure("count", F.lit(1))},
+                                       n_chunks=n_chunks), n_chunks)
+        return lookback(numbered, ["host_id"], ["seq"], size - 1,
+                        lambda w: {"avg_value": F.avg("metric_value").over(w.rowsBetween(-(size - 1), 0))},
+                        n_chunks=n_chunks)
+
+    if n_chunks == 1:
+        framed = frames(chunked, 1)
+    else:
+        framed = frames(chunked.filter(F.col(CHUNK) == 0), 1).unionByName(
+            frames(chunked.filter(F.col(CHUNK) > 0), n_chunks))
     return (framed.filter(F.col("n") % slide == 0)
             .select("seq", "host_id", F.least(F.col("n"), F.lit(size)).cast("int").alias("n_rows"),
                     "avg_value"))
